@@ -100,6 +100,12 @@ MATCH_DOCUMENT = StructType([
     StructField("innings", ArrayType(INNINGS)),
 ])
 
+# Only the match-level fields of a match document.
+MATCH_INFO_ONLY = StructType([StructField("info", INFO)])
+
+# Only the ball-by-ball part of a match document.
+MATCH_INNINGS_ONLY = StructType([StructField("innings", ArrayType(INNINGS))])
+
 # Only the roster of a match document.
 ROSTER_ONLY = StructType([
     StructField("info", StructType([StructField("players", MapType(S, ArrayType(S)))])),

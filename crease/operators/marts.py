@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import std_team, surrogate_key as sk, whole_number
 from crease.functions.ranking import keep_first
+from crease.functions.schemas import ROSTER_ONLY
 from crease.operators.staging import blank_null
 
 
@@ -178,7 +179,8 @@ def bridge_match_team(results: DataFrame) -> DataFrame:
 
 def bridge_player_match_team(docs: DataFrame) -> DataFrame:
     """Distinct (match, player, team) over the current revision's rosters."""
-    teams = docs.select("match_id", F.explode("doc.info.players").alias("team_key", "names"))
+    parsed = docs.select("match_id", F.from_json("raw_payload", ROSTER_ONLY).alias("doc"))
+    teams = parsed.select("match_id", F.explode("doc.info.players").alias("team_key", "names"))
     entries = teams.select(
         "match_id",
         std_team("team_key").alias("team_name"),

@@ -19,7 +19,14 @@ from crease.functions.columns import (
     whole_number,
 )
 from crease.functions.ranking import keep_first, revision_number, revision_order
-from crease.functions.schemas import MATCH_DOCUMENT, PLAYER_RECORD, ROSTER_ONLY, TEAM_RECORD
+from crease.functions.schemas import (
+    MATCH_DOCUMENT,
+    MATCH_INFO_ONLY,
+    MATCH_INNINGS_ONLY,
+    PLAYER_RECORD,
+    ROSTER_ONLY,
+    TEAM_RECORD,
+)
 
 
 def blank_null(c: Column | str) -> Column:
@@ -36,20 +43,24 @@ def latest_match_revisions(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(revisions: DataFrame) -> DataFrame:
-    """Adds ``doc``, the parsed match document, to rows that carry ``raw_payload``."""
-    return revisions.withColumn("doc", F.from_json("raw_payload", MATCH_DOCUMENT))
+def parse_documents(docs: DataFrame, schema=MATCH_DOCUMENT) -> DataFrame:
+    """Adds ``doc``, the payload parsed with ``schema``, to rows that carry ``raw_payload``.
+
+    Each consumer parses only the part of the document it reads (match
+    info, innings or roster), so no query builds structs it never uses.
+    """
+    return docs.withColumn("doc", F.from_json("raw_payload", schema))
 
 
 def current_documents(raw_matches: DataFrame) -> DataFrame:
-    """Current revision of every match with its parsed document."""
-    return parse_documents(latest_match_revisions(raw_matches)).withColumnRenamed("record_id", "match_id")
+    """Current revision of every match, keyed by ``match_id``, payload still unparsed."""
+    return latest_match_revisions(raw_matches).withColumnRenamed("record_id", "match_id")
 
 
 def stg_matches(docs: DataFrame) -> DataFrame:
     """Typed match rows from :func:`current_documents`."""
     info = F.col("doc.info")
-    return docs.select(
+    return parse_documents(docs, MATCH_INFO_ONLY).select(
         "match_id",
         "source_revision",
         blank_null(info["season"]).alias("season"),
@@ -79,13 +90,18 @@ def flatten_balls(docs: DataFrame, keep: list[str]) -> DataFrame:
     the document's ``over`` field, and balls of overs without one are dropped.
     Balls without batter or bowler are dropped.
     """
-    innings = docs.select(*keep, F.posexplode("doc.innings").alias("innings_number", "inn"))
+    # Outer generators followed by explicit filters: for inner generators the
+    # optimizer infers ``size(array) > 0`` filters on the generator input and
+    # pushes them below the projection, which would parse each document again.
+    innings = docs.select(*keep, F.posexplode_outer("doc.innings").alias("innings_number", "inn")).where(
+        F.col("inn").isNotNull()
+    )
     overs = innings.select(
         *keep,
         "innings_number",
         std_team(F.col("inn.team")).alias("batting_team"),
         flag(F.col("inn.super_over")).alias("is_super_over"),
-        F.explode("inn.overs").alias("ov"),
+        F.explode_outer("inn.overs").alias("ov"),
     ).where(whole_number(F.col("ov.over")).isNotNull())
     balls = overs.select(
         *keep,
@@ -93,8 +109,8 @@ def flatten_balls(docs: DataFrame, keep: list[str]) -> DataFrame:
         whole_number(F.col("ov.over")).cast("int").alias("over_number"),
         "batting_team",
         "is_super_over",
-        F.posexplode("ov.deliveries").alias("ball_number", "d"),
-    )
+        F.posexplode_outer("ov.deliveries").alias("ball_number", "d"),
+    ).where(F.col("d").isNotNull())
     d = F.col("d")
     first_wicket = F.get(d["wickets"], 0)
     return balls.select(
@@ -133,21 +149,13 @@ STG_DELIVERY_COLUMNS = [
 
 def stg_deliveries(docs: DataFrame) -> DataFrame:
     """One typed row per ball of every current match document."""
-    balls = flatten_balls(docs, ["match_id", "source_file", "file_hash", "loaded_at"])
+    balls = flatten_balls(parse_documents(docs, MATCH_INNINGS_ONLY), ["match_id", "source_file", "file_hash", "loaded_at"])
     return balls.withColumn(
         "delivery_id",
         F.concat_ws("-", "match_id", "innings_number", "over_number", "ball_number"),
     ).select(*STG_DELIVERY_COLUMNS)
 
 
-def roster_entries(docs: DataFrame, schema_col: str = "doc") -> DataFrame:
-    """(match_id, raw team key, raw player entry) for every roster entry of ``doc``."""
-    teams = docs.select(
-        "match_id", F.explode(F.col(f"{schema_col}.info.players")).alias("team_key", "names")
-    )
-    return teams.select("match_id", "team_key", F.explode("names").alias("player_entry"))
-
-
 def stg_players(raw_players: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """One row per player name: the feed first, otherwise match rosters of every load.
 

@@ -15,12 +15,15 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "crease") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "crease", driver_memory: str = "12g"
+) -> SparkSession:
     """A session for local runs and tests; clusters pass their own settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for k, v in SESSION_SETTINGS.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
