@@ -22,6 +22,7 @@ from crease.plans.filters import Filters
 from crease.plans.quality_report import run_quality_checks
 from crease.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from crease.session import scratch_folder
+from crease.sources import landing
 from crease.sources.raw import RawZone, committed_raw_records as _committed
 
 
@@ -356,3 +357,39 @@ def approx_overview_counts(spark, tables):
 
 def approx_run_quantiles(spark, tables):
     return approx.approx_run_quantiles(_w(spark, tables))
+
+
+# ---- file intake ------------------------------------------------------------------
+
+def _listing(spark, tables):
+    raw = RawZone.from_folder(spark, tables)
+    if raw.landing is None:
+        raise FileNotFoundError(f"no landing_files table in {tables}")
+    return raw
+
+
+def file_catalog(spark, tables):
+    return landing.file_catalog(_listing(spark, tables).landing)
+
+
+def unloaded_files(spark, tables):
+    raw = _listing(spark, tables)
+    return landing.unloaded_files(raw.landing, raw.ledger)
+
+
+def read_zip_records(spark, tables):
+    return landing.read_zip_records(_listing(spark, tables).landing)
+
+
+def validate_raw_zone(spark, tables):
+    return landing.validate_raw_zone(_listing(spark, tables).landing)
+
+
+def land_raw_files(spark, tables, zone: str | None = None, loaded_at: dt.datetime | None = None):
+    """Lands the incoming folders into ``zone`` (default: a new folder below the shared folder)."""
+    raw = _listing(spark, tables)
+    return landing.land_raw_files(spark, raw.landing, raw.ledger, zone or scratch_folder(spark, "zone"), loaded_at)
+
+
+def raw_delivery_feed(spark, tables):
+    return stg.raw_delivery_feed(RawZone.from_folder(spark, tables).deliveries)

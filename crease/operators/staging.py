@@ -22,6 +22,7 @@ from crease.functions.ranking import keep_first, revision_number, revision_order
 from crease.functions.schemas import (
     MATCH_DOCUMENT,
     MATCH_INFO_ONLY,
+    DELIVERY_RECORD,
     MATCH_INNINGS_ONLY,
     PLAYER_RECORD,
     ROSTER_ONLY,
@@ -236,3 +237,36 @@ def team_name_standardization(raw_matches: DataFrame, raw_teams: DataFrame) -> D
     feed = raw_teams.select(F.explode(F.array(t["name"], t["team_name"])).alias("raw_name"))
     names = spellings.unionByName(feed).where(F.col("raw_name").isNotNull()).distinct()
     return names.select("raw_name", std_team("raw_name").alias("team_name"))
+
+
+def raw_delivery_feed(raw_deliveries: DataFrame) -> DataFrame:
+    """Typed rows of the flat per-ball CSV feed (landed but never modelled).
+
+    One row per (record_id, file_hash), the latest load winning. The ball
+    ``o.k`` splits into over and ball-in-over; counts default to 0 and text
+    fields are trimmed with blank or ``NaN`` as null.
+    """
+    latest = keep_first(raw_deliveries, ["record_id", "file_hash"], [F.col("loaded_at").desc_nulls_last()])
+    p = F.from_json("raw_payload", DELIVERY_RECORD)
+    ball = F.trim(p["ball"])
+    over_part = F.regexp_extract(ball, r"^(-?\d+)", 1)
+    ball_part = F.regexp_extract(ball, r"^-?\d+\.(\d+)", 1)
+    return latest.select(
+        "file_hash", "record_id", "source_file",
+        whole_number(p["match_id"]).cast("string").alias("match_id"),
+        whole_number(p["innings"]).cast("int").alias("innings"),
+        F.when(over_part != "", over_part.cast("int")).alias("over"),
+        F.when(ball_part != "", ball_part.cast("int")).otherwise(F.when(over_part != "", F.lit(0))).alias("ball_in_over"),
+        clean_text(p["batting_team"]).alias("batting_team"),
+        clean_text(p["bowling_team"]).alias("bowling_team"),
+        clean_text(p["striker"]).alias("batter"),
+        clean_text(p["non_striker"]).alias("non_striker"),
+        clean_text(p["bowler"]).alias("bowler"),
+        *[count_or_zero(p[c]).alias(c) for c in ("runs_off_bat", "extras", "wides", "noballs", "byes", "legbyes", "penalty")],
+        _nan_null(p["wicket_type"]).alias("wicket_type"),
+        _nan_null(p["player_dismissed"]).alias("player_dismissed"),
+    )
+
+
+def _nan_null(c: Column) -> Column:
+    return F.when(c != "NaN", c)
