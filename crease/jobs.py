@@ -22,7 +22,11 @@ from crease.plans.filters import Filters
 from crease.plans.quality_report import run_quality_checks
 from crease.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from crease.session import scratch_folder
+from crease.functions.schemas import LANDING
 from crease.sources import landing
+from crease.streaming import current_matches as current
+from crease.streaming import ledger_intake as intake
+from crease.streaming import season_trends as trends
 from crease.sources.raw import RawZone, committed_raw_records as _committed
 
 
@@ -393,3 +397,31 @@ def land_raw_files(spark, tables, zone: str | None = None, loaded_at: dt.datetim
 
 def raw_delivery_feed(spark, tables):
     return stg.raw_delivery_feed(RawZone.from_folder(spark, tables).deliveries)
+
+
+# ---- incremental and streaming ------------------------------------------------------
+
+def upsert_current_matches(spark, tables, store: str | None = None, files_per_batch: int = 5):
+    """Merges raw_matches into a persisted current-match table, ``files_per_batch`` files at a time."""
+    raw = RawZone.from_folder(spark, tables)
+    return current.upsert_in_batches(spark, raw.matches, store or scratch_folder(spark, "current"), files_per_batch)
+
+
+def stream_latest_matches(spark, tables, out: str | None = None):
+    """Streams raw_matches through the latest-revision state; ``out`` keeps checkpoint and log."""
+    stream = current.stream_table(spark, tables, "raw_matches")
+    return current.stream_latest_matches(spark, stream, out or scratch_folder(spark, "latest-stream"))
+
+
+def stream_season_trends(spark, tables, out: str | None = None):
+    """Streams raw_matches into revision-aware season totals; ``out`` keeps checkpoint and log."""
+    stream = current.stream_table(spark, tables, "raw_matches")
+    return trends.stream_season_trends(spark, stream, out or scratch_folder(spark, "season-stream"))
+
+
+def stream_ledger_intake(spark, tables, zone: str | None = None):
+    """Streams the landing listing into a zone, landing each new content hash once."""
+    raw = _listing(spark, tables)
+    stream = current.stream_table(spark, tables, "landing_files", LANDING)
+    zone = zone or scratch_folder(spark, "stream-zone")
+    return intake.stream_ledger_intake(spark, stream, raw.ledger, zone, f"{zone.rstrip('/')}/_checkpoint")

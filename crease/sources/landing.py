@@ -220,22 +220,29 @@ def validate_raw_zone(listing: DataFrame, required: dict[str, list[str]] | None
     return out.orderBy("path", "_o").select("path", "error")
 
 
-def loadable_files(listing: DataFrame, known_hashes: DataFrame, required: dict[str, list[str]] | None = None) -> DataFrame:
+def loadable_files(
+    listing: DataFrame,
+    known_hashes: DataFrame,
+    required: dict[str, list[str]] | None = None,
+    arrival_order: bool = False,
+) -> DataFrame:
     """Files a landing run would load, with the run gate applied.
 
     A run (folder) lands nothing if any of its files fails validation or if a
     file it would load maps to no dataset. Of the remaining files, those whose
-    hash is unknown and not seen earlier (by path, across passing runs) load.
+    hash is unknown and not seen earlier load; "earlier" is path order for a
+    batch run and arrival order (``modified_at``, then path) for a stream.
     """
+    order = [F.col("modified_at").asc_nulls_last(), F.col("path")] if arrival_order else [F.col("path")]
     files = data_files(listing)
     errors = validate_raw_zone(listing, required).join(files.select("path", "folder"), "path").select("folder")
     new = files.join(known_hashes, "file_hash", "left_anti")
-    first_in_run = Window.partitionBy("folder", "file_hash").orderBy("path")
+    first_in_run = Window.partitionBy("folder", "file_hash").orderBy(*order)
     to_load = new.withColumn("_n", F.row_number().over(first_in_run)).where(F.col("_n") == 1)
     unrouted = to_load.where(F.col("dataset").isNull()).select("folder")
     bad = errors.unionByName(unrouted).distinct()
     passing = to_load.join(bad, "folder", "left_anti")
-    first_overall = Window.partitionBy("file_hash").orderBy("path")
+    first_overall = Window.partitionBy("file_hash").orderBy(*order)
     return passing.withColumn("_m", F.row_number().over(first_overall)).where(F.col("_m") == 1).drop("_n", "_m")
 
 
@@ -254,6 +261,7 @@ def land_raw_files(
     zone: str,
     loaded_at: dt.datetime | None = None,
     required: dict[str, list[str]] | None = None,
+    arrival_order: bool = False,
 ) -> DataFrame:
     """Lands every loadable file into ``zone`` and returns this run's new ledger rows.
 
@@ -267,7 +275,7 @@ def land_raw_files(
     # The loadable set is validated once and written, so the decode, the
     # ledger counts and the returned rows all read the same fixed file list.
     staging = f"{zone}/_staging/{at.strftime('%Y%m%dT%H%M%S%f')}"
-    loadable_files(listing, _known(spark, ledger, zone), required).select(
+    loadable_files(listing, _known(spark, ledger, zone), required, arrival_order).select(
         "path", "file_name", "file_hash", "dataset", "content"
     ).write.mode("overwrite").parquet(staging)
     files = spark.read.parquet(staging)
