@@ -139,7 +139,8 @@ def test_outcome_and_team_checks(spark):
     assert bad == {"win_no_margin", "both_margins", "tie_with_winner", "outsider"}
     assert {r.match_id for r in q.match_team_values(w2).collect()} == {"same_team", "no_team_2"}
     refs = {(r.match_id, r.column_name) for r in q.team_references_exist(w2).collect()}
-    assert refs == set()  # every match team is in the team dimension by construction
+    # Slot teams are always in the team dimension; an outside winner is not.
+    assert refs == {("outsider", "winner"), ("no_team_2", "winner")}
 
 
 def test_generic_checks_report_planted_rows(spark):
