@@ -79,7 +79,9 @@ DIM_MATCH_COLUMNS = [
 
 def dim_match(results: DataFrame) -> DataFrame:
     """Match context with hashed season, venue and team keys (a null venue still gets a key)."""
-    return results.select(*match_keys(), *[c for c in DIM_MATCH_COLUMNS if not c.endswith("_key")])
+    return results.select(*match_keys(), *[c for c in DIM_MATCH_COLUMNS if not c.endswith("_key")]).select(
+        *DIM_MATCH_COLUMNS
+    )
 
 
 FACT_MATCH_COLUMNS = [

@@ -1,10 +1,28 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Reference SQL (DuckDB dialect) by query name.
 
-Each statement reads the raw tables as views named after them and is an
-independent restatement of the query's meaning, used by the tests to check
-the Spark jobs.
+Each statement reads the raw tables as views named after them and
+restates, independently of the Spark code, what the query returns. The
+statements themselves live beside the code they check.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from crease.operators import staging_sql as stg_sql
+
+ORACLE_SQL: dict[str, str] = {
+    "latest_match_revisions": stg_sql.LATEST_MATCH_REVISIONS_SQL,
+    "stg_matches": stg_sql.STG_MATCHES_SQL,
+    "stg_deliveries": stg_sql.STG_DELIVERIES_SQL,
+    "int_match_deliveries": stg_sql.INT_MATCH_DELIVERIES_SQL,
+    "int_match_results": stg_sql.INT_MATCH_RESULTS_SQL,
+    "player_match_performance": stg_sql.PLAYER_MATCH_PERFORMANCE_SQL,
+    "dim_season": stg_sql.DIM_SEASON_SQL,
+    "dim_venue": stg_sql.DIM_VENUE_SQL,
+    "dim_match": stg_sql.DIM_MATCH_SQL,
+    "fact_matches": stg_sql.FACT_MATCHES_SQL,
+    "fact_deliveries": stg_sql.FACT_DELIVERIES_SQL,
+    "fact_player_performance": stg_sql.FACT_PLAYER_PERFORMANCE_SQL,
+    "fact_season_results": stg_sql.FACT_SEASON_RESULTS_SQL,
+    "bridge_match_team": stg_sql.BRIDGE_MATCH_TEAM_SQL,
+    "bridge_player_match_team": stg_sql.BRIDGE_PLAYER_MATCH_TEAM_SQL,
+}
