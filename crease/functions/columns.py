@@ -30,10 +30,21 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Spellings of an empty CSV cell in landed payloads: the bare NaN token reads
+# back as text either plain or quoted, depending on how it was parsed.
+NAN_TEXTS = ("NaN", '"NaN"')
+
+
 def clean_text(c: Column | str) -> Column:
     """Trimmed text; blank and the CSV placeholder ``NaN`` become null."""
     t = F.trim(col_of(c))
-    return F.when((t == "") | (t == "NaN"), None).otherwise(t)
+    return F.when((t == "") | t.isin(*NAN_TEXTS), None).otherwise(t)
+
+
+def nan_null(c: Column | str) -> Column:
+    """Text with the CSV placeholder ``NaN`` as null (not trimmed)."""
+    t = col_of(c)
+    return F.when(~F.trim(t).isin(*NAN_TEXTS), t)
 
 
 def std_team(c: Column | str, renames: dict[str, str] | None = None) -> Column:

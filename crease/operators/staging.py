@@ -14,6 +14,7 @@ from crease.functions.columns import (
     clean_text,
     count_or_zero,
     flag,
+    nan_null,
     std_team,
     team_wickets,
     whole_number,
@@ -263,10 +264,6 @@ def raw_delivery_feed(raw_deliveries: DataFrame) -> DataFrame:
         clean_text(p["non_striker"]).alias("non_striker"),
         clean_text(p["bowler"]).alias("bowler"),
         *[count_or_zero(p[c]).alias(c) for c in ("runs_off_bat", "extras", "wides", "noballs", "byes", "legbyes", "penalty")],
-        _nan_null(p["wicket_type"]).alias("wicket_type"),
-        _nan_null(p["player_dismissed"]).alias("player_dismissed"),
+        nan_null(p["wicket_type"]).alias("wicket_type"),
+        nan_null(p["player_dismissed"]).alias("player_dismissed"),
     )
-
-
-def _nan_null(c: Column) -> Column:
-    return F.when(c != "NaN", c)

@@ -8,6 +8,7 @@ statements themselves live beside the code they check.
 from __future__ import annotations
 
 from crease.operators import staging_sql as stg_sql
+from crease.plans import pages_sql
 
 ORACLE_SQL: dict[str, str] = {
     "latest_match_revisions": stg_sql.LATEST_MATCH_REVISIONS_SQL,
@@ -25,4 +26,42 @@ ORACLE_SQL: dict[str, str] = {
     "fact_season_results": stg_sql.FACT_SEASON_RESULTS_SQL,
     "bridge_match_team": stg_sql.BRIDGE_MATCH_TEAM_SQL,
     "bridge_player_match_team": stg_sql.BRIDGE_PLAYER_MATCH_TEAM_SQL,
+    "filter_options": pages_sql.FILTER_OPTIONS_SQL,
+    "overview_counts": pages_sql.OVERVIEW_COUNTS_SQL,
+    "dim_team": pages_sql.DIM_TEAM_SQL,
+    "dim_player": pages_sql.DIM_PLAYER_SQL,
+    "stg_players": pages_sql.STG_PLAYERS_SQL,
+    "stg_teams": pages_sql.STG_TEAMS_SQL,
+    "team_standings": pages_sql.TEAM_STANDINGS_SQL,
+    "team_kpis": pages_sql.TEAM_KPIS_SQL,
+    "head_to_head": pages_sql.HEAD_TO_HEAD_SQL,
+    "match_results": pages_sql.MATCH_RESULTS_SQL,
+    "match_kpis": pages_sql.MATCH_KPIS_SQL,
+    "matches_by_venue": pages_sql.MATCHES_BY_VENUE_SQL,
+    "toss_decisions": pages_sql.TOSS_DECISIONS_SQL,
+    "top_scoring_matches": pages_sql.TOP_SCORING_MATCHES_SQL,
+    "player_stats": pages_sql.PLAYER_STATS_SQL,
+    "player_leaderboard": pages_sql.PLAYER_LEADERBOARD_SQL,
+    "player_kpis": pages_sql.PLAYER_KPIS_SQL,
+    "season_trends": pages_sql.SEASON_TRENDS_SQL,
+    "season_champions": pages_sql.SEASON_CHAMPIONS_SQL,
+    "season_performers": pages_sql.SEASON_PERFORMERS_SQL,
+    "season_kpis": pages_sql.SEASON_KPIS_SQL,
+    "scoring_measures": pages_sql.SCORING_MEASURES_SQL,
+    "leaders": pages_sql.LEADERS_SQL,
+    "team_measures": pages_sql.TEAM_MEASURES_SQL,
+    "player_measures": pages_sql.PLAYER_MEASURES_SQL,
+    "player_comparison": pages_sql.PLAYER_COMPARISON_SQL,
+    "average_margins": pages_sql.AVERAGE_MARGINS_SQL,
+    "toss_advantage": pages_sql.TOSS_ADVANTAGE_SQL,
+    "high_scoring_matches": pages_sql.HIGH_SCORING_MATCHES_SQL,
+    "data_coverage": pages_sql.DATA_COVERAGE_SQL,
+    "season_comparison": pages_sql.SEASON_COMPARISON_SQL,
+    "margin_histogram": pages_sql.MARGIN_HISTOGRAM_SQL,
+    "top_teams": pages_sql.TOP_TEAMS_SQL,
+    "team_wins_by_season": pages_sql.TEAM_WINS_BY_SEASON_SQL,
+    "head_to_head_matrix": pages_sql.HEAD_TO_HEAD_MATRIX_SQL,
+    "team_profile": pages_sql.TEAM_PROFILE_SQL,
+    "toss_share_by_season": pages_sql.TOSS_SHARE_BY_SEASON_SQL,
+    "match_detail": pages_sql.MATCH_DETAIL_SQL,
 }
