@@ -29,9 +29,15 @@ def revision_number(payload: Column | str) -> Column:
 
 
 def revision_order(prefix: str = "") -> list[Column]:
-    """Newest first: higher revision (nulls last), later load, smaller file hash."""
+    """Newest first: higher revision (nulls last), later load, smaller file hash.
+
+    Two different payloads of one record landed by the same file load tie on
+    all three; the payload's MD5 breaks that tie so every job (batch,
+    incremental, streaming) keeps the same row.
+    """
     return [
         F.col(prefix + "source_revision").desc_nulls_last(),
         F.col(prefix + "loaded_at").desc_nulls_last(),
         F.col(prefix + "file_hash").asc_nulls_last(),
+        F.md5(F.col(prefix + "raw_payload")).asc_nulls_last(),
     ]

@@ -93,4 +93,5 @@ def _reversed_order():
         F.col("source_revision").asc_nulls_first(),
         F.col("loaded_at").asc_nulls_first(),
         F.col("file_hash").desc_nulls_first(),
+        F.md5(F.col("raw_payload")).desc_nulls_first(),
     ]

@@ -52,7 +52,8 @@ CTE["latest_match_revisions"] = f"""
 SELECT record_id, source_file, file_hash, loaded_at, source_revision, raw_payload
 FROM (
   SELECT r.*, row_number() OVER (
-    PARTITION BY record_id ORDER BY source_revision DESC NULLS LAST, loaded_at DESC, file_hash ASC) AS rn
+    PARTITION BY record_id ORDER BY source_revision DESC NULLS LAST, loaded_at DESC, file_hash ASC,
+      md5(raw_payload) ASC) AS rn
   FROM (SELECT *, {whole(j('$.meta.revision'))} AS source_revision FROM raw_matches) r
 ) WHERE rn = 1"""
 

@@ -43,12 +43,13 @@ def match_summaries(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
         "record_id", "file_hash", "loaded_at",
         revision_number("raw_payload").alias("source_revision"),
+        F.md5("raw_payload").alias("payload_md5"),
         doc.alias("doc"),
     )
     balls = F.coalesce(_counted_balls(F.col("doc")), F.array())
     zero = F.lit(0).cast("bigint")
     return parsed.select(
-        "record_id", "file_hash", "loaded_at", "source_revision",
+        "record_id", "file_hash", "loaded_at", "source_revision", "payload_md5",
         _blank_null(F.col("doc.info.season")).alias("season"),
         F.aggregate(balls, zero, lambda acc, d: acc + count_or_zero(d["runs"]["total"])).alias("runs"),
         F.aggregate(balls, zero, lambda acc, d: acc + team_wickets(d["wickets"])).alias("wickets"),
