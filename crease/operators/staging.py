@@ -247,7 +247,10 @@ def raw_delivery_feed(raw_deliveries: DataFrame) -> DataFrame:
     ``o.k`` splits into over and ball-in-over; counts default to 0 and text
     fields are trimmed with blank or ``NaN`` as null.
     """
-    latest = keep_first(raw_deliveries, ["record_id", "file_hash"], [F.col("loaded_at").desc_nulls_last()])
+    latest = keep_first(
+        raw_deliveries, ["record_id", "file_hash"],
+        [F.col("loaded_at").desc_nulls_last(), F.md5("raw_payload").asc()],
+    )
     p = F.from_json("raw_payload", DELIVERY_RECORD)
     ball = F.trim(p["ball"])
     over_part = F.regexp_extract(ball, r"^(-?\d+)", 1)

@@ -258,6 +258,82 @@ DEPENDS = {
 }
 
 
+def _clean(x: str) -> str:
+    return f"NULLIF(NULLIF(trim({x}), ''), 'NaN')"
+
+
+def _feed(x: str, doc: str = "payload") -> str:
+    return f"json_extract_string({doc}, '{x}')"
+
+
+# Feed payloads may carry the non-standard NaN token for empty CSV cells;
+# it is read as null before the JSON functions see it.
+_NAN_FREE = "regexp_replace(raw_payload, ':\\s*NaN(\\s*[,}])', ': null\\1', 'g')"
+
+CTE["raw_players_clean"] = f"SELECT *, {_NAN_FREE} AS payload FROM raw_players"
+
+CTE["raw_teams_clean"] = f"SELECT *, {_NAN_FREE} AS payload FROM raw_teams"
+
+CTE["stg_players"] = f"""
+SELECT player_id, player_name, playing_role, nationality, source_file, file_hash, loaded_at
+FROM (
+  SELECT c.*, row_number() OVER (
+    PARTITION BY player_name ORDER BY priority, loaded_at DESC, file_hash, player_id) AS rn
+  FROM (
+    SELECT coalesce({_clean(_feed('$.id'))}, record_id) AS player_id,
+      coalesce({_clean(_feed('$.name'))}, {_clean(_feed('$.player_name'))}) AS player_name,
+      {_clean(_feed('$.role'))} AS playing_role, {_clean(_feed('$.nationality'))} AS nationality,
+      source_file, file_hash, loaded_at, 0 AS priority
+    FROM raw_players_clean
+    UNION ALL
+    SELECT md5(entry), {blank('entry')}, NULL, NULL, source_file, file_hash, loaded_at, 1
+    FROM (
+      SELECT source_file, file_hash, loaded_at, unnest(e.value) AS entry
+      FROM (
+        SELECT source_file, file_hash, loaded_at,
+          unnest(map_entries(CAST(json_extract(raw_payload, '$.info.players') AS MAP(VARCHAR, VARCHAR[])))) AS e
+        FROM raw_matches
+      )
+    )
+  ) c
+  WHERE player_name IS NOT NULL AND player_id IS NOT NULL
+) WHERE rn = 1"""
+
+CTE["stg_teams"] = f"""
+SELECT DISTINCT coalesce({_clean(_feed('$.id'))}, record_id) AS team_id,
+  coalesce({std(_feed('$.name'))}, {std(_feed('$.team_name'))}, record_id) AS team_name,
+  {_clean(_feed('$.short_name'))} AS short_name, source_file, file_hash, loaded_at
+FROM raw_teams_clean"""
+
+CTE["dim_player"] = f"""
+SELECT {sk('player_name')} AS player_key, player_id, player_name, playing_role, nationality, source_file, loaded_at
+FROM stg_players"""
+
+CTE["dim_team"] = f"""
+SELECT {sk('n.team_name')} AS team_key, coalesce(f.team_id, {sk('n.team_name')}) AS team_id, n.team_name,
+  f.short_name, f.source_file, f.loaded_at
+FROM (
+  SELECT team_1 AS team_name FROM stg_matches WHERE team_1 IS NOT NULL
+  UNION SELECT team_2 FROM stg_matches WHERE team_2 IS NOT NULL
+  UNION SELECT team_name FROM stg_teams WHERE team_name IS NOT NULL
+) n
+LEFT JOIN (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY team_name ORDER BY loaded_at DESC, file_hash, team_id) AS rn
+    FROM stg_teams WHERE team_name IS NOT NULL
+  ) WHERE rn = 1
+) f ON f.team_name = n.team_name"""
+
+DEPENDS.update({
+    "raw_players_clean": [],
+    "raw_teams_clean": [],
+    "stg_players": ["raw_players_clean"],
+    "stg_teams": ["raw_teams_clean"],
+    "dim_player": ["stg_players"],
+    "dim_team": ["stg_teams", "stg_matches"],
+})
+
+
 def with_tables(final: str, *needs: str, ctes: dict[str, str] | None = None, depends: dict | None = None) -> str:
     """``WITH`` clause holding ``needs`` and everything they depend on, then ``final``."""
     ctes = {**CTE, **(ctes or {})}
@@ -305,3 +381,45 @@ FACT_PLAYER_PERFORMANCE_SQL = with_tables("SELECT * FROM fact_player_performance
 FACT_SEASON_RESULTS_SQL = with_tables("SELECT * FROM fact_season_results", "fact_season_results")
 BRIDGE_MATCH_TEAM_SQL = with_tables("SELECT * FROM bridge_match_team", "bridge_match_team")
 BRIDGE_PLAYER_MATCH_TEAM_SQL = with_tables("SELECT * FROM bridge_player_match_team", "bridge_player_match_team")
+
+TEAM_NAME_STANDARDIZATION_SQL = f"""
+WITH spellings AS (
+  SELECT unnest(json_extract_string(raw_payload, '$.info.teams[*]')) AS raw_name FROM raw_matches
+  UNION ALL SELECT json_extract_string(raw_payload, '$.info.toss.winner') FROM raw_matches
+  UNION ALL SELECT json_extract_string(raw_payload, '$.info.outcome.winner') FROM raw_matches
+  UNION ALL SELECT json_extract_string(raw_payload, '$.info.outcome.eliminator') FROM raw_matches
+  UNION ALL SELECT unnest(json_extract_string(raw_payload, '$.innings[*].team')) FROM raw_matches
+  UNION ALL SELECT unnest(json_keys(raw_payload, '$.info.players')) FROM raw_matches
+  UNION ALL SELECT json_extract_string({_NAN_FREE}, '$.name') FROM raw_teams
+  UNION ALL SELECT json_extract_string({_NAN_FREE}, '$.team_name') FROM raw_teams
+)
+SELECT DISTINCT raw_name, {std('raw_name')} AS team_name FROM spellings WHERE raw_name IS NOT NULL"""
+
+
+def _nz(path: str) -> str:
+    return f"coalesce({whole(_feed(path))}, 0)"
+
+
+RAW_DELIVERY_FEED_SQL = f"""
+WITH latest AS (
+  SELECT *, {_NAN_FREE} AS payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id, file_hash ORDER BY loaded_at DESC, md5(raw_payload)) AS rn
+    FROM raw_deliveries
+  ) WHERE rn = 1
+)
+SELECT file_hash, record_id, source_file,
+  CAST({whole(_feed('$.match_id'))} AS VARCHAR) AS match_id,
+  CAST({whole(_feed('$.innings'))} AS INTEGER) AS innings,
+  TRY_CAST(NULLIF(regexp_extract(trim({_feed('$.ball')}), '^(-?\\d+)', 1), '') AS INTEGER) AS "over",
+  CASE WHEN regexp_extract(trim({_feed('$.ball')}), '^-?\\d+\\.(\\d+)', 1) <> ''
+       THEN TRY_CAST(regexp_extract(trim({_feed('$.ball')}), '^-?\\d+\\.(\\d+)', 1) AS INTEGER)
+       WHEN regexp_extract(trim({_feed('$.ball')}), '^(-?\\d+)', 1) <> '' THEN 0 END AS ball_in_over,
+  {_clean(_feed('$.batting_team'))} AS batting_team, {_clean(_feed('$.bowling_team'))} AS bowling_team,
+  {_clean(_feed('$.striker'))} AS batter, {_clean(_feed('$.non_striker'))} AS non_striker,
+  {_clean(_feed('$.bowler'))} AS bowler,
+  {_nz('$.runs_off_bat')} AS runs_off_bat, {_nz('$.extras')} AS extras, {_nz('$.wides')} AS wides,
+  {_nz('$.noballs')} AS noballs, {_nz('$.byes')} AS byes, {_nz('$.legbyes')} AS legbyes,
+  {_nz('$.penalty')} AS penalty,
+  NULLIF({_feed('$.wicket_type')}, 'NaN') AS wicket_type,
+  NULLIF({_feed('$.player_dismissed')}, 'NaN') AS player_dismissed
+FROM latest"""

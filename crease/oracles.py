@@ -7,8 +7,11 @@ statements themselves live beside the code they check.
 
 from __future__ import annotations
 
+from crease.operators import quality_sql
 from crease.operators import staging_sql as stg_sql
-from crease.plans import pages_sql
+from crease.plans import pages_sql, warehouse_sql
+from crease.sources import landing_sql, raw_sql
+from crease.streaming import streaming_sql
 
 ORACLE_SQL: dict[str, str] = {
     "latest_match_revisions": stg_sql.LATEST_MATCH_REVISIONS_SQL,
@@ -64,4 +67,25 @@ ORACLE_SQL: dict[str, str] = {
     "team_profile": pages_sql.TEAM_PROFILE_SQL,
     "toss_share_by_season": pages_sql.TOSS_SHARE_BY_SEASON_SQL,
     "match_detail": pages_sql.MATCH_DETAIL_SQL,
+    "not_null_violations": quality_sql.NOT_NULL_VIOLATIONS_SQL,
+    "unique_violations": quality_sql.UNIQUE_VIOLATIONS_SQL,
+    "accepted_value_violations": quality_sql.ACCEPTED_VALUE_VIOLATIONS_SQL,
+    "orphan_key_violations": quality_sql.ORPHAN_KEY_VIOLATIONS_SQL,
+    "expression_violations": quality_sql.EXPRESSION_VIOLATIONS_SQL,
+    "delivery_match_exists": quality_sql.DELIVERY_MATCH_EXISTS_SQL,
+    "match_season_exists": quality_sql.MATCH_SEASON_EXISTS_SQL,
+    "match_team_values": quality_sql.MATCH_TEAM_VALUES_SQL,
+    "team_references_exist": quality_sql.TEAM_REFERENCES_EXIST_SQL,
+    "match_outcome_integrity": quality_sql.MATCH_OUTCOME_INTEGRITY_SQL,
+    "participation_integrity": quality_sql.PARTICIPATION_INTEGRITY_SQL,
+    "performance_reconciliation": quality_sql.PERFORMANCE_RECONCILIATION_SQL,
+    "performance_values": quality_sql.PERFORMANCE_VALUES_SQL,
+    "team_name_standardization": stg_sql.TEAM_NAME_STANDARDIZATION_SQL,
+    "raw_delivery_feed": stg_sql.RAW_DELIVERY_FEED_SQL,
+    "committed_raw_records": raw_sql.COMMITTED_RAW_RECORDS_SQL,
+    "unloaded_files": landing_sql.UNLOADED_FILES_SQL,
+    "refresh_warehouse": warehouse_sql.REFRESH_WAREHOUSE_SQL,
+    "upsert_current_matches": streaming_sql.UPSERT_CURRENT_MATCHES_SQL,
+    "stream_latest_matches": streaming_sql.STREAM_LATEST_MATCHES_SQL,
+    "stream_season_trends": streaming_sql.STREAM_SEASON_TRENDS_SQL,
 }

@@ -7,23 +7,11 @@ warehouses. Each statement restates its query from the raw tables.
 
 from __future__ import annotations
 
-from crease.operators.staging_sql import CTE, DEPENDS, blank, half_up, sk, std, whole, with_tables
+from crease.operators.staging_sql import half_up, with_tables
 
 YEAR = "TRY_CAST(regexp_extract(season, '^(\\d{4})', 1) AS INTEGER)"
 
 
-def _clean(x: str) -> str:
-    return f"NULLIF(NULLIF(trim({x}), ''), 'NaN')"
-
-
-def _feed(x: str, doc: str = "payload") -> str:
-    return f"json_extract_string({doc}, '{x}')"
-
-
-# Feed payloads may carry the non-standard NaN token for empty CSV cells;
-# it is read as null before the JSON functions see it.
-_NAN_FREE = "regexp_replace(raw_payload, ':\\s*NaN(\\s*[,}])', ': null\\1', 'g')"
-
 EXTRA = {
     "regular_match_totals": """
 SELECT match_id, CAST(sum(total_runs) AS BIGINT) AS match_runs, CAST(sum(is_wicket) AS BIGINT) AS match_wickets,
@@ -82,54 +70,6 @@ FROM (
   WHERE performance_key IN (SELECT player_match_key FROM bridge_player_match_team)
   GROUP BY player_name
 )""",
-    "raw_players_clean": f"SELECT *, {_NAN_FREE} AS payload FROM raw_players",
-    "raw_teams_clean": f"SELECT *, {_NAN_FREE} AS payload FROM raw_teams",
-    "stg_players": f"""
-SELECT player_id, player_name, playing_role, nationality, source_file, file_hash, loaded_at
-FROM (
-  SELECT c.*, row_number() OVER (
-    PARTITION BY player_name ORDER BY priority, loaded_at DESC, file_hash, player_id) AS rn
-  FROM (
-    SELECT coalesce({_clean(_feed('$.id'))}, record_id) AS player_id,
-      coalesce({_clean(_feed('$.name'))}, {_clean(_feed('$.player_name'))}) AS player_name,
-      {_clean(_feed('$.role'))} AS playing_role, {_clean(_feed('$.nationality'))} AS nationality,
-      source_file, file_hash, loaded_at, 0 AS priority
-    FROM raw_players_clean
-    UNION ALL
-    SELECT md5(entry), {blank('entry')}, NULL, NULL, source_file, file_hash, loaded_at, 1
-    FROM (
-      SELECT source_file, file_hash, loaded_at, unnest(e.value) AS entry
-      FROM (
-        SELECT source_file, file_hash, loaded_at,
-          unnest(map_entries(CAST(json_extract(raw_payload, '$.info.players') AS MAP(VARCHAR, VARCHAR[])))) AS e
-        FROM raw_matches
-      )
-    )
-  ) c
-  WHERE player_name IS NOT NULL AND player_id IS NOT NULL
-) WHERE rn = 1""",
-    "stg_teams": f"""
-SELECT DISTINCT coalesce({_clean(_feed('$.id'))}, record_id) AS team_id,
-  coalesce({std(_feed('$.name'))}, {std(_feed('$.team_name'))}, record_id) AS team_name,
-  {_clean(_feed('$.short_name'))} AS short_name, source_file, file_hash, loaded_at
-FROM raw_teams_clean""",
-    "dim_player": f"""
-SELECT {sk('player_name')} AS player_key, player_id, player_name, playing_role, nationality, source_file, loaded_at
-FROM stg_players""",
-    "dim_team": f"""
-SELECT {sk('n.team_name')} AS team_key, coalesce(f.team_id, {sk('n.team_name')}) AS team_id, n.team_name,
-  f.short_name, f.source_file, f.loaded_at
-FROM (
-  SELECT team_1 AS team_name FROM stg_matches WHERE team_1 IS NOT NULL
-  UNION SELECT team_2 FROM stg_matches WHERE team_2 IS NOT NULL
-  UNION SELECT team_name FROM stg_teams WHERE team_name IS NOT NULL
-) n
-LEFT JOIN (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY team_name ORDER BY loaded_at DESC, file_hash, team_id) AS rn
-    FROM stg_teams WHERE team_name IS NOT NULL
-  ) WHERE rn = 1
-) f ON f.team_name = n.team_name""",
 }
 
 EXTRA_DEPENDS = {
@@ -140,12 +80,6 @@ EXTRA_DEPENDS = {
     "leaders": ["season_player_totals"],
     "scoring_measures": ["fact_matches", "regular_match_totals"],
     "player_measures": ["fact_player_performance", "bridge_player_match_team"],
-    "raw_players_clean": [],
-    "raw_teams_clean": [],
-    "stg_players": ["raw_players_clean"],
-    "stg_teams": ["raw_teams_clean"],
-    "dim_player": ["stg_players"],
-    "dim_team": ["stg_teams", "stg_matches"],
 }
 
 
