@@ -126,6 +126,35 @@ def _values(w: Warehouse, table: str, column: str) -> DataFrame:
     )
 
 
+def not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is null."""
+    return df.where(F.col(column).isNull())
+
+
+def unique(df: DataFrame, column: str) -> DataFrame:
+    """Repeated non-null values of ``column`` with how often each occurs."""
+    return (
+        df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
+        .where(F.col("n_records") > 1)
+    )
+
+
+def accepted_values(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows whose non-null ``column`` is outside ``values``."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+
+
+def relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose non-null ``column`` has no ``key`` in the parent."""
+    keys = parent.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
+    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+
+
+def expression_is_true(df: DataFrame, expression: str) -> DataFrame:
+    """Rows for which the SQL boolean ``expression`` is false (null passes)."""
+    return df.where(~F.expr(expression))
+
+
 def not_null_violations(w: Warehouse, declared: dict[str, list[str]] = NOT_NULL) -> DataFrame:
     """Per declared (table, column) with nulls: the number of null rows. One scan per table."""
     parts = []

@@ -26,7 +26,11 @@ def match_revisions(raw_matches: DataFrame) -> DataFrame:
     Payloads are compared by the hash of their canonical form, so the
     distinct count shuffles 32-byte hashes rather than documents.
     """
-    rows = raw_matches.select(
+    # Identical text is an identical payload, so only records landed with two
+    # or more different texts need the (costlier) canonical comparison.
+    texts = raw_matches.select("record_id", F.md5("raw_payload").alias("text_hash"))
+    varied = texts.groupBy("record_id").agg(F.count_distinct("text_hash").alias("n")).where(F.col("n") > 1)
+    rows = raw_matches.join(varied.select("record_id"), "record_id", "left_semi").select(
         "record_id", "loaded_at",
         canonical_payload_hash().alias("payload_hash"),
         revision_number("raw_payload").alias("revision"),

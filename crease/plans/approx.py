@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from crease.plans.filters import regular_match_totals
 from crease.plans.warehouse import Warehouse
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps a
-# 5% error bound at far beyond 95% probability.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: at 2% a 5%
+# error is two and a half standard deviations, so it holds with about 99%
+# probability, with a quarter of the sketch size of a 1% target.
+DISTINCT_RSD = 0.02
 
 # Accuracy of the quantile summary: rank error at most 1 / accuracy of n.
 QUANTILE_ACCURACY = 10_000

@@ -36,9 +36,13 @@ BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "stg_deliveries": lambda w: w.balls.select(*stg.STG_DELIVERY_COLUMNS),
     "stg_players": lambda w: stg.stg_players(w.raw.players, w.raw.matches),
     "stg_teams": lambda w: stg.stg_teams(w.raw.teams),
-    "balls": lambda w: inter.ball_flags(stg.stg_deliveries(w.docs)),
+    # Balls and match results end in an exchange on match_id: every later
+    # per-match aggregate or join on match_id is then shuffle-free, and a
+    # query that reads them several times (checks, multi-part reports)
+    # reuses the exchange instead of parsing the documents again.
+    "balls": lambda w: inter.ball_flags(stg.stg_deliveries(w.docs)).repartition("match_id"),
     "int_match_deliveries": lambda w: inter.int_match_deliveries(w.balls),
-    "results": lambda w: inter.match_results(w.stg_matches),
+    "results": lambda w: inter.match_results(w.stg_matches).repartition("match_id"),
     "int_match_results": lambda w: inter.int_match_results(w.results),
     "performance": lambda w: inter.player_match_performance(w.balls),
     "dim_season": lambda w: marts.dim_season(w.stg_matches),

@@ -182,6 +182,20 @@ def _required_map(required: dict[str, list[str]]) -> Column:
     return F.create_map(*pairs)
 
 
+def check_presence(expected: DataFrame, listing: DataFrame) -> DataFrame:
+    """(path, error) for expected files that are missing or empty.
+
+    ``expected`` holds a ``path`` column, for example the files a download
+    run promised; a listing alone cannot know what is missing.
+    """
+    found = listing.select("path", "length")
+    joined = expected.select("path").join(found, "path", "left")
+    return joined.where(F.col("length").isNull() | (F.col("length") == 0)).select(
+        "path",
+        F.when(F.col("length").isNull(), "file does not exist").otherwise("file is empty").alias("error"),
+    )
+
+
 def validate_raw_zone(listing: DataFrame, required: dict[str, list[str]] | None = None) -> DataFrame:
     """Every (path, error) of the incoming files; valid files give no row.
 
