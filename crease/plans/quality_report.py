@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import quality as q
 from crease.operators.revisions import match_revisions
-from crease.plans.warehouse import Warehouse
+from crease.plans.warehouse import WRITERS, Warehouse
 from crease.sources.raw import read_table
 
 # (check name, severity, check) in the order they run after freshness.
@@ -82,8 +83,15 @@ def run_quality_checks(
     ]
     if status != "error":
         built = w.materialize(spark, f"{store}/warehouse")
-        for name, sev, check in CHECKS:
+
+        def run(name: str, check) -> None:
             check(built).write.mode("overwrite").parquet(f"{store}/{name}")
+
+        # The checks are independent jobs over the written warehouse.
+        with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            for f in [pool.submit(run, name, check) for name, _, check in CHECKS]:
+                f.result()
+        for name, sev, _ in CHECKS:
             parts.append(_count_row(read_table(spark, store, name), name, sev))
     report = parts[0]
     for p in parts[1:]:

@@ -10,6 +10,7 @@ build; :func:`refresh_warehouse` publishes the eleven marts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +26,29 @@ MART_TABLES = [
     "bridge_player_match_team",
 ]
 
-# Tables written before the marts when a build is materialized; the marts are
-# then computed from the written copies.
-STAGE_TABLES = ["stg_matches", "balls", "results", "stg_players", "stg_teams", "performance"]
+# Tables written before the marts when a build is materialized, in dependency
+# levels: each level is computed from the written copies of the level before,
+# so no document is parsed twice, and the marts come from the written copies.
+STAGE_LEVELS = [["stg_matches", "balls", "stg_players", "stg_teams"], ["results", "performance"]]
+STAGE_TABLES = [t for level in STAGE_LEVELS for t in level]
 
+# Independent tables of one level are written by concurrent Spark jobs.
+WRITERS = 4
+
+# Staged matches and balls end in an exchange on match_id: every later
+# per-match aggregate or join on match_id is then shuffle-free, and a query
+# that reads them several times (checks, multi-part reports) reuses the
+# exchange instead of parsing the documents again.
 BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "docs": lambda w: stg.current_documents(w.raw.matches),
     "latest_match_revisions": lambda w: stg.latest_match_revisions(w.raw.matches),
-    "stg_matches": lambda w: stg.stg_matches(w.docs),
+    "stg_matches": lambda w: stg.stg_matches(w.docs).repartition("match_id"),
     "stg_deliveries": lambda w: w.balls.select(*stg.STG_DELIVERY_COLUMNS),
     "stg_players": lambda w: stg.stg_players(w.raw.players, w.raw.matches),
     "stg_teams": lambda w: stg.stg_teams(w.raw.teams),
-    # Balls and match results end in an exchange on match_id: every later
-    # per-match aggregate or join on match_id is then shuffle-free, and a
-    # query that reads them several times (checks, multi-part reports)
-    # reuses the exchange instead of parsing the documents again.
     "balls": lambda w: inter.ball_flags(stg.stg_deliveries(w.docs)).repartition("match_id"),
     "int_match_deliveries": lambda w: inter.int_match_deliveries(w.balls),
-    "results": lambda w: inter.match_results(w.stg_matches).repartition("match_id"),
+    "results": lambda w: inter.match_results(w.stg_matches),
     "int_match_results": lambda w: inter.int_match_results(w.results),
     "performance": lambda w: inter.player_match_performance(w.balls),
     "dim_season": lambda w: marts.dim_season(w.stg_matches),
@@ -91,18 +97,32 @@ class Warehouse:
         return self.table(name)
 
     def write(self, folder: str, names: list[str]) -> None:
-        """Overwrite each named table under ``folder/<name>``."""
-        for n in names:
-            self.table(n).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{n}")
+        """Overwrite each named table under ``folder/<name>``; independent tables in parallel jobs."""
+        frames = {n: self.table(n) for n in names}
+
+        def one(n: str) -> None:
+            frames[n].write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{n}")
+
+        with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            for f in [pool.submit(one, n) for n in names]:
+                f.result()
+
+    def stage(self, spark: SparkSession, folder: str) -> Warehouse:
+        """Write the staged tables level by level and return a warehouse whose marts
+        are computed from the written copies (the documents are parsed once)."""
+        written: dict[str, DataFrame] = {}
+        for level in STAGE_LEVELS:
+            Warehouse(self.raw, written).write(folder, level)
+            written.update({n: read_table(spark, folder, n) for n in level})
+        return Warehouse(self.raw, written)
 
     def materialize(self, spark: SparkSession, folder: str) -> Warehouse:
-        """Write staged tables, then marts computed from the written copies; return a
-        warehouse over the written tables."""
-        self.write(folder, STAGE_TABLES)
-        staged = Warehouse(self.raw, {n: read_table(spark, folder, n) for n in STAGE_TABLES})
-        staged.write(folder, MART_TABLES)
-        done = {n: read_table(spark, folder, n) for n in STAGE_TABLES + MART_TABLES}
-        return Warehouse(self.raw, done)
+        """Write the staged tables level by level, then the marts from the written
+        copies; return a warehouse over the written tables."""
+        written = dict(self.stage(spark, folder)._tables)
+        Warehouse(self.raw, written).write(folder, MART_TABLES)
+        written.update({n: read_table(spark, folder, n) for n in MART_TABLES})
+        return Warehouse(self.raw, written)
 
 
 def refresh_warehouse(w: Warehouse, spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +131,11 @@ def refresh_warehouse(w: Warehouse, spark: SparkSession, folder: str) -> DataFra
     The staged tables are written first so the marts are computed from
     materialized inputs rather than re-parsing documents per mart.
     """
-    built = w.materialize(spark, folder)
+    w.materialize(spark, folder)
     counts = None
     for n in MART_TABLES:
         part = read_table(spark, folder, n).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(n).alias("table_name"), "row_count"
         )
         counts = part if counts is None else counts.unionByName(part)
-    del built
     return counts
