@@ -35,18 +35,17 @@ STAGE_TABLES = [t for level in STAGE_LEVELS for t in level]
 # Independent tables of one level are written by concurrent Spark jobs.
 WRITERS = 4
 
-# Staged matches and balls end in an exchange on match_id: every later
-# per-match aggregate or join on match_id is then shuffle-free, and a query
-# that reads them several times (checks, multi-part reports) reuses the
-# exchange instead of parsing the documents again.
+# Staged matches and balls come out of the revision window, which is hash
+# partitioned by match id; per-match aggregates and joins on match_id keep
+# that partitioning and need no further shuffle of the ball table.
 BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "docs": lambda w: stg.current_documents(w.raw.matches),
     "latest_match_revisions": lambda w: stg.latest_match_revisions(w.raw.matches),
-    "stg_matches": lambda w: stg.stg_matches(w.docs).repartition("match_id"),
+    "stg_matches": lambda w: stg.stg_matches(w.docs),
     "stg_deliveries": lambda w: w.balls.select(*stg.STG_DELIVERY_COLUMNS),
     "stg_players": lambda w: stg.stg_players(w.raw.players, w.raw.matches),
     "stg_teams": lambda w: stg.stg_teams(w.raw.teams),
-    "balls": lambda w: inter.ball_flags(stg.stg_deliveries(w.docs)).repartition("match_id"),
+    "balls": lambda w: inter.ball_flags(stg.stg_deliveries(w.docs)),
     "int_match_deliveries": lambda w: inter.int_match_deliveries(w.balls),
     "results": lambda w: inter.match_results(w.stg_matches),
     "int_match_results": lambda w: inter.int_match_results(w.results),

@@ -17,7 +17,6 @@ rewrites the same partitions and lands every file exactly once.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from crease.functions.schemas import ENVELOPE, LEDGER
+from crease.session import path_exists
 from crease.sources import files as codec
 from crease.sources.raw import RAW_TABLES, RawZone
 
@@ -263,7 +263,7 @@ def loadable_files(
 def _known(spark: SparkSession, ledger: DataFrame, zone: str) -> DataFrame:
     known = ledger.where(F.col("load_status") == "LOADED").select("file_hash")
     zl = f"{zone.rstrip('/')}/ingestion_metadata"
-    if "://" in zl or os.path.exists(zl):
+    if path_exists(spark, zl):
         known = known.unionByName(spark.read.schema(LEDGER).parquet(zl).select("file_hash"))
     return known.distinct()
 

@@ -8,13 +8,13 @@ Tables are Parquet datasets named ``raw_matches``, ``raw_players``,
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.schemas import ENVELOPE, LANDING, LEDGER
+from crease.session import path_exists
 
 RAW_TABLES = {
     "matches": "raw_matches",
@@ -24,11 +24,11 @@ RAW_TABLES = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of a named table in a folder; ``name.parquet`` if present, else ``name``."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of a named table in a folder: ``name.parquet`` if present, else ``name``."""
     base = folder.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
+    if path_exists(spark, candidate):
         return candidate
     return f"{base}/{name}"
 
@@ -37,12 +37,11 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(table_path(spark, folder, name))
 
 
 def _optional(spark: SparkSession, folder: str, name: str, schema) -> DataFrame | None:
-    path = table_path(folder, name)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, table_path(spark, folder, name)):
         return None
     return read_table(spark, folder, name, schema)
 

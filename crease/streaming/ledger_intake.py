@@ -10,11 +10,10 @@ checkpoint it makes a restart land nothing twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.schemas import LEDGER
+from crease.session import path_exists
 from crease.sources.landing import land_raw_files
 
 
@@ -35,7 +34,7 @@ def stream_ledger_intake(
     )
     q.awaitTermination()
     path = f"{zone}/ingestion_metadata"
-    if not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "file_hash string, dataset_name string, source_file string, record_count bigint, load_status string")
     return spark.read.schema(LEDGER).parquet(path).select(
         "file_hash", "dataset_name", "source_file", "record_count", "load_status"

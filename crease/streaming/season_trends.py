@@ -12,8 +12,6 @@ summary retracts its old contribution.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from crease.functions.columns import count_or_zero, flag, team_wickets, whole_nu
 from crease.functions.ranking import revision_number
 from crease.functions.columns import season_year
 from crease.functions.schemas import MATCH_DOCUMENT
+from crease.session import path_exists
 from crease.streaming.current_matches import current_from_log, log_updates, rank_key
 
 
@@ -88,6 +87,6 @@ def stream_season_trends(spark: SparkSession, raw_stream: DataFrame, out: str) -
     out = out.rstrip("/")
     q = log_updates(current_summaries_stream(raw_stream), f"{out}/log", f"{out}/checkpoint")
     q.awaitTermination()
-    if not os.path.exists(f"{out}/log"):
+    if not path_exists(spark, f"{out}/log"):
         return spark.createDataFrame([], "season string, matches bigint, runs bigint, wickets bigint")
     return season_totals(current_from_log(spark, f"{out}/log"))

@@ -80,7 +80,7 @@ def test_catalog_counts_and_routes(spark, clean_run):
 
 
 def test_routing_names(spark):
-    names = ["matches_ipl_json.zip", "deliveries_2024.json", "unrelated_file.csv", "Players.csv", "teamsx.csv", "teams"]
+    names = ["matches_league_json.zip", "deliveries_2024.json", "unrelated_file.csv", "Players.csv", "teamsx.csv", "teams"]
     df = spark.createDataFrame([(n,) for n in names], "stem string")
     got = [r[0] for r in df.select(landing.route_dataset(F.regexp_replace("stem", r"(?<=.)\.[^.]*$", ""))).collect()]
     assert got == ["matches", "deliveries", None, "players", None, "teams"]
