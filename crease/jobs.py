@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators import intermediate as inter
 from crease.operators import quality as q
@@ -268,7 +269,8 @@ def toss_share_by_season(spark, tables, season=None, team=None, player=None, ven
 def match_detail(spark, tables, match_id=None):
     """Balls of one match; without ``match_id``, the top-scoring match (the usual drill-through)."""
     w = _w(spark, tables)
-    target = match_id if match_id is not None else dash.top_scoring_matches(w, n=1).select("match_id")
+    # The top-1 frame has at most one row, so it is broadcast rather than shuffled against the balls.
+    target = match_id if match_id is not None else F.broadcast(dash.top_scoring_matches(w, n=1).select("match_id"))
     return ms.match_detail(w, target)
 
 

@@ -194,19 +194,24 @@ def accepted_value_violations(w: Warehouse, declared=ACCEPTED_VALUES) -> DataFra
 def orphan_key_violations(w: Warehouse, declared=RELATIONSHIPS) -> DataFrame:
     """Per declared foreign key with orphans: child rows whose value has no parent row.
 
-    Children of one parent column are unioned and anti-joined once.
+    Child values are counted per distinct value first (map-side partial
+    aggregation collapses a value held by a third of all rows), then the
+    children of one parent column are anti-joined once against its keys.
     """
     by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for child, ccol, parent, pcol in declared:
         by_parent.setdefault((parent, pcol), []).append((child, ccol))
     parts = []
     for (parent, pcol), children in by_parent.items():
-        values = _union([_values(w, c, cc) for c, cc in children]).where(F.col("value").isNotNull())
+        values = (
+            _union([_values(w, c, cc) for c, cc in children]).where(F.col("value").isNotNull())
+            .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        )
         keys = checked(w, parent).select(F.col(pcol).cast("string").alias("value")).where(
             F.col("value").isNotNull()
         ).distinct()
         parts.append(values.join(keys, "value", "left_anti"))
-    return _union(parts).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    return _union(parts).groupBy("table_name", "column_name").agg(F.sum("n").alias("orphan_rows"))
 
 
 def expression_violations(w: Warehouse, declared=ROW_RULES) -> DataFrame:

@@ -85,7 +85,9 @@ def head_to_head(w: Warehouse, f: Filters = NO_FILTERS, team: str | DataFrame |
     """
     sides = _sides(w, f)
     if team is None:
-        team = leading_team(w, f)
+        # A global aggregate has exactly one row, so broadcasting it is safe and
+        # keeps the team's rows from being shuffled onto one task.
+        team = F.broadcast(leading_team(w, f))
     if isinstance(team, str):
         sides = sides.where(F.col("team_name") == team)
     else:
@@ -201,7 +203,8 @@ def season_trends(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
 
 def season_champions(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Champions of seasons that have a filtered match; filters never change the champion."""
-    seasons = filtered_matches(w, f).select("season")
+    # Distinct first: the semi join then sees one row per season, not per match.
+    seasons = filtered_matches(w, f).select("season").distinct()
     return (
         w.fact_season_results.join(seasons, "season", "left_semi")
         .select("season", "champion", "final_match_id")
