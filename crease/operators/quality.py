@@ -265,8 +265,11 @@ def delivery_match_exists(w: Warehouse) -> DataFrame:
 def match_season_exists(w: Warehouse) -> DataFrame:
     """Matches whose season is null or missing from the season dimension."""
     m = w.dim_match.select("match_id", "season")
-    known = m.join(w.dim_season.select("season"), "season", "left_anti")
-    return known.select("match_id", "season")
+    # Find the missing seasons on distinct values first; the per-match join then
+    # meets a tiny frame that AQE can broadcast after measuring it, so a season
+    # holding many matches is never shuffled onto one task.
+    missing = m.select("season").distinct().join(w.dim_season.select("season"), "season", "left_anti")
+    return m.join(missing, m["season"].eqNullSafe(missing["season"]), "left_semi").select("match_id", "season")
 
 
 def match_team_values(w: Warehouse) -> DataFrame:
@@ -286,9 +289,11 @@ def team_references_exist(w: Warehouse) -> DataFrame:
             for c in ("team_1", "team_2", "winner")
         ])),
     ).where(F.col("team_name").isNotNull())
-    return refs.join(w.dim_team.select("team_name"), "team_name", "left_anti").select(
-        "match_id", "column_name", "team_name"
-    )
+    # Missing names are found on distinct values, then matched back to the
+    # references (a small frame AQE can broadcast), so a team named in many
+    # matches is never shuffled onto one task.
+    missing = refs.select("team_name").distinct().join(w.dim_team.select("team_name"), "team_name", "left_anti")
+    return refs.join(missing, "team_name", "left_semi").select("match_id", "column_name", "team_name")
 
 
 def match_outcome_integrity(w: Warehouse) -> DataFrame:
