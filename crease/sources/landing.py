@@ -317,12 +317,21 @@ def land_raw_files(
 
 
 def landed_zone(spark: SparkSession, zone: str) -> RawZone:
-    """The raw tables and ledger of a zone written by :func:`land_raw_files`."""
+    """The committed raw tables and the ledger of a zone written by :func:`land_raw_files`.
+
+    Only rows of files with a ``LOADED`` ledger row are visible, and of a file
+    landed more than once only its latest landing, so rows of an interrupted
+    load never reach modelling.
+    """
     zone = zone.rstrip("/")
     raw = spark.read.schema(LANDED).parquet(f"{zone}/raw")
-    tables = {d: raw.where(F.col("dataset") == d).select(*ENVELOPE.fieldNames()) for d in RAW_TABLES}
+    ledger = spark.read.schema(LEDGER).parquet(f"{zone}/ingestion_metadata")
+    loaded = ledger.where(F.col("load_status") == "LOADED").select("file_hash").distinct()
+    rows = raw.join(loaded, "file_hash", "left_semi")
+    latest = rows.groupBy("dataset", "file_hash").agg(F.max("loaded_at").alias("loaded_at"))
+    rows = rows.join(latest, ["dataset", "file_hash", "loaded_at"], "left_semi")
+    tables = {d: rows.where(F.col("dataset") == d).select(*ENVELOPE.fieldNames()) for d in RAW_TABLES}
     return RawZone(
         matches=tables["matches"], players=tables["players"], teams=tables["teams"],
-        deliveries=tables["deliveries"],
-        ledger=spark.read.schema(LEDGER).parquet(f"{zone}/ingestion_metadata"),
+        deliveries=tables["deliveries"], ledger=ledger,
     )
