@@ -245,7 +245,8 @@ def without_repeated(documents: DataFrame, id_column: str = "doc_id", text_colum
     A text that loses nothing stays as it is, white space included.
     """
     rows = _with_windows(documents, F.col(id_column), F.col(text_column), size).select("document.*", F.col("at").alias("cut at"))
-    at = documents.columns.index(text_column)
+    names = documents.columns
+    at = names.index(text_column)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,6 +255,6 @@ def without_repeated(documents: DataFrame, id_column: str = "doc_id", text_colum
                 texts.append(b" ".join(_kept(text, starts, size)[1]).decode() if len(starts) else whole.as_py())
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, documents.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return rows.mapInArrow(cut, documents.schema)
