@@ -25,7 +25,7 @@ import heapq
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import groupby
-from math import log2
+from math import log, log2
 
 import numpy as np
 import pandas as pd
@@ -181,19 +181,30 @@ def _search(percent: int):
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``cluster`` for the sets that may link to another one."""
-    low = sets.select("set_id", "n", "n_low", F.explode(F.slice("shingles", F.lit(1), F.col("n_low"))).alias("h"))
-    lists = saved(low.groupBy("h").agg(F.count("*").alias("df"), F.min("set_id").alias("first")).where("df > 1"), "shingle-lists")
+    """``set_id`` and ``cluster`` for the sets that may link to another one.
+
+    Sets are compared within bands of similar size only. A band is as wide as two linked
+    sizes can differ, and a set is in its own band and the next, so linked sets share one.
+    """
+    band = F.floor(F.log("n") / (1.001 * log(100 / percent))) if percent < 100 else F.col("n")
+    banded = sets.select("set_id", "n", "n_low", "shingles", F.explode(F.array(band, band + 1)).alias("band"))
+    low = banded.select("set_id", "n", "n_low", "band", F.explode(F.slice("shingles", F.lit(1), F.col("n_low"))).alias("h"))
+    lists = saved(low.groupBy("h", "band").agg(F.count("*").alias("df"), F.min("set_id").alias("first")).where("df > 1"), "shingle-lists")
     order = F.struct((F.col("h") >= _LOW).alias("late"), F.when(F.col("h") < _LOW, F.col("df")).otherwise(0).alias("df"), "h", "first")
     rarest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n_low") - F.size("shared"))
     links = (
-        low.join(lists, "h")
-        .groupBy("set_id", "n", "n_low")
+        low.join(lists, ["h", "band"])
+        .groupBy("set_id", "n", "n_low", "band")
         .agg(F.sort_array(F.collect_list(order)).alias("shared"))
         .where(rarest > 0)
-        .select(F.col("set_id").alias("a"), F.explode(F.array_distinct(F.slice("shared", F.lit(1), rarest.cast("int")).getField("first"))).alias("b"))
+        .select("set_id", "band", F.explode(F.array_distinct(F.slice("shared", F.lit(1), rarest.cast("int")).getField("first"))).alias("first"))
+        .where("set_id != first")
     )
-    return components(links).withColumnsRenamed({"node": "set_id", "component": "cluster"})
+    node = lambda name: F.xxhash64(name, "band")
+    links = saved(links, "pointers")
+    clusters = components(links.select(node("set_id").alias("a"), node("first").alias("b"))).withColumnRenamed("component", "cluster")
+    nodes = links.select("set_id", "band").union(links.select("first", "band")).distinct()
+    return saved(nodes.withColumn("node", node("set_id")).join(clusters, "node").select("set_id", "cluster"), "candidates")
 
 
 def _links(sets: DataFrame, percent: int, block: int) -> DataFrame:
