@@ -207,9 +207,22 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return saved(nodes.withColumn("node", node("set_id")).join(clusters, "node").select("set_id", "cluster"), "candidates")
 
 
+def _with_partners(clusters: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """``clusters`` without the sets of large ones that share too little with the rest of theirs."""
+    large = saved(clusters.groupBy("cluster").count().where(F.col("count") > block).select("cluster"), "large-clusters")
+    if large.isEmpty():
+        return clusters
+    members = saved(clusters.join(large, "cluster", "left_semi"), "large-members")
+    held = sets.join(members, "set_id").select("cluster", F.struct("set_id", "n").alias("set"), F.explode("shingles").alias("h"))
+    held = held.groupBy("cluster", "h").agg(F.min("set").alias("set"), F.max("set").alias("other")).where("set = other")
+    alone = held.groupBy("cluster", "set").agg(F.count("*").alias("alone"))
+    apart = alone.where(F.col("alone") > F.col("set.n") - F.ceil(F.col("set.n") * percent / 100)).select("cluster", "set.set_id")
+    return saved(clusters.join(saved(apart, "unlinked"), ["cluster", "set_id"], "left_anti"), "candidates")
+
+
 def _links(sets: DataFrame, percent: int, block: int) -> DataFrame:
     """Links ``a``, ``b`` that connect whatever is linked."""
-    clusters = _candidates(sets, percent)
+    clusters = _with_partners(_candidates(sets, percent), sets, percent, block)
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members")).withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
     sizes = saved(sizes, "cluster-sizes")
     bundles = max(1, clusters.count() // block)
