@@ -10,23 +10,31 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Start of every suffix in lexical order, by prefix doubling."""
+def suffix_array(symbols: np.ndarray, length: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of every suffix in lexical order, by prefix doubling.
+
+    Also, for each start, the interval of suffixes that share its first ``length`` symbols
+    (a power of two).
+    """
     n = len(symbols)
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    step = 1
+    step, shared = 1, rank if length == 1 else None
     while True:
         after = np.zeros(n, np.int64)
         after[: n - step] = rank[step:] + 1
         key = rank * np.int64(n + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
-        fresh = np.empty(n, np.int64)
-        fresh[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-        rank = fresh
+        rank = np.empty(n, np.int64)
+        rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
         step *= 2
+        if step == length:
+            shared = rank
         if rank[order[-1]] == n - 1 or step >= n:
-            return order
+            break
+    shared = rank if shared is None else shared
+    ends = np.cumsum(np.bincount(shared))
+    return order, np.concatenate([[0], ends[:-1]])[shared], ends[shared]
 
 
 class BitRank:
@@ -46,10 +54,15 @@ class BitRank:
 
 
 class FMIndex:
-    """Index of one sequence of integers from 0 to ``size - 1``."""
+    """Index of one sequence of integers from 0 to ``size - 1``.
+
+    As short-read aligners do, it stores the intervals of short patterns, here of the
+    ``seed`` symbols from each place on. A search begins with those.
+    """
 
-    def __init__(self, symbols: np.ndarray, size: int) -> None:
-        self.suffixes = suffix_array(symbols)
+    def __init__(self, symbols: np.ndarray, size: int, seed: int = 1) -> None:
+        self.symbols, self.seed = symbols, seed
+        self.suffixes, self.low, self.high = suffix_array(symbols, seed)
         last = symbols[self.suffixes - 1]
         self.levels: list[tuple[int, BitRank, int]] = []
         node = np.zeros(size, np.int64)
@@ -61,9 +74,7 @@ class FMIndex:
             last = np.concatenate([last[~bits], last[bits]])
             ones = rank.ones(node)
             node = np.where((every >> shift) & 1 == 1, zeros + ones, node - ones)
-        smaller = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=size))])
-        self.first, self.past = smaller[:-1], smaller[1:]
-        self.shift_to_first = self.first - node
+        self.shift_to_first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=size))])[:-1] - node
 
     def _step(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         for shift, rank, zeros in self.levels:
@@ -71,11 +82,16 @@ class FMIndex:
             at = np.where((symbol >> shift) & 1 == 1, zeros + ones, at - ones)
         return at + self.shift_to_first[symbol]
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffix interval ``[low, high)`` of every row of ``patterns``."""
-        symbol = patterns[:, -1]
-        low, high = self.first[symbol], self.past[symbol]
-        for k in range(patterns.shape[1] - 2, -1, -1):
-            symbol = patterns[:, k]
-            low, high = self._step(symbol, low), self._step(symbol, high)
+    def search(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Suffix interval ``[low, high)`` of the ``length`` symbols from each of ``places`` on.
+
+        A pattern stops where one suffix is left, so the interval of one that occurs once may
+        belong to a suffix of the pattern.
+        """
+        seeds = places + (length - self.seed)
+        low, high = self.low[seeds], self.high[seeds]
+        for back in range(1, length - self.seed + 1):
+            going = np.flatnonzero(high - low > 1)
+            symbol = self.symbols[seeds[going] - back]
+            low[going], high[going] = self._step(symbol, low[going]), self._step(symbol, high[going])
         return low, high

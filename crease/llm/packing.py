@@ -40,11 +40,15 @@ class Words:
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {"": b""}
+        self.marks = {"": b""} | {mark: self._alone(mark) for mark in ".,!?"}
+        self.known: dict[str, bytes] = dict(self.marks)
         ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>") and token[:-4] and not token[:-4].strip(".!?")]
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_sentence[ends] = True
 
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         parts = text.replace("\n", " ").split(" ")
@@ -52,12 +56,29 @@ class Words:
             return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
             if len(self.known) > WORDS_KEPT:
-                self.known = {"": b""}
-            new = [p for p in dict.fromkeys(parts) if p not in self.known]
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
+                self.known = dict(self.marks)
+            self._learn({p for p in parts if p not in self.known})
             return b"".join(map(self.known.__getitem__, parts))
 
+    def _learn(self, parts: set[str]) -> None:
+        """Words of letters only, with one mark behind them at most, are tokenized together."""
+        stems = {p: p[:-1] if p[-1] in ".,!?" else p for p in parts}
+        plain = list(dict.fromkeys(s for s in stems.values() if s.isalpha() and s not in self.known))
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(plain):  # each word of letters ends in one token that closes a word
+            raw, start = ids.tobytes(), 0
+            for stem, end in zip(plain, (4 * ends).tolist()):
+                self.known[stem] = raw[start:end]
+                start = end
+        for part, stem in stems.items():
+            if part not in self.known:
+                together = stem.isalpha() and stem in self.known and part[-1] in self.known
+                self.known[part] = self.known[stem] + self.known[part[-1]] if together else self._alone(part)
+
+    def _alone(self, part: str) -> bytes:
+        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 _loaded: dict[str, Words] = {}
 

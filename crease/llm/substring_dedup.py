@@ -113,22 +113,23 @@ def lowest_owners(segments: pa.Array, owners: np.ndarray, size: int) -> list[np.
     of = np.repeat(np.arange(len(lengths)), lengths)
     symbols = np.zeros(len(ids) + len(lengths), np.int64)  # 0 ends each segment
     symbols[np.arange(len(ids)) + of] = ids + 1
-    index = FMIndex(symbols, int(ids.max()) + 2)
+    index = FMIndex(symbols, int(ids.max()) + 2, seed=1 << (size.bit_length() - 1))
     segment_at = np.repeat(np.arange(len(lengths)), lengths + 1)
     owner = owners[segment_at[index.suffixes]]
 
     counts = lengths - size + 1
-    heads = np.repeat(starts[:-1], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    lowest = np.empty(len(heads), np.int64)
+    heads = np.repeat(starts[:-1] + np.arange(len(lengths)), counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    lowest = np.repeat(owners, counts)
     for a in range(0, len(heads), 200_000):
-        part = heads[a : a + 200_000]
-        low, high = index.search(ids[part[:, None] + np.arange(size)] + 1)
-        begin, which = np.unique(low, return_inverse=True)
-        end = np.zeros(len(begin), np.int64)
-        end[which] = high
-        edges = np.stack([begin, end], 1).ravel()  # intervals of different windows never overlap
-        best = np.minimum.reduceat(np.append(owner, np.iinfo(np.int64).max), edges)[::2]
-        lowest[a : a + 200_000] = best[which]
+        low, high = index.search(heads[a : a + 200_000], size)
+        again = np.flatnonzero(high - low > 1)  # the others occur in their own segment only
+        if len(again):
+            begin, which = np.unique(low[again], return_inverse=True)
+            end = np.zeros(len(begin), np.int64)
+            end[which] = high[again]
+            edges = np.stack([begin, end], 1).ravel()  # intervals of different windows never overlap
+            best = np.minimum.reduceat(np.append(owner, np.iinfo(np.int64).max), edges)[::2]
+            lowest[a + again] = best[which]
     return np.split(lowest, np.cumsum(counts)[:-1])
 
 

@@ -34,7 +34,7 @@ CHUNK = 256
 def token_features(words: WordSlice) -> list[np.ndarray]:
     """Weight rows of each token: one for its word and one for each beginning."""
     forms = [words.hashes, *(words.beginnings(n) for n in BEGINNINGS)]
-    return [(mix(h + np.uint64(k)) % np.uint64(WEIGHTS)).astype(np.int64) for k, h in enumerate(forms)]
+    return [(mix(h + np.uint64(k)) % np.uint64(WEIGHTS)).astype(np.int32) for k, h in enumerate(forms)]
 
 
 def run_chain(p: np.ndarray, q: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
