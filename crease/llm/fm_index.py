@@ -54,7 +54,7 @@ class BitRank:
 
 
 class FMIndex:
-    """Index of one sequence of integers from 0 to ``size - 1``.
+    """Index of one sequence of integers from 0 to ``size - 1``, whose last is 0. Patterns hold no 0.
 
     As short-read aligners do, it stores the intervals of short patterns, here of the
     ``seed`` symbols from each place on. A search begins with those.
