@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Franchises renamed in 2019: upper-cased old name -> current name.
+# Renamed franchises: upper-cased old name -> current name.
 TEAM_RENAMES = {
     "GRANITE KINGS XI": "Granite Giants",
     "RIVERSIDE DAREDEVILS": "Riverside Rangers",
@@ -116,18 +116,17 @@ def season_year(c: Column | str) -> Column:
     return F.when(y != "", y.cast("int"))
 
 
+def _count_of(items: Column | str, wanted) -> Column:
+    """How many elements are ``wanted``; 0 for a null array, whose ``size`` depends on the session's ANSI mode."""
+    return F.when(col_of(items).isNotNull(), F.size(F.filter(col_of(items), wanted))).otherwise(0).cast("bigint")
+
+
 def team_wickets(wickets: Column | str) -> Column:
     """Dismissals on a ball that count against the batting side."""
-    return F.coalesce(
-        F.size(F.filter(col_of(wickets), lambda w: w["kind"].isNotNull() & (w["kind"] != NOT_A_TEAM_WICKET))),
-        F.lit(0),
-    ).cast("bigint")
+    return _count_of(wickets, lambda w: w["kind"].isNotNull() & (w["kind"] != NOT_A_TEAM_WICKET))
 
 
 def bowler_wickets(wickets: Column | str) -> Column:
     """Dismissals on a ball credited to the bowler."""
     kinds = F.array(*[F.lit(k) for k in BOWLER_DISMISSALS])
-    return F.coalesce(
-        F.size(F.filter(col_of(wickets), lambda w: F.array_contains(kinds, w["kind"]))),
-        F.lit(0),
-    ).cast("bigint")
+    return _count_of(wickets, lambda w: F.array_contains(kinds, w["kind"]))

@@ -346,12 +346,18 @@ def revision_impact(spark, tables):
 
 
 def quality_report(spark, tables, now: dt.datetime | None = None, store: str | None = None):
-    """The check report; failing rows are stored under ``store`` (default: below the shared folder).
+    """The check report as of ``now``; failing rows are stored under ``store`` (default: below the shared folder).
+
+    Stored tables don't age, so ``now`` defaults to the newest completed load of the ledger.
 
     Returns the report without raising; call :func:`run_quality_checks` and
     ``raise_on_error`` to gate a build.
     """
-    run = run_quality_checks(_w(spark, tables), spark, store or scratch_folder(spark, "quality"), now)
+    w = _w(spark, tables)
+    if now is None:
+        newest = w.raw.ledger.where(F.col("load_status") == "LOADED").agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        now = None if newest is None else dt.datetime.fromtimestamp(newest / 1_000_000, dt.timezone.utc)
+    run = run_quality_checks(w, spark, store or scratch_folder(spark, "quality"), now)
     return run.report
 
 

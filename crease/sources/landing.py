@@ -4,8 +4,8 @@ Input is a listing of incoming files with columns ``path``,
 ``modified_at``, ``length`` and ``content`` (the shape of Spark's
 ``binaryFile`` source). Each download run is one folder. Hashing, routing,
 deduplication, validation verdicts and the ledger are Spark expressions and
-joins; only the per-file decoding (unzip, JSON/CSV parse) runs as Python,
-one file per call inside ``mapInPandas`` tasks.
+joins; only the decoding of a file runs as Python, in one pass
+(:mod:`crease.sources.decoding`).
 
 Loads are all-or-nothing per run and crash-safe: raw rows are written with
 dynamic partition overwrite keyed by file hash, the ledger is appended
@@ -21,11 +21,11 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crease.functions.schemas import ENVELOPE, LEDGER
 from crease.session import path_exists
-from crease.sources import files as codec
+from crease.sources import decoding
 from crease.sources.raw import RAW_TABLES, RawZone
 
 # Datasets recognised from a file's stem, in matching order.
@@ -71,79 +71,35 @@ def data_files(listing: DataFrame) -> DataFrame:
 
 # ---- per-file decoding on executors ---------------------------------------
 
-_COUNT_SCHEMA = StructType([StructField("path", StringType()), StructField("record_count", LongType())])
+# Decoded rows are yielded in chunks so a large archive never sits in one batch.
+_CHUNK = 2000
 
-_VIEW_SCHEMA = StructType([
-    StructField("path", StringType()),
-    StructField("kind", StringType()),
-    StructField("value", StringType()),
-    StructField("values", ArrayType(StringType())),
-])
 
-_RECORD_SCHEMA = StructType([
-    StructField("path", StringType()),
-    StructField("record_id", StringType()),
-    StructField("payload", StringType()),
-])
+def _decoded(read, columns: list[str]):
+    """A ``mapInPandas`` function that adds the rows of ``read(name, content)`` to each file's other columns."""
 
-# Decoded rows are yielded in chunks so a large archive never sits in one batch.
-_CHUNK = 2000
+    def run(batches):
+        for files in batches:
+            kept = [c for c in files.columns if c != "content"]
+            rows: list[tuple] = []
+            for name, content, *own in zip(files["file_name"], files["content"], *(files[c] for c in kept)):
+                for row in read(name, bytes(content)):
+                    rows.append((*own, *row))
+                    if len(rows) == _CHUNK:
+                        yield pd.DataFrame(rows, columns=[*kept, *columns])
+                        rows = []
+            yield pd.DataFrame(rows, columns=[*kept, *columns])
 
+    return run
 
-def _count_batches(batches):
-    for pdf in batches:
-        yield pd.DataFrame({
-            "path": pdf["path"],
-            "record_count": [codec.record_count(n, bytes(c)) for n, c in zip(pdf["file_name"], pdf["content"])],
-        }, columns=["path", "record_count"]).astype({"record_count": "Int64"})
-
-
-def _view_batches(batches):
-    for pdf in batches:
-        rows: list[tuple] = []
-        for path, name, content in zip(pdf["path"], pdf["file_name"], pdf["content"]):
-            try:
-                cols, recs = codec.validation_view(name, bytes(content))
-            except codec.Unreadable as exc:
-                rows.append((path, "error", f"unable to read data: {exc}", None))
-                continue
-            rows.append((path, "columns", None, cols))
-            rows.extend((path, "row", r, None) for r in recs)
-            if len(rows) >= _CHUNK:
-                yield pd.DataFrame(rows, columns=["path", "kind", "value", "values"])
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=["path", "kind", "value", "values"])
-
-
-def _record_batches(batches):
-    for pdf in batches:
-        rows: list[tuple] = []
-        for path, name, content in zip(pdf["path"], pdf["file_name"], pdf["content"]):
-            for rid, payload in codec.load_records(name, bytes(content)):
-                rows.append((path, rid, payload))
-                if len(rows) >= _CHUNK:
-                    yield pd.DataFrame(rows, columns=["path", "record_id", "payload"])
-                    rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=["path", "record_id", "payload"])
-
-
-def _zip_batches(batches):
-    for pdf in batches:
-        rows: list[tuple] = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                members = codec.zip_json_members(bytes(content))
-            except codec.Unreadable:
-                continue
-            for member, raw in members:
-                try:
-                    payload = codec.dumps_canonical(codec._read_json(raw))
-                except codec.Unreadable:
-                    payload = None
-                rows.append((path, member, payload))
-        yield pd.DataFrame(rows, columns=["path", "record_id", "payload"])
+
+def _archive_records(name: str, content: bytes):
+    """Canonical payload per archive member, null for a damaged one; nothing for a broken archive."""
+    try:
+        for part in decoding.parts(name, content):
+            yield part.record_id, None if part.fault else decoding.as_json(part.value, canonical=True)
+    except decoding.FAULTS:
+        return
 
 
 # ---- queries ----------------------------------------------------------------
@@ -151,10 +107,12 @@ def _zip_batches(batches):
 def file_catalog(listing: DataFrame) -> DataFrame:
     """Manifest of every regular file: dataset, SHA-256, size and record count."""
     files = data_files(listing)
-    counts = files.select("path", "file_name", "content").mapInPandas(_count_batches, _COUNT_SCHEMA)
-    return files.join(counts, "path", "left").select(
-        "path", "file_name", "dataset", "file_hash", F.col("length").alias("size"), "record_count"
+    listed = files.select("path", "file_name", "dataset", "file_hash", F.col("length").alias("size"), "content")
+    counted = listed.mapInPandas(
+        _decoded(lambda name, content: [(str(decoding.count(name, content)),)], ["record_count"]),
+        "path string, file_name string, dataset string, file_hash string, size long, record_count string",
     )
+    return counted.withColumn("record_count", F.expr("try_cast(record_count as bigint)"))
 
 
 def unloaded_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -170,16 +128,10 @@ def unloaded_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def read_zip_records(listing: DataFrame) -> DataFrame:
     """One row per ``*.json`` member of every readable ZIP, with its canonical payload."""
     zips = describe_files(listing).where(F.lower("file_name").endswith(".zip"))
-    return zips.select("path", "content").mapInPandas(_zip_batches, _RECORD_SCHEMA)
-
-
-def _required_map(required: dict[str, list[str]]) -> Column:
-    if not required:
-        return F.create_map().cast("map<string,array<string>>")
-    pairs = []
-    for k, cols in required.items():
-        pairs += [F.lit(k), F.array(*[F.lit(c) for c in cols])]
-    return F.create_map(*pairs)
+    found = zips.select("path", "file_name", "content").mapInPandas(
+        _decoded(_archive_records, ["record_id", "payload"]), "path string, file_name string, record_id string, payload string"
+    )
+    return found.drop("file_name")
 
 
 def check_presence(expected: DataFrame, listing: DataFrame) -> DataFrame:
@@ -203,35 +155,15 @@ def validate_raw_zone(listing: DataFrame, required: dict[str, list[str]] | None
     missing required columns (looked up by dataset, else by stem), and two
     identical rows in one file.
     """
-    required = DEFAULT_REQUIRED if required is None else required
-    files = data_files(listing)
-    empty = files.where(F.col("length") == 0).select("path", F.lit("file is empty").alias("error"), F.lit(1).alias("_o"))
-    readable = files.where(F.col("length") > 0)
-    view = readable.select("path", "file_name", "content").mapInPandas(_view_batches, _VIEW_SCHEMA)
-    unreadable = view.where(F.col("kind") == "error").select("path", F.col("value").alias("error"), F.lit(2).alias("_o"))
-    rows = view.where(F.col("kind") == "row")
-    per_file = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
-    dupes = (
-        rows.groupBy("path", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .select("path").distinct()
-        .select("path", F.lit("completely duplicate records found").alias("error"), F.lit(5).alias("_o"))
-    )
-    cols = view.where(F.col("kind") == "columns").select("path", F.col("values").alias("columns"))
-    checked = cols.join(files.select("path", "dataset", "stem"), "path").join(per_file, "path", "left")
-    no_rows = checked.where(F.coalesce("n_rows", F.lit(0)) == 0).select(
-        "path", F.lit("data is empty").alias("error"), F.lit(3).alias("_o")
-    )
-    need = F.coalesce(F.element_at(_required_map(required), F.coalesce("dataset", "stem")),
-                      F.array().cast("array<string>"))
-    missing = F.array_sort(F.array_except(need, F.col("columns")))
-    quoted = F.transform(missing, lambda c: F.concat(F.lit("'"), c, F.lit("'")))
-    missing_rows = checked.where(F.size(missing) > 0).select(
-        "path",
-        F.concat(F.lit("missing required columns: ["), F.array_join(quoted, ", "), F.lit("]")).alias("error"),
-        F.lit(4).alias("_o"),
-    )
-    out = empty.unionByName(unreadable).unionByName(no_rows).unionByName(missing_rows).unionByName(dupes)
-    return out.orderBy("path", "_o").select("path", "error")
+    needed = DEFAULT_REQUIRED if required is None else required
+    files = data_files(listing).select("path", "file_name", "content", F.coalesce("dataset", "stem").alias("subject"))
+
+    def judge(batches):
+        for batch in batches:
+            found = [decoding.errors(n, bytes(c), needed.get(s, [])) for n, c, s in zip(batch["file_name"], batch["content"], batch["subject"])]
+            yield pd.DataFrame({"path": batch["path"], "errors": found})
+
+    return files.mapInPandas(judge, "path string, errors array<string>").select("path", F.explode("errors").alias("error"))
 
 
 def loadable_files(
@@ -249,15 +181,26 @@ def loadable_files(
     """
     order = [F.col("modified_at").asc_nulls_last(), F.col("path")] if arrival_order else [F.col("path")]
     files = data_files(listing)
-    errors = validate_raw_zone(listing, required).join(files.select("path", "folder"), "path").select("folder")
-    new = files.join(known_hashes, "file_hash", "left_anti")
-    first_in_run = Window.partitionBy("folder", "file_hash").orderBy(*order)
-    to_load = new.withColumn("_n", F.row_number().over(first_in_run)).where(F.col("_n") == 1)
-    unrouted = to_load.where(F.col("dataset").isNull()).select("folder")
-    bad = errors.unionByName(unrouted).distinct()
-    passing = to_load.join(bad, "folder", "left_anti")
-    first_overall = Window.partitionBy("file_hash").orderBy(*order)
-    return passing.withColumn("_m", F.row_number().over(first_overall)).where(F.col("_m") == 1).drop("_n", "_m")
+    faulty = validate_raw_zone(listing, required).select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
+    sound = files.join(faulty, "folder", "left_anti").join(known_hashes, "file_hash", "left_anti")
+    # A nameless file doesn't block its run if an earlier run lands the same bytes. Whether
+    # that run lands depends on still earlier ones only, so the set of landing runs grows
+    # until it is settled.
+    facts = sound.select("folder", "file_hash", F.col("dataset").isNull().alias("nameless")).distinct()
+    nameless = facts.where("nameless").select("folder", "file_hash")
+    blocked = nameless.select("folder").distinct()
+    waiting = blocked.count()
+    while waiting:
+        landing = facts.join(blocked, "folder", "left_anti").select("file_hash", F.col("folder").alias("earlier"))
+        excused = nameless.join(landing, "file_hash").where("earlier < folder").select("folder", "file_hash").distinct()
+        blocked = nameless.join(excused, ["folder", "file_hash"], "left_anti").select("folder").distinct()
+        left = blocked.count()
+        if left == waiting:
+            break
+        waiting = left
+    first = Window.partitionBy("file_hash").orderBy(*order)
+    passing = sound.join(blocked, "folder", "left_anti")
+    return passing.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
 
 def _known(spark: SparkSession, ledger: DataFrame, zone: str) -> DataFrame:
@@ -293,8 +236,11 @@ def land_raw_files(
         "path", "file_name", "file_hash", "dataset", "content"
     ).write.mode("overwrite").parquet(staging)
     files = spark.read.parquet(staging)
-    records = files.select("path", "file_name", "content").mapInPandas(_record_batches, _RECORD_SCHEMA)
-    envelope = records.join(files.select("path", "file_name", "file_hash", "dataset"), "path").select(
+    records = files.select("file_name", "file_hash", "dataset", "content").mapInPandas(
+        _decoded(decoding.records, ["record_id", "payload"]),
+        "file_name string, file_hash string, dataset string, record_id string, payload string",
+    )
+    envelope = records.select(
         "record_id", F.col("file_name").alias("source_file"), "file_hash",
         F.col("payload").alias("raw_payload"), at_col.alias("loaded_at"), "dataset",
     )

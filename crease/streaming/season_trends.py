@@ -31,8 +31,8 @@ def _blank_null(c: Column) -> Column:
 def _counted_balls(doc: Column) -> Column:
     """Regular-innings balls that the staged ball table keeps, as one flat array."""
     regular = F.filter(doc["innings"], lambda i: ~flag(i["super_over"]))
-    overs = F.flatten(F.transform(regular, lambda i: F.filter(i["overs"], lambda o: whole_number(o["over"]).isNotNull())))
-    balls = F.flatten(F.transform(overs, lambda o: o["deliveries"]))
+    overs = F.flatten(F.transform(regular, lambda i: F.filter(F.coalesce(i["overs"], F.array()), lambda o: whole_number(o["over"]).isNotNull())))
+    balls = F.flatten(F.transform(overs, lambda o: F.coalesce(o["deliveries"], F.array())))
     return F.filter(balls, lambda d: _blank_null(d["batter"]).isNotNull() & _blank_null(d["bowler"]).isNotNull())
 
 

@@ -168,3 +168,21 @@ def test_read_zip_records_are_canonical(spark, clean_run):
     assert set(rows) == {(f, m) for f in ("matches_json.zip", "matches_copy.zip") for m in ("100.json", "101.JSON")}
     p = rows[("matches_json.zip", "100.json")]
     assert p == json.dumps(json.loads(p), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_a_damaged_member_is_an_error_of_its_file_only(spark):
+    """A member whose packed bytes were overwritten for the test; the archive's directory is intact."""
+    whole = _zip({"one.json": _doc(1), "two.json": _doc(2)})
+    at = whole.index(b"one.json") + len("one.json")
+    broken = whole[:at] + b"\xff" * 20 + whole[at + 20 :]
+    listing = _listing(spark, {"in/r1/matches_a.zip": broken, "in/r2/matches_b.zip": whole})
+    assert [(r.path, r.error[:19]) for r in landing.validate_raw_zone(listing).collect()] == [("in/r1/matches_a.zip", "unable to read data")]
+    payloads = {(r.path[-5], r.record_id): r.payload is None for r in landing.read_zip_records(listing).collect()}
+    assert payloads == {("a", "one.json"): True, ("a", "two.json"): False, ("b", "one.json"): False, ("b", "two.json"): False}
+
+
+def test_bytes_landed_by_an_earlier_run_need_no_dataset(spark):
+    same = b"id,name\n7,Vera\n"
+    listing = _listing(spark, {"in/r1/players.csv": same, "in/r2/unknown.csv": same, "in/r2/teams.csv": b"name\nGulls\n", "in/r3/unknown.csv": b"name\nTerns\n"})
+    got = landing.loadable_files(listing, _empty_ledger(spark).select("file_hash"))
+    assert {r.path for r in got.collect()} == {"in/r1/players.csv", "in/r2/teams.csv"}

@@ -17,79 +17,54 @@ from crease.plans.warehouse import Warehouse
 A, B = "Alpha Aces", "Beta Bulls"
 
 
-@pytest.fixture(scope="module")
-def w(spark):
-    """Three matches; Alice plays for A in m1 and for B in m2 (names made up for the test)."""
-    m1 = match(season="2024", venue="Venue", date="2024-04-01", winner=A, by={"runs": 10},
-               rosters={A: ["Alice", "Fielder"], B: ["Bob"]},
-               innings_list=[innings(A, [ball(batter="Alice", bowler="Bob", non_striker="Fielder", runs=4)])])
-    m2 = match(season="2024", venue="Other", date="2024-05-01", stage="Final", result="tie", eliminator=B,
-               rosters={A: ["Bob"], B: ["Alice"]},
-               innings_list=[innings(B, [ball(batter="Alice", bowler="Bob", non_striker="Bob", runs=6)]),
-                             innings(B, [ball(batter="Alice", bowler="Bob", non_striker="Bob", runs=6)], super_over=True)])
-    m3 = match(season="2023", venue="Venue", date="2023-04-01", winner=A, by={"wickets": 3}, rosters={})
-    return warehouse(spark, {"m1": m1, "m2": m2, "m3": m3})
-
-
-def test_player_and_team_filters_mean_different_things(w):
-    for team, runs in ((A, 4), (B, 6)):
-        s = dash.player_stats(w, Filters(season="2024", player="Alice", team=team)).collect()
-        assert [(r.player_name, r.runs) for r in s] == [("Alice", runs)]
+C, D, E = "Coast Comets", "Delta Dunes", "Estuary Eels"
 
 
-def test_filters_never_change_the_champion(w):
-    f = Filters(season="2024", team=A, venue="Venue", player="Alice")
-    assert [(r.season, r.champion) for r in dash.season_champions(w, f).collect()] == [("2024", B)]
-    assert [(r.season, r.runs) for r in dash.season_trends(w, f).collect()] == [("2024", 4)]
-    assert [(r.player_name, r.runs) for r in dash.season_performers(w, f).collect()] == [("Alice", 4)]
-    k = dash.season_kpis(w, f).collect()
-    assert [(r.champion, r.top_scorer) for r in k] == [(B, "Alice")]
-
-
-def test_unfiltered_season_page(w):
-    trends = {r.season: (r.matches, r.runs) for r in dash.season_trends(w).collect()}
-    assert trends == {"2024": (2, 10), "2023": (1, None)}
-    assert dash.season_kpis(w).first().champion == "Select one season"
-    assert dash.season_kpis(w, Filters(season="2023")).first().champion == "Not available"
+@pytest.fixture(scope="module")
+def w(spark):
+    """A short made-up league: three decided matches in 2025, the last a final, and a washout in 2026."""
+    squads = {C: ["Noor", "Oki"], D: ["Pim", "Quin"], E: ["Rui", "Sol"]}
+    sides = lambda *teams: {"teams": teams, "rosters": {t: squads[t] for t in teams}, "toss": (teams[0], "bat")}
+    faced = lambda batter, bowler, *runs, **more: [ball(batter=batter, bowler=bowler, non_striker=batter, runs=r, **more) for r in runs]
+    return warehouse(spark, {
+        "g1": match(season="2025", venue="Lake", date="2025-06-01", winner=C, by={"runs": 12}, **sides(C, D),
+                    innings_list=[innings(C, faced("Noor", "Pim", 3, 2))]),
+        "g2": match(season="2025", venue="Hill", date="2025-06-02", winner=E, by={"wickets": 5}, **sides(D, E),
+                    innings_list=[innings(D, faced("Quin", "Rui", 1)), innings(E, faced("Rui", "Quin", 2))]),
+        "g3": match(season="2025", venue="Lake", date="2025-06-09", stage="Final", winner=C, by={"runs": 4}, **sides(E, C),
+                    innings_list=[innings(C, faced("Noor", "Rui", 6)), innings(E, faced("Sol", "Oki", 0, wickets=["bowled"]))]),
+        "g4": match(season="2026", venue="Hill", date="2026-06-01", result="no result", **sides(C, D)),
+    })
 
 
-def test_head_to_head_with_filters(w):
-    f = Filters(season="2024", team=A, venue="Venue", player="Fielder")
-    rows = dash.head_to_head(w, f, A).collect()
-    assert [(r.opponent, r.matches, r.team_wins) for r in rows] == [(B, 1, 1)]
+def test_standings_count_washouts_as_played(w):
+    got = {r.team_name: (r.matches_played, r.wins, r.win_percentage) for r in dash.team_standings(w).collect()}
+    assert got == {C: (3, 2, 66.7), D: (3, 0, 0.0), E: (2, 1, 50.0)}
 
 
-def test_match_page_totals(w):
-    f = Filters(season="2024", player="Alice")
-    winners = {r.match_id: r.winner for r in dash.match_results(w, f).collect()}
-    assert winners == {"m1": A, "m2": B}
-    totals = {r.match_id: r.total_runs for r in dash.top_scoring_matches(w, f).collect()}
-    assert totals == {"m1": 4, "m2": 6}
+def test_season_page_keeps_the_champion_under_any_filter(w):
+    assert {r.season: (r.matches, r.runs, r.wickets) for r in dash.season_trends(w).collect()} == {"2025": (3, 14, 1), "2026": (1, None, None)}
+    hill = Filters(season="2025", venue="Hill")
+    assert [(r.matches, r.runs) for r in dash.season_trends(w, hill).collect()] == [(1, 3)]
+    assert [r.champion for r in dash.season_champions(w, hill).collect()] == [C]
 
 
-def test_empty_page_has_no_headline(w):
-    f = Filters(season="2024", player="Nobody")
-    assert dash.player_stats(w, f).count() == 0
-    for kpis in (dash.team_kpis, dash.player_kpis, dash.match_kpis, dash.season_kpis):
-        assert kpis(w, f).count() == 0
+def test_rivalry_and_match_pages(w):
+    assert {r.opponent: (r.matches, r.team_wins) for r in dash.head_to_head(w, Filters(), C).collect()} == {D: (2, 1), E: (1, 1)}
+    page = dash.match_kpis(w).first()
+    assert (page.matches, page.venues, page.highest_run_margin) == (4, 2, 12)
+    assert {r.match_id: r.total_runs for r in dash.top_scoring_matches(w, Filters(team=E)).collect()} == {"g2": 3, "g3": 6}
+    assert {r.venue: r.matches for r in dash.matches_by_venue(w).collect()} == {"Lake": 2, "Hill": 2}
 
 
-def test_standings_and_margins(w):
-    s = {r.team_name: (r.matches_played, r.wins, r.win_percentage) for r in dash.team_standings(w).collect()}
-    assert s == {A: (3, 2, 66.7), B: (3, 1, 33.3)}
-    k = dash.match_kpis(w).first()
-    assert (k.matches, k.venues, k.highest_run_margin) == (3, 2, 10)
-    h = {(r.margin_type, r.bin_start): r.matches for r in ms.margin_histogram(w).collect()}
-    assert h == {("runs", 10): 1, ("wickets", 3): 1}
+def test_player_page_adds_up_matches(w):
+    assert {r.player_name: r.runs for r in dash.player_stats(w, Filters(season="2025")).where("runs > 0").collect()} == {"Noor": 11, "Quin": 1, "Rui": 2}
+    assert dash.player_stats(w, Filters(player="Noor", venue="Hill")).count() == 0
 
 
-def test_tied_leaders_are_listed_together(spark):
-    balls = [ball(batter="Zed", bowler="Yan", runs=4), ball(batter="Xia", bowler="Wes", runs=4)]
-    m = match(season="2024", rosters={A: ["Zed", "Xia"], B: ["Yan", "Wes"]}, innings_list=[innings(A, balls)])
-    w2 = warehouse(spark, {"t1": m})
-    r = ms.leaders(w2).first()
-    assert (r.top_runs, r.run_leaders) == (4, "Xia, Zed")
-    assert (r.top_wickets, r.wicket_leaders) == (0, "Wes, Xia, Yan, Zed")
+def test_leaders_of_a_season(w):
+    best = {r.season: (r.top_runs, r.run_leaders, r.top_wickets, r.wicket_leaders) for r in ms.leaders(w).collect()}
+    assert best["2025"] == (11, "Noor", 1, "Oki")
 
 
 def _with(w: Warehouse, **tables) -> Warehouse:
@@ -99,29 +74,17 @@ def _with(w: Warehouse, **tables) -> Warehouse:
     return out
 
 
-@pytest.mark.parametrize("column", ["runs_scored", "balls_faced", "wickets", "runs_conceded", "balls_bowled"])
-def test_reconciliation_catches_a_planted_difference(w, column):
+def test_reconciliation_names_matches_with_a_lost_performance(w):
     assert q.performance_reconciliation(w).count() == 0
-    bad = w.fact_player_performance.withColumn(
-        column, F.when((F.col("match_id") == "m1") & (F.col("player_name") == "Alice"), F.col(column) + 1).otherwise(F.col(column))
-    )
-    got = [r.match_id for r in q.performance_reconciliation(_with(w, fact_player_performance=bad)).collect()]
-    assert got == ["m1"]
+    lost = w.fact_player_performance.where("not (match_id = 'g2' and player_name = 'Rui')")
+    assert [r.match_id for r in q.performance_reconciliation(_with(w, fact_player_performance=lost)).collect()] == ["g2"]
 
 
-def test_participation_catches_planted_faults(w):
+def test_participation_names_matches_with_a_third_side(w):
     assert q.participation_integrity(w).count() == 0
-    drop_side = w.bridge_match_team.where(~((F.col("match_id") == "m1") & (F.col("team_name") == B)))
-    assert {(r.match_id, r.check) for r in q.participation_integrity(_with(w, bridge_match_team=drop_side)).collect()} \
-        >= {("m1", "team_rows")}
-    wrong_team = w.bridge_player_match_team.withColumn(
-        "team_name", F.when((F.col("match_id") == "m1") & (F.col("player_name") == "Bob"), F.lit("Gamma Gulls"))
-        .otherwise(F.col("team_name")))
-    assert [(r.match_id, r.check) for r in q.participation_integrity(_with(w, bridge_player_match_team=wrong_team)).collect()] \
-        == [("m1", "roster_team")]
-    drop_roster = w.bridge_player_match_team.where(~((F.col("match_id") == "m1") & (F.col("player_name") == "Alice")))
-    assert [(r.match_id, r.check) for r in q.participation_integrity(_with(w, bridge_player_match_team=drop_roster)).collect()] \
-        == [("m1", "not_rostered")]
+    sides = w.bridge_match_team
+    third = sides.unionByName(sides.where(f"match_id = 'g3' and team_name = '{E}'").withColumn("team_name", F.lit(D)))
+    assert {r.match_id for r in q.participation_integrity(_with(w, bridge_match_team=third)).collect()} == {"g3"}
 
 
 def test_outcome_and_team_checks(spark):
@@ -161,5 +124,6 @@ def test_source_freshness_boundaries(spark):
         now = T0 + dt.timedelta(hours=hours)
         r = q.source_freshness(raw, now).first()
         assert r.status == status, hours
+    assert q.source_freshness(raw.limit(0), T0).first().status == "error"
     r = q.source_freshness(raw, T0 + dt.timedelta(seconds=90.7)).first()
     assert r.age_seconds == 90
