@@ -127,10 +127,14 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        slices = list(word_slices(texts, fold=True, punctuation=False))
-        counts = np.concatenate([np.zeros(1, int), *(np.diff(s.starts) for s in slices)])
-        features = [np.concatenate(f) for f in zip(*(token_features(s) for s in slices))]
-        return cls(features, np.concatenate([np.zeros(0, np.uint64), *(s.hashes for s in slices)]), np.cumsum(counts))
+        features: list[list[np.ndarray]] = [[] for _ in range(len(BEGINNINGS) + 1)]
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, int)]
+        for words in word_slices(texts, fold=True, punctuation=False):  # a slice holds far more than its tokens need
+            for own, more in zip(features, token_features(words)):
+                own.append(more)
+            hashes.append(words.hashes)
+            counts.append(np.diff(words.starts))
+        return cls([np.concatenate(f) for f in features], np.concatenate(hashes), np.cumsum(np.concatenate(counts)))
 
     def ends(self) -> tuple[np.ndarray, np.ndarray]:
         marks = np.zeros(len(self.hashes) + 1, bool)
@@ -185,10 +189,13 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     chosen = labels == 1
     chosen[clean[: max(50, np.count_nonzero(chosen))]] = True
     part, rows = tokens.subset(chosen)
-    fit_field(model, part, y[rows].astype(np.float64))
+    y = y[rows].astype(np.float64)
+    del tokens, rows
+    fit_field(model, part, y)
+    del part
 
-    odds = model.marginals(model.emission(tokens.features), *tokens.ends())[0]
-    x = np.stack([np.ones(len(labels)), model.summed(odds / (1 + odds), tokens.starts)])
+    summed = [model.summed(model.tokens(words), words.starts) for words in word_slices(texts, fold=True, punctuation=False)]
+    x = np.stack([np.ones(len(labels)), np.concatenate(summed)])
     for _ in range(30):  # Newton steps of a logistic regression with a slight pull to zero
         p = 1 / (1 + np.exp(-np.clip(model.document @ x, -30, 30)))
         pull = np.array([0.01, 0.1])
