@@ -10,31 +10,28 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(symbols: np.ndarray, length: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of every suffix in lexical order, by prefix doubling.
+def sorted_rotations(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
+    """Start of every rotation, ordered by ``longest`` symbols.
 
-    Also, for each start, the interval of suffixes that share its first ``length`` symbols
-    (a power of two).
+    Also a shorter length, and for each start the interval of rotations that share so many
+    symbols with it. Each pass joins as many ranks as fit 63 bits, so few sorts are needed.
     """
-    n = len(symbols)
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    step, shared = 1, rank if length == 1 else None
+    rank, length = symbols, 1
     while True:
-        after = np.zeros(n, np.int64)
-        after[: n - step] = rank[step:] + 1
-        key = rank * np.int64(n + 1) + after
+        bits = max(1, int(rank.max()).bit_length())
+        times = min(63 // bits, -(-longest // length))
+        key = rank
+        for k in range(1, times):
+            key = key << bits | np.roll(rank, -k * length)
         order = np.argsort(key)
+        if length * times >= longest:
+            break
         key = key[order]
-        rank = np.empty(n, np.int64)
+        rank = np.empty(len(key), np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-        step *= 2
-        if step == length:
-            shared = rank
-        if rank[order[-1]] == n - 1 or step >= n:
-            break
-    shared = rank if shared is None else shared
-    ends = np.cumsum(np.bincount(shared))
-    return order, np.concatenate([[0], ends[:-1]])[shared], ends[shared]
+        length *= times
+    ends = np.cumsum(np.bincount(rank))
+    return order, length, np.concatenate([[0], ends[:-1]])[rank], ends[rank]
 
 
 class BitRank:
@@ -54,15 +51,16 @@ class BitRank:
 
 
 class FMIndex:
-    """Index of one sequence of integers from 0 to ``size - 1``, whose last is 0. Patterns hold no 0.
+    """Index of one sequence of integers from 0 to ``size - 1``, whose last is 0.
 
-    As short-read aligners do, it stores the intervals of short patterns, here of the
-    ``seed`` symbols from each place on. A search begins with those.
+    Patterns hold no 0 and have ``longest`` symbols at most. As short-read aligners do, it
+    stores the intervals of shorter patterns, those of the ``seed`` symbols from each place
+    on. A search begins with them.
     """
 
-    def __init__(self, symbols: np.ndarray, size: int, seed: int = 1) -> None:
-        self.symbols, self.seed = symbols, seed
-        self.suffixes, self.low, self.high = suffix_array(symbols, seed)
+    def __init__(self, symbols: np.ndarray, size: int, longest: int) -> None:
+        self.symbols = symbols
+        self.suffixes, self.seed, self.low, self.high = sorted_rotations(symbols, longest)
         last = symbols[self.suffixes - 1]
         self.levels: list[tuple[int, BitRank, int]] = []
         node = np.zeros(size, np.int64)
@@ -85,6 +83,7 @@ class FMIndex:
     def search(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Suffix interval ``[low, high)`` of the ``length`` symbols from each of ``places`` on.
 
+        ``length`` lies between ``seed`` and ``longest``.
         A pattern stops where one suffix is left, so the interval of one that occurs once may
         belong to a suffix of the pattern.
         """

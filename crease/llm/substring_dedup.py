@@ -8,7 +8,8 @@ with a smaller id. Three steps find such windows without comparing documents:
    bit table of bounded size passes on the others, and a few more by chance.
 2. Runs of windows with one anchor become segments. Equal segments merge into one
    that keeps the smallest document id, and segments with one anchor meet in one shard.
-3. Every shard builds an FM-index of its segments. Backward search finds each window's
+3. A segment of one document whose anchor no other segment has holds nothing repeated and
+   drops out. Every shard builds an FM-index of the others. Backward search finds each window's
    occurrences, and their smallest id goes back to the documents.
 
 Windows of very frequent anchors, say in a line that many documents share, are dealt
@@ -23,6 +24,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +115,7 @@ def lowest_owners(segments: pa.Array, owners: np.ndarray, size: int) -> list[np.
     of = np.repeat(np.arange(len(lengths)), lengths)
     symbols = np.zeros(len(ids) + len(lengths), np.int64)  # 0 ends each segment
     symbols[np.arange(len(ids)) + of] = ids + 1
-    index = FMIndex(symbols, int(ids.max()) + 2, seed=1 << (size.bit_length() - 1))
+    index = FMIndex(symbols, int(ids.max()) + 2, longest=size)
     segment_at = np.repeat(np.arange(len(lengths)), lengths + 1)
     owner = owners[segment_at[index.suffixes]]
 
@@ -136,6 +138,10 @@ def lowest_owners(segments: pa.Array, owners: np.ndarray, size: int) -> list[np.
 def _search_shard(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
+        if not table.num_rows:
+            return
+        _, route, others = np.unique(table.column("route").to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pc.or_(table.column("shared"), pa.array(others[route] > 1)))
         if not table.num_rows:
             return
         table = table.combine_chunks()
@@ -204,11 +210,11 @@ def _repeated_windows(own: DataFrame, size: int) -> DataFrame:
     bits, frequent = spark.sparkContext.broadcast(bits), spark.sparkContext.broadcast(np.sort(frequent))
     segments = saved(own.where("doc_id is not null").mapInArrow(_segments(size, bits, shift, frequent), "doc_id long, text_id long, start int, route long, segment string"), "segments")
 
-    distinct = segments.groupBy("route", "segment").agg(F.min("doc_id").alias("owner"))
-    distinct = saved(distinct.select("route", "segment", "owner", F.xxhash64("route", "segment").alias("key")), "distinct-segments")
+    distinct = segments.groupBy("route", "segment").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    distinct = saved(distinct.select("route", "segment", "owner", (F.col("owner") < F.col("last")).alias("shared"), F.xxhash64("route", "segment").alias("key")), "distinct-segments")
     words = distinct.agg(F.coalesce(F.sum(F.length("segment")), F.lit(0))).first()[0] / 6
     shards = int(max(spark.sparkContext.defaultParallelism, words / SHARD_WORDS))
-    found = saved(distinct.repartition(shards, "route").select("key", "owner", "segment").mapInArrow(_search_shard(size), "key long, lowest array<long>"), "lowest")
+    found = saved(distinct.repartition(shards, "route").mapInArrow(_search_shard(size), "key long, lowest array<long>"), "lowest")
 
     earlier = F.expr("filter(transform(lowest, (x, i) -> if(x < doc_id, start + i, -1)), p -> p >= 0)")
     hits = segments.select("doc_id", "text_id", "start", F.xxhash64("route", "segment").alias("key")).join(found.where("lowest is not null"), "key")

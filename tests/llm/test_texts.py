@@ -84,12 +84,14 @@ def test_repeated_windows_match_a_scan(documents):
     assert left.columns == documents.columns and left.count() == documents.count()
 
 
-def test_fm_index_finds_every_occurrence():
-    text = np.append(np.random.default_rng(1).integers(1, 5, 400), 0)
-    index = FMIndex(text, 5, seed=2)
-    for at in range(0, 390, 7):
-        low, high = index.search(np.array([at]), 5)
-        same = [k for k in range(396) if (text[k : k + 5] == text[at : at + 5]).all()]
+@pytest.mark.parametrize("length", [5, 40])
+def test_fm_index_finds_every_occurrence(length):
+    text = np.append(np.tile(np.random.default_rng(1).integers(1, 5, 200), 2), 0)
+    index = FMIndex(text, 5, longest=length)
+    assert index.seed < length
+    for at in range(0, 360, 7):
+        low, high = index.search(np.array([at]), length)
+        same = [k for k in range(401 - length) if (text[k : k + length] == text[at : at + length]).all()]
         if len(same) > 1:
             assert sorted(index.suffixes[low[0] : high[0]].tolist()) == same
         else:
