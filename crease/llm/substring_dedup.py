@@ -211,8 +211,8 @@ def _repeated_windows(own: DataFrame, size: int) -> DataFrame:
     segments = saved(own.where("doc_id is not null").mapInArrow(_segments(size, bits, shift, frequent), "doc_id long, text_id long, start int, route long, segment string"), "segments")
 
     distinct = segments.groupBy("route", "segment").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    distinct = saved(distinct.select("route", "segment", "owner", (F.col("owner") < F.col("last")).alias("shared"), F.xxhash64("route", "segment").alias("key")), "distinct-segments")
-    words = distinct.agg(F.coalesce(F.sum(F.length("segment")), F.lit(0))).first()[0] / 6
+    distinct = distinct.select("route", "segment", "owner", (F.col("owner") < F.col("last")).alias("shared"), F.xxhash64("route", "segment").alias("key"))
+    words = segments.agg(F.coalesce(F.sum(F.length("segment")), F.lit(0))).first()[0] / 6
     shards = int(max(spark.sparkContext.defaultParallelism, words / SHARD_WORDS))
     found = saved(distinct.repartition(shards, "route").mapInArrow(_search_shard(size), "key long, lowest array<long>"), "lowest")
 
