@@ -73,15 +73,15 @@ def _anchor_rows(size: int):
     return run
 
 
-def _segments(size: int, bits: np.ndarray, shift: int, frequent: np.ndarray):
-    """Segments of windows whose anchors may be shared; ``bits`` is indexed by an anchor's top bits."""
+def _segments(size: int, bits: np.ndarray, frequent: np.ndarray):
+    """Segments of windows whose anchors may be shared; ``bits`` is indexed by an anchor's last bits."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, often = bits.value, frequent.value
         for batch in batches:
             for words in word_slices(batch.column(2)):
                 low, inside = _anchors(words, size)
-                at = low >> np.uint64(shift)
+                at = low & np.uint64(64 * len(table) - 1)
                 inside &= (table[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
                 signed = low.view(np.int64)
                 if len(often):
@@ -185,15 +185,14 @@ def _digests(size: int):
     return run
 
 
-def _shared_bits(shared: DataFrame, anchors: int) -> tuple[np.ndarray, int]:
-    """Bit table of the shared anchors, by their top bits; and how far an anchor is shifted for it."""
-    width = int(min(MOST_BITS, max(1 << 12, 16 * anchors)) - 1).bit_length()
-    width = min(width, MOST_BITS.bit_length() - 1)
-    at = F.shiftrightunsigned("anchor", 64 - width)
-    rows = shared.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - width}) & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (width - 6), np.uint64)
+def _shared_bits(shared: DataFrame, anchors: int) -> np.ndarray:
+    """Bit table of the shared anchors, by their last bits: the first ones are mostly 0 in smallest hashes."""
+    size = min(MOST_BITS, 1 << (max(1 << 12, 16 * anchors) - 1).bit_length())
+    at = F.col("anchor").bitwiseAND(F.lit(size - 1))
+    rows = shared.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(size // 64, np.uint64)
     table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return table, 64 - width
+    return table
 
 
 def _repeated_windows(own: DataFrame, size: int) -> DataFrame:
@@ -205,10 +204,10 @@ def _repeated_windows(own: DataFrame, size: int) -> DataFrame:
     anchors = rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
     shared = saved(anchors.where("low < high").select("anchor", "n"), "anchors")
     count, total = shared.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    bits, shift = _shared_bits(shared, count)
+    bits = _shared_bits(shared, count)
     frequent = shared.where(F.col("n") > max(1000, total * FREQUENT)).select("anchor").toArrow().column(0).to_numpy()
     bits, frequent = spark.sparkContext.broadcast(bits), spark.sparkContext.broadcast(np.sort(frequent))
-    segments = saved(own.where("doc_id is not null").mapInArrow(_segments(size, bits, shift, frequent), "doc_id long, text_id long, start int, route long, segment string"), "segments")
+    segments = saved(own.where("doc_id is not null").mapInArrow(_segments(size, bits, frequent), "doc_id long, text_id long, start int, route long, segment string"), "segments")
 
     distinct = segments.groupBy("route", "segment").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     distinct = distinct.select("route", "segment", "owner", (F.col("owner") < F.col("last")).alias("shared"), F.xxhash64("route", "segment").alias("key"))
