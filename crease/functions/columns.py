@@ -130,3 +130,17 @@ def bowler_wickets(wickets: Column | str) -> Column:
     """Dismissals on a ball credited to the bowler."""
     kinds = F.array(*[F.lit(k) for k in BOWLER_DISMISSALS])
     return _count_of(wickets, lambda w: F.array_contains(kinds, w["kind"]))
+
+
+def blank_null(c: Column | str) -> Column:
+    """Trimmed text with blank as null."""
+    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(t != "", t)
+
+
+def counted_balls(doc: Column) -> Column:
+    """Regular-innings balls that the staged ball table keeps, as one flat array."""
+    regular = F.filter(doc["innings"], lambda i: ~flag(i["super_over"]))
+    overs = F.flatten(F.transform(regular, lambda i: F.filter(F.coalesce(i["overs"], F.array()), lambda o: whole_number(o["over"]).isNotNull())))
+    balls = F.flatten(F.transform(overs, lambda o: F.coalesce(o["deliveries"], F.array())))
+    return F.filter(balls, lambda d: blank_null(d["batter"]).isNotNull() & blank_null(d["bowler"]).isNotNull())

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import std_team, surrogate_key as sk, whole_number
+from crease.functions.columns import blank_null, std_team, surrogate_key as sk, whole_number
 from crease.functions.ranking import keep_first
 from crease.functions.schemas import ROSTER_ONLY
-from crease.operators.staging import blank_null
 
 
 def dim_season(stg_matches: DataFrame) -> DataFrame:

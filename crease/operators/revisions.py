@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import std_team
-from crease.functions.ranking import keep_first, revision_number, revision_order
-from crease.operators.staging import blank_null, flatten_balls
-from crease.functions.schemas import MATCH_INFO_ONLY, MATCH_INNINGS_ONLY
+from crease.functions.columns import blank_null, count_or_zero, counted_balls, std_team
+from crease.functions.ranking import revision_number
+from crease.functions.schemas import MATCH_DOCUMENT
 
 
 def canonical_payload_hash(payload: str = "raw_payload"):
@@ -23,14 +22,10 @@ def canonical_payload_hash(payload: str = "raw_payload"):
 def match_revisions(raw_matches: DataFrame) -> DataFrame:
     """Warning check: match records landed with more than one distinct payload.
 
-    Payloads are compared by the hash of their canonical form, so the
-    distinct count shuffles 32-byte hashes rather than documents.
+    Payloads are hashed in their canonical form as they are read, so only hashes and
+    load details are shuffled, pre-aggregated per record.
     """
-    # Identical text is an identical payload, so only records landed with two
-    # or more different texts need the (costlier) canonical comparison.
-    texts = raw_matches.select("record_id", F.md5("raw_payload").alias("text_hash"))
-    varied = texts.groupBy("record_id").agg(F.count_distinct("text_hash").alias("n")).where(F.col("n") > 1)
-    rows = raw_matches.join(varied.select("record_id"), "record_id", "left_semi").select(
+    rows = raw_matches.where("record_id is not null").select(
         "record_id", "loaded_at",
         canonical_payload_hash().alias("payload_hash"),
         revision_number("raw_payload").alias("revision"),
@@ -49,20 +44,13 @@ def match_revisions(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def _version_summary(versions: DataFrame) -> DataFrame:
-    """Regular-innings runs, trimmed venue and standardized winner of each version's document."""
-    docs = versions.withColumn("doc", F.from_json("raw_payload", MATCH_INFO_ONLY))
-    innings = versions.withColumn("doc", F.from_json("raw_payload", MATCH_INNINGS_ONLY))
-    balls = flatten_balls(innings.withColumnRenamed("record_id", "match_id"), ["match_id"])
-    runs = balls.where(~F.col("is_super_over")).groupBy("match_id").agg(F.sum("total_runs").alias("runs"))
-    meta = docs.select(
-        F.col("record_id").alias("match_id"),
-        "source_revision",
-        blank_null(F.col("doc.info.venue")).alias("venue"),
-        std_team(F.col("doc.info.outcome.winner")).alias("winner"),
-    )
-    return meta.join(runs, "match_id", "left").select(
-        "match_id", "source_revision", "venue", "winner", F.coalesce("runs", F.lit(0)).alias("runs")
+def _newest_first() -> Column:
+    """The order of :func:`crease.functions.ranking.revision_order` as one sortable value."""
+    return F.struct(
+        F.col("source_revision").isNull(), -F.col("source_revision"),
+        F.col("loaded_at").isNull(), -F.unix_micros("loaded_at"),
+        F.col("file_hash").isNull(), "file_hash",
+        F.col("payload_md5").isNull(), "payload_md5",
     )
 
 
@@ -70,32 +58,42 @@ def revision_impact(raw_matches: DataFrame) -> DataFrame:
     """Per revised match: old and new revision, run difference, venue and winner change.
 
     Old is the lowest-ranked and new the highest-ranked version under the
-    current-revision order; only matches with two or more distinct payloads
-    are compared, and only their two chosen versions are parsed.
+    current-revision order, for matches with two or more distinct payloads.
+    Every version is summarised as it is read (regular-innings runs, trimmed venue,
+    standardized winner), so no document is shuffled and a match with very many
+    versions is reduced to two per task first.
     """
-    revised = match_revisions(raw_matches).select(F.col("match_id").alias("record_id"))
-    rows = raw_matches.join(revised, "record_id", "left_semi").withColumn(
-        "source_revision", revision_number("raw_payload")
+    docs = raw_matches.where("record_id is not null").select(
+        "record_id", "loaded_at", "file_hash",
+        revision_number("raw_payload").alias("source_revision"),
+        F.md5("raw_payload").alias("payload_md5"),
+        canonical_payload_hash().alias("payload_hash"),
+        F.from_json("raw_payload", MATCH_DOCUMENT).alias("doc"),
     )
-    newest = keep_first(rows, ["record_id"], revision_order())
-    oldest = keep_first(rows, ["record_id"], _reversed_order())
-    new = _version_summary(newest).alias("n")
-    old = _version_summary(oldest).alias("o")
-    return new.join(old, "match_id").select(
-        "match_id",
-        F.col("o.source_revision").alias("old_revision"),
-        F.col("n.source_revision").alias("new_revision"),
-        (F.col("n.runs") - F.col("o.runs")).alias("runs_delta"),
-        (~F.col("n.venue").eqNullSafe(F.col("o.venue"))).alias("venue_changed"),
-        (~F.col("n.winner").eqNullSafe(F.col("o.winner"))).alias("winner_changed"),
+    balls = F.coalesce(counted_balls(F.col("doc")), F.array())
+    runs = F.aggregate(balls, F.lit(0).cast("bigint"), lambda total, ball: total + count_or_zero(ball["runs"]["total"]))
+    versions = docs.select(
+        "record_id", "payload_hash",
+        _newest_first().alias("place"),
+        F.struct(
+            "source_revision",
+            runs.alias("runs"),
+            blank_null("doc.info.venue").alias("venue"),
+            std_team(F.col("doc.info.outcome.winner")).alias("winner"),
+        ).alias("version"),
+    )
+    ends = versions.groupBy("record_id", "payload_hash").agg(
+        F.min(F.struct("place", "version")).alias("new"), F.max(F.struct("place", "version")).alias("old")
+    )
+    ends = ends.groupBy("record_id").agg(
+        F.count("payload_hash").alias("payloads"), F.min("new").alias("new"), F.max("old").alias("old")
+    )
+    new, old = F.col("new.version"), F.col("old.version")
+    return ends.where(F.col("payloads") > 1).select(
+        F.col("record_id").alias("match_id"),
+        old["source_revision"].alias("old_revision"),
+        new["source_revision"].alias("new_revision"),
+        (new["runs"] - old["runs"]).alias("runs_delta"),
+        (~new["venue"].eqNullSafe(old["venue"])).alias("venue_changed"),
+        (~new["winner"].eqNullSafe(old["winner"])).alias("winner_changed"),
     )
-
-
-def _reversed_order():
-    """Exact reverse of the current-revision order: lowest revision (nulls first), earliest load, largest hash."""
-    return [
-        F.col("source_revision").asc_nulls_first(),
-        F.col("loaded_at").asc_nulls_first(),
-        F.col("file_hash").desc_nulls_first(),
-        F.md5(F.col("raw_payload")).desc_nulls_first(),
-    ]

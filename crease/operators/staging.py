@@ -6,10 +6,11 @@ is parsed or flattened, so older copies never reach the per-ball work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.columns import (
+    blank_null,
     bowler_wickets,
     clean_text,
     count_or_zero,
@@ -31,12 +32,6 @@ from crease.functions.schemas import (
 )
 
 
-def blank_null(c: Column | str) -> Column:
-    """Trimmed text with blank as null."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.when(t != "", t)
-
-
 def latest_match_revisions(raw_matches: DataFrame) -> DataFrame:
     """One raw row per match record: its highest revision, then latest load, then smallest hash."""
     ranked = raw_matches.withColumn("source_revision", revision_number("raw_payload"))

@@ -12,30 +12,16 @@ summary retracts its old contribution.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.columns import count_or_zero, flag, team_wickets, whole_number
+from crease.functions.columns import blank_null, count_or_zero, counted_balls, season_year, team_wickets
 from crease.functions.ranking import revision_number
-from crease.functions.columns import season_year
 from crease.functions.schemas import MATCH_DOCUMENT
 from crease.session import path_exists
 from crease.streaming.current_matches import current_from_log, log_updates, rank_key
 
 
-def _blank_null(c: Column) -> Column:
-    t = F.trim(c)
-    return F.when(t != "", t)
-
-
-def _counted_balls(doc: Column) -> Column:
-    """Regular-innings balls that the staged ball table keeps, as one flat array."""
-    regular = F.filter(doc["innings"], lambda i: ~flag(i["super_over"]))
-    overs = F.flatten(F.transform(regular, lambda i: F.filter(F.coalesce(i["overs"], F.array()), lambda o: whole_number(o["over"]).isNotNull())))
-    balls = F.flatten(F.transform(overs, lambda o: F.coalesce(o["deliveries"], F.array())))
-    return F.filter(balls, lambda d: _blank_null(d["batter"]).isNotNull() & _blank_null(d["bowler"]).isNotNull())
-
-
 def match_summaries(raw: DataFrame) -> DataFrame:
     """Per raw row: record_id, rank columns, season, regular runs, wickets and ball count."""
     doc = F.from_json("raw_payload", MATCH_DOCUMENT)
@@ -45,11 +31,11 @@ def match_summaries(raw: DataFrame) -> DataFrame:
         F.md5("raw_payload").alias("payload_md5"),
         doc.alias("doc"),
     )
-    balls = F.coalesce(_counted_balls(F.col("doc")), F.array())
+    balls = F.coalesce(counted_balls(F.col("doc")), F.array())
     zero = F.lit(0).cast("bigint")
     return parsed.select(
         "record_id", "file_hash", "loaded_at", "source_revision", "payload_md5",
-        _blank_null(F.col("doc.info.season")).alias("season"),
+        blank_null(F.col("doc.info.season")).alias("season"),
         F.aggregate(balls, zero, lambda acc, d: acc + count_or_zero(d["runs"]["total"])).alias("runs"),
         F.aggregate(balls, zero, lambda acc, d: acc + team_wickets(d["wickets"])).alias("wickets"),
         F.size(balls).cast("bigint").alias("balls"),

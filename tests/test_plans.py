@@ -63,3 +63,10 @@ def test_scans_touch_only_the_tables_they_need(spark, folder):
     assert "raw_matches" in plan and "raw_players" not in plan and "raw_teams" not in plan
     plan = _plan(jobs.stg_teams(spark, folder))
     assert "raw_teams" in plan and "raw_matches" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.match_revisions, jobs.revision_impact])
+def test_revision_history_shuffles_no_documents(spark, folder, job):
+    lines = _plan(job(spark, folder)).splitlines()
+    assert not [line for line in lines if "Join" in line]
+    assert not [line for line in lines if "Exchange" in line and "raw_payload" in line]
