@@ -28,16 +28,17 @@ def revision_number(payload: Column | str) -> Column:
     return whole_number(F.get_json_object(p, "$.meta.revision"))
 
 
-def revision_order(prefix: str = "") -> list[Column]:
+def revision_order(payload_hash: Column | None = None) -> list[Column]:
     """Newest first: higher revision (nulls last), later load, smaller file hash.
 
     Two different payloads of one record landed by the same file load tie on
     all three; the payload's MD5 breaks that tie so every job (batch,
-    incremental, streaming) keeps the same row.
+    incremental, streaming) keeps the same row. Rows that no longer carry
+    their payload pass its hash.
     """
     return [
-        F.col(prefix + "source_revision").desc_nulls_last(),
-        F.col(prefix + "loaded_at").desc_nulls_last(),
-        F.col(prefix + "file_hash").asc_nulls_last(),
-        F.md5(F.col(prefix + "raw_payload")).asc_nulls_last(),
+        F.col("source_revision").desc_nulls_last(),
+        F.col("loaded_at").desc_nulls_last(),
+        F.col("file_hash").asc_nulls_last(),
+        (F.md5("raw_payload") if payload_hash is None else payload_hash).asc_nulls_last(),
     ]

@@ -274,8 +274,8 @@ def match_detail(spark, tables, match_id=None):
     return ms.match_detail(w, target)
 
 
-def player_comparison(spark, tables, **slicers):
-    return ms.player_comparison(_w(spark, tables), ms.Slicers(**slicers))
+def player_comparison(spark, tables, min_balls_faced=0, min_balls_bowled=0, **filters):
+    return ms.player_comparison(_w(spark, tables), Filters(**filters), min_balls_faced, min_balls_bowled)
 
 
 # ---- data checks ----------------------------------------------------------------

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import blank_null, std_team, surrogate_key as sk, whole_number
 from crease.functions.ranking import keep_first
-from crease.functions.schemas import ROSTER_ONLY
 
 
 def dim_season(stg_matches: DataFrame) -> DataFrame:
@@ -115,6 +114,9 @@ FACT_DELIVERY_COLUMNS = [
     "bowler_wickets", "bowler_runs_conceded", "is_ball_faced", "is_illegal_delivery",
 ]
 
+# What the table keeps besides, for the ball-by-ball page of a match.
+BALL_DETAIL_COLUMNS = ["non_striker", "extra_runs", "player_out", "dismissal_kind"]
+
 
 def fact_deliveries(balls: DataFrame) -> DataFrame:
     """Every staged ball, super overs included, with its five keys."""
@@ -125,6 +127,7 @@ def fact_deliveries(balls: DataFrame) -> DataFrame:
         sk("bowler").alias("bowler_key"),
         sk("batting_team").alias("batting_team_key"),
         *FACT_DELIVERY_COLUMNS[5:],
+        *BALL_DETAIL_COLUMNS,
     )
 
 
@@ -160,28 +163,31 @@ def fact_season_results(results: DataFrame, seasons: DataFrame) -> DataFrame:
     )
 
 
-def bridge_match_team(results: DataFrame) -> DataFrame:
-    """Two rows per match, one per side, with the opponent and a win flag."""
-    sides = results.select(
-        "match_id", "match_winner",
+def match_sides(matches: DataFrame) -> DataFrame:
+    """Every match twice, once per side: its columns, ``team_name``, ``opponent`` and ``is_win``."""
+    sides = matches.select(
+        "*",
         F.inline(F.array(
             F.struct(F.col("team_1").alias("team_name"), F.col("team_2").alias("opponent")),
             F.struct(F.col("team_2").alias("team_name"), F.col("team_1").alias("opponent")),
         )),
     )
-    return sides.select(
+    return sides.withColumn("is_win", F.when(F.col("team_name") == F.col("match_winner"), 1).otherwise(0))
+
+
+def bridge_match_team(results: DataFrame) -> DataFrame:
+    """Two rows per match, one per side, with the opponent and a win flag."""
+    return match_sides(results).select(
         sk("match_id", "team_name").alias("match_team_key"),
         sk("match_id").alias("match_key"),
         sk("team_name").alias("team_key"),
-        "match_id", "team_name", "opponent",
-        F.when(F.col("team_name") == F.col("match_winner"), 1).otherwise(0).alias("is_win"),
+        "match_id", "team_name", "opponent", "is_win",
     )
 
 
-def bridge_player_match_team(docs: DataFrame) -> DataFrame:
-    """Distinct (match, player, team) over the current revision's rosters."""
-    parsed = docs.select("match_id", F.from_json("raw_payload", ROSTER_ONLY).alias("doc"))
-    teams = parsed.select("match_id", F.explode("doc.info.players").alias("team_key", "names"))
+def bridge_player_match_team(rosters: DataFrame) -> DataFrame:
+    """Distinct (match, player, team) over the current revisions' rosters."""
+    teams = rosters.select("match_id", F.explode("players").alias("team_key", "names"))
     entries = teams.select(
         "match_id",
         std_team("team_key").alias("team_name"),

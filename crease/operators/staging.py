@@ -1,7 +1,9 @@
 """Staging: typed rows from the raw envelopes.
 
-Match documents are deduplicated to their current revision before anything
-is parsed or flattened, so older copies never reach the per-ball work.
+A match's balls are read from its current revision only, so older copies never
+reach the per-ball work. Its other facts are a small part of the document: they
+are read in the scan, and only they are sorted and shuffled to find the current
+revision.
 """
 
 from __future__ import annotations
@@ -54,10 +56,34 @@ def current_documents(raw_matches: DataFrame) -> DataFrame:
     return latest_match_revisions(raw_matches).withColumnRenamed("record_id", "match_id")
 
 
-def stg_matches(docs: DataFrame) -> DataFrame:
-    """Typed match rows from :func:`current_documents`."""
+def _document_parts(raw_matches: DataFrame, schema) -> DataFrame:
+    """Every raw match row with ``doc``, the part of its payload that ``schema`` names."""
+    return parse_documents(raw_matches, schema).select(
+        F.col("record_id").alias("match_id"),
+        revision_number("raw_payload").alias("source_revision"),
+        "source_file",
+        "file_hash",
+        "loaded_at",
+        F.md5("raw_payload").alias("payload_hash"),
+        "doc",
+    )
+
+
+def _current(parts: DataFrame) -> DataFrame:
+    """The row of each match's current revision, as :func:`latest_match_revisions` picks it."""
+    return keep_first(parts, ["match_id"], revision_order(F.col("payload_hash"))).drop("payload_hash")
+
+
+def current_rosters(raw_matches: DataFrame) -> DataFrame:
+    """``players`` (names by team) of every match's current revision."""
+    parts = _document_parts(raw_matches, ROSTER_ONLY).withColumn("players", F.col("doc.info.players")).drop("doc")
+    return _current(parts).select("match_id", "players")
+
+
+def stg_matches(raw_matches: DataFrame) -> DataFrame:
+    """One typed row per match, from its current revision."""
     info = F.col("doc.info")
-    return parse_documents(docs, MATCH_INFO_ONLY).select(
+    typed = _document_parts(raw_matches, MATCH_INFO_ONLY).select(
         "match_id",
         "source_revision",
         blank_null(info["season"]).alias("season"),
@@ -77,7 +103,9 @@ def stg_matches(docs: DataFrame) -> DataFrame:
         "source_file",
         "file_hash",
         "loaded_at",
+        "payload_hash",
     )
+    return _current(typed)
 
 
 def flatten_balls(docs: DataFrame, keep: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import ratio_half_up, season_year
-from crease.plans.filters import NO_FILTERS, Filters, filtered_matches, filtered_performances, regular_match_totals
+from crease.plans.filters import NO_FILTERS, Filters, filtered_matches, filtered_performances, filtered_sides, regular_match_totals
 from crease.plans.warehouse import Warehouse
 
 
@@ -44,14 +44,9 @@ def overview_counts(w: Warehouse) -> DataFrame:
     )
 
 
-def _sides(w: Warehouse, f: Filters) -> DataFrame:
-    """``bridge_match_team`` rows of the filtered matches."""
-    return w.bridge_match_team.join(filtered_matches(w, f).select("match_id"), "match_id", "left_semi")
-
-
 def team_standings(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Matches played, wins and win percentage (1 place) per team, most wins first."""
-    agg = _sides(w, f).groupBy("team_name").agg(
+    agg = filtered_sides(w, f).groupBy("team_name").agg(
         F.count_distinct("match_id").alias("matches_played"),
         F.sum("is_win").cast("bigint").alias("wins"),
     )
@@ -83,7 +78,7 @@ def head_to_head(w: Warehouse, f: Filters = NO_FILTERS, team: str | DataFrame |
     ``team`` is a standardized team name, or a one-column frame of names
     (e.g. :func:`leading_team`) that is semi-joined instead of collected.
     """
-    sides = _sides(w, f)
+    sides = filtered_sides(w, f)
     if team is None:
         # A global aggregate has exactly one row, so broadcasting it is safe and
         # keeps the team's rows from being shuffled onto one task.

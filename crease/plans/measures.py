@@ -6,14 +6,14 @@ report), and an empty denominator gives 0 where the report shows a number.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import safe_ratio, season_year
 from crease.plans.dashboard import team_standings
-from crease.plans.filters import NO_FILTERS, Filters, filtered_matches, filtered_performances, regular_match_totals
+from crease.plans.filters import NO_FILTERS, Filters, filtered_matches, filtered_performances, filtered_sides, regular_match_totals
 from crease.plans.warehouse import Warehouse
 
 
@@ -25,62 +25,92 @@ def _season_order(df: DataFrame) -> DataFrame:
     return df.orderBy(season_year("season").asc_nulls_last(), F.col("season").asc_nulls_last())
 
 
-def scoring_measures(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
-    """Per season: matches, regular-innings runs, wickets and balls, runs per match and per ball."""
-    m = filtered_matches(w, f).select("match_id", "season").join(regular_match_totals(w), "match_id", "left")
-    agg = m.groupBy("season").agg(
+SEASON = ("season",)
+
+
+def _in_order(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Seasons by year; other axes by their values."""
+    order = [c for name in by for c in ([season_year(name).asc_nulls_last()] if name == "season" else []) + [F.col(name).asc_nulls_last()]]
+    return df.orderBy(*order) if order else df
+
+
+def _matches(w: Warehouse, f: Filters, by: Sequence[str]) -> DataFrame:
+    """The filtered matches, once per side where ``by`` has a team."""
+    return filtered_sides(w, f) if {"team_name", "opponent"} & set(by) else filtered_matches(w, f)
+
+
+def scoring_measures(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = SEASON) -> DataFrame:
+    """Matches, regular-innings runs, wickets and balls, runs per match and per ball.
+
+    ``by`` names the columns of ``fact_matches`` to group on, or ``team_name`` for the
+    matches that a team played in; an empty ``by`` gives one row for all matches.
+    """
+    m = _matches(w, f, by).select("match_id", *by).join(regular_match_totals(w), "match_id", "left")
+    agg = m.groupBy(*by).agg(
         F.count(F.lit(1)).alias("matches"),
         F.coalesce(F.sum("match_runs"), F.lit(0)).cast("bigint").alias("total_runs"),
         F.coalesce(F.sum("match_wickets"), F.lit(0)).cast("bigint").alias("total_wickets"),
         F.coalesce(F.sum("match_balls"), F.lit(0)).cast("bigint").alias("deliveries"),
     )
-    return _season_order(agg.select(
+    return _in_order(agg.select(
         "*",
         _zero_ratio("total_runs", "matches").alias("runs_per_match"),
         _zero_ratio("total_runs", "deliveries").alias("runs_per_delivery"),
-    ))
+    ), by)
 
 
-def _season_player_totals(w: Warehouse, f: Filters) -> DataFrame:
-    perf = filtered_performances(w, f).select("match_id", "player_name", "runs_scored", "wickets")
-    seasons = w.fact_matches.select("match_id", "season")
-    return perf.join(seasons, "match_id").groupBy("season", "player_name").agg(
-        F.sum("runs_scored").alias("runs"), F.sum("wickets").alias("wickets")
-    )
+def _performances(w: Warehouse, f: Filters, by: Sequence[str]) -> DataFrame:
+    """Filtered player-matches with the columns of ``by``: of the match, or the player's own ``team_name``."""
+    perf = filtered_performances(w, f)
+    if "team_name" in by:
+        perf = perf.join(w.bridge_player_match_team.select("match_id", "player_name", "team_name"), ["match_id", "player_name"])
+    of_match = [name for name in by if name != "team_name"]
+    return perf.join(w.fact_matches.select("match_id", *of_match), "match_id") if of_match else perf
+
+
+def _same(by: Sequence[str]) -> list[Column]:
+    """Null-safe equality of the columns ``by`` with their copies named ``_<column>``."""
+    return [F.col(name).eqNullSafe(F.col("_" + name)) for name in by]
+
+
+def _copies(by: Sequence[str]) -> list[Column]:
+    return [F.col(name).alias("_" + name) for name in by]
 
 
-def _tied_leaders(totals: DataFrame, value: str, top: str, names: str) -> DataFrame:
-    """Per season the maximum of ``value`` and every player reaching it, names joined by ', '.
+def _tied_leaders(totals: DataFrame, by: Sequence[str], value: str, top: str, names: str) -> DataFrame:
+    """Per group the maximum of ``value`` and every player reaching it, names joined by ', '.
 
-    The maximum is a grouped aggregate joined back, so no season's players
+    The maximum is a grouped aggregate joined back, so no group's players
     are ever gathered into one window partition.
     """
-    best = totals.groupBy(F.col("season").alias("_season")).agg(F.max(value).alias(top))
-    hit = totals.join(best, F.col("season").eqNullSafe(F.col("_season")) & (F.col(value) == F.col(top))).select(
-        "season", top, "player_name"
-    )
-    return hit.groupBy("season", top).agg(
+    best = totals.groupBy(*_copies(by)).agg(F.max(value).alias(top))
+    hit = totals.join(best, [*_same(by), F.col(value) == F.col(top)]).select(*by, top, "player_name")
+    return hit.groupBy(*by, top).agg(
         F.array_join(F.array_sort(F.collect_list("player_name")), ", ").alias(names)
     )
 
 
-def leaders(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
-    """Highest run scorer(s) and wicket taker(s) per season; ties are listed together."""
-    totals = _season_player_totals(w, f)
-    runs = _tied_leaders(totals, "runs", "top_runs", "run_leaders")
-    wkts = _tied_leaders(totals, "wickets", "top_wickets", "wicket_leaders")
-    wkts = wkts.withColumnRenamed("season", "_season")
-    out = runs.join(wkts, F.col("season").eqNullSafe(F.col("_season"))).select(
-        "season", "top_runs", "run_leaders", "top_wickets", "wicket_leaders"
+def leaders(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = SEASON) -> DataFrame:
+    """Highest run scorer(s) and wicket taker(s) per group; ties are listed together.
+
+    ``by`` works as in :func:`scoring_measures`; a player counts for the own team only.
+    """
+    totals = _performances(w, f, by).groupBy(*by, "player_name").agg(
+        F.sum("runs_scored").alias("runs"), F.sum("wickets").alias("wickets")
     )
-    return _season_order(out)
+    runs = _tied_leaders(totals, by, "runs", "top_runs", "run_leaders")
+    wkts = _tied_leaders(totals, by, "wickets", "top_wickets", "wicket_leaders")
+    wkts = wkts.select(*_copies(by), "top_wickets", "wicket_leaders")
+    both = runs.join(wkts, _same(by)) if by else runs.crossJoin(wkts)  # one row each
+    return _in_order(both.select(*by, "top_runs", "run_leaders", "top_wickets", "wicket_leaders"), by)
 
 
-def team_measures(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
-    """Team matches, wins and unrounded win fraction per team and season."""
-    m = filtered_matches(w, f).select("match_id", "season")
-    sides = w.bridge_match_team.join(m, "match_id")
-    agg = sides.groupBy("team_name", "season").agg(
+def team_measures(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = ("team_name", "season")) -> DataFrame:
+    """Team matches, wins and unrounded win fraction; add ``opponent`` to ``by`` for head-to-head wins.
+
+    Without ``team_name`` in ``by``, a match still counts once and its win once.
+    """
+    agg = filtered_sides(w, f).groupBy(*by).agg(
         F.count_distinct("match_id").alias("team_matches"),
         F.sum("is_win").cast("bigint").alias("team_wins"),
     )
@@ -94,10 +124,10 @@ PLAYER_MEASURE_SUMS = [
 ]
 
 
-def _player_measures(perf: DataFrame, w: Warehouse) -> DataFrame:
+def _player_measures(perf: DataFrame, w: Warehouse, by: Sequence[str] = ("player_name",)) -> DataFrame:
     rostered = w.bridge_player_match_team.select(F.col("player_match_key").alias("performance_key"))
     p = perf.join(rostered, "performance_key", "left_semi")
-    agg = p.groupBy("player_name").agg(*[F.sum(src).alias(out) for out, src in PLAYER_MEASURE_SUMS])
+    agg = p.groupBy(*by).agg(*[F.sum(src).alias(out) for out, src in PLAYER_MEASURE_SUMS])
     return agg.select(
         "*",
         _zero_ratio(F.col("runs_scored") * 100, "balls_faced").alias("strike_rate"),
@@ -105,29 +135,31 @@ def _player_measures(perf: DataFrame, w: Warehouse) -> DataFrame:
     )
 
 
-def player_measures(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
-    """Player sums and unrounded rates over rostered, filtered player-matches."""
-    return _player_measures(filtered_performances(w, f), w).orderBy(
-        F.col("runs_scored").desc(), F.col("player_name").asc()
-    )
+def player_measures(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = ("player_name",)) -> DataFrame:
+    """Player sums and unrounded rates over rostered, filtered player-matches, most runs first.
 
+    ``by`` may also name columns of ``fact_matches`` and the player's own ``team_name``.
+    """
+    perf = _performances(w, f, [name for name in by if name != "player_name"])
+    return _player_measures(perf, w, by).orderBy(F.col("runs_scored").desc(), *by)
 
-def average_margins(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
-    """Mean winning margin in runs and in wickets per season (nulls skipped)."""
-    agg = filtered_matches(w, f).groupBy("season").agg(
+
+def average_margins(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = SEASON) -> DataFrame:
+    """Mean winning margin in runs and in wickets (nulls skipped); ``by`` as in :func:`scoring_measures`."""
+    agg = _matches(w, f, by).groupBy(*by).agg(
         F.avg("win_by_runs").alias("avg_win_by_runs"),
         F.avg("win_by_wickets").alias("avg_win_by_wickets"),
     )
-    return _season_order(agg)
+    return _in_order(agg, by)
 
 
-def toss_advantage(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
-    """Per season: matches, matches won by the toss winner, and that share."""
-    agg = filtered_matches(w, f).groupBy("season").agg(
+def toss_advantage(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = SEASON) -> DataFrame:
+    """Matches, matches won by the toss winner, and that share; ``by`` as in :func:`scoring_measures`."""
+    agg = _matches(w, f, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("toss_winner") == F.col("match_winner")).alias("toss_wins_by_winner"),
     )
-    return _season_order(agg.select("*", _zero_ratio("toss_wins_by_winner", "matches").alias("toss_advantage")))
+    return _in_order(agg.select("*", _zero_ratio("toss_wins_by_winner", "matches").alias("toss_advantage")), by)
 
 
 def high_scoring_matches(w: Warehouse, f: Filters = NO_FILTERS, threshold: int = 350) -> DataFrame:
@@ -195,18 +227,13 @@ def top_teams(w: Warehouse, f: Filters = NO_FILTERS, n: int = 5) -> DataFrame:
 
 def team_wins_by_season(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Wins per team and season for every team-season with a filtered match."""
-    m = filtered_matches(w, f).select("match_id", "season")
-    return (
-        w.bridge_match_team.join(m, "match_id")
-        .groupBy("team_name", "season").agg(F.sum("is_win").cast("bigint").alias("wins"))
-    )
+    return filtered_sides(w, f).groupBy("team_name", "season").agg(F.sum("is_win").cast("bigint").alias("wins"))
 
 
 def head_to_head_matrix(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Matches, wins and unrounded win fraction for every ordered pair of teams that met."""
-    m = filtered_matches(w, f).select("match_id")
     agg = (
-        w.bridge_match_team.join(m, "match_id", "left_semi")
+        filtered_sides(w, f)
         .groupBy("team_name", "opponent")
         .agg(F.count(F.lit(1)).alias("matches"), F.sum("is_win").cast("bigint").alias("wins"))
     )
@@ -215,8 +242,7 @@ def head_to_head_matrix(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
 
 def team_profile(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Per team: matches, wins, losses, own regular-innings runs per match, latest season."""
-    m = filtered_matches(w, f).select("match_id", "season", "match_winner")
-    sides = w.bridge_match_team.select("match_id", "team_name", "is_win").join(m, "match_id")
+    sides = filtered_sides(w, f)
     own = (
         w.fact_deliveries.where(~F.col("is_super_over"))
         .groupBy("match_id", F.col("batting_team").alias("team_name"))
@@ -266,7 +292,7 @@ def match_detail(w: Warehouse, match: str | DataFrame) -> DataFrame:
     ``match`` is a match id or a frame of ``match_id`` values (for example the
     top row of :func:`crease.plans.dashboard.top_scoring_matches`).
     """
-    balls = w.balls
+    balls = w.fact_deliveries
     if isinstance(match, str):
         balls = balls.where(F.col("match_id") == match)
     else:
@@ -274,35 +300,10 @@ def match_detail(w: Warehouse, match: str | DataFrame) -> DataFrame:
     return balls.select(*MATCH_DETAIL_COLUMNS).orderBy("innings_number", "over_number", "ball_number")
 
 
-@dataclass(frozen=True)
-class Slicers:
-    """Report slicers of the player comparison page."""
-
-    season_from: str | None = None
-    season_to: str | None = None
-    winner: str | None = None
-    toss_decision: str | None = None
-    result_type: str | None = None
-    min_balls_faced: int = 0
-    min_balls_bowled: int = 0
-
-
-def player_comparison(w: Warehouse, s: Slicers = Slicers()) -> DataFrame:
-    """Player measures over matches kept by the slicers; ball minimums apply after aggregation."""
-    m = w.fact_matches
-    y = season_year("season")
-    if s.season_from is not None:
-        m = m.where(y >= season_year(F.lit(s.season_from)))
-    if s.season_to is not None:
-        m = m.where(y <= season_year(F.lit(s.season_to)))
-    if s.winner is not None:
-        m = m.where(F.col("match_winner") == s.winner)
-    if s.toss_decision is not None:
-        m = m.where(F.col("toss_decision") == s.toss_decision)
-    if s.result_type is not None:
-        m = m.where(F.col("result_type") == s.result_type)
-    perf = w.fact_player_performance.join(m.select("match_id"), "match_id", "left_semi")
-    out = _player_measures(perf, w).where(
-        (F.col("balls_faced") >= s.min_balls_faced) & (F.col("balls_bowled") >= s.min_balls_bowled)
+def player_comparison(
+    w: Warehouse, f: Filters = NO_FILTERS, min_balls_faced: int = 0, min_balls_bowled: int = 0
+) -> DataFrame:
+    """Player measures over the filtered matches; ball minimums apply after aggregation."""
+    return player_measures(w, f).where(
+        (F.col("balls_faced") >= min_balls_faced) & (F.col("balls_bowled") >= min_balls_bowled)
     )
-    return out.orderBy(F.col("runs_scored").desc(), F.col("player_name").asc())

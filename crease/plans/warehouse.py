@@ -41,7 +41,7 @@ WRITERS = 4
 BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "docs": lambda w: stg.current_documents(w.raw.matches),
     "latest_match_revisions": lambda w: stg.latest_match_revisions(w.raw.matches),
-    "stg_matches": lambda w: stg.stg_matches(w.docs),
+    "stg_matches": lambda w: stg.stg_matches(w.raw.matches),
     "stg_deliveries": lambda w: w.balls.select(*stg.STG_DELIVERY_COLUMNS),
     "stg_players": lambda w: stg.stg_players(w.raw.players, w.raw.matches),
     "stg_teams": lambda w: stg.stg_teams(w.raw.teams),
@@ -60,7 +60,7 @@ BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "fact_player_performance": lambda w: marts.fact_player_performance(w.performance),
     "fact_season_results": lambda w: marts.fact_season_results(w.results, w.dim_season),
     "bridge_match_team": lambda w: marts.bridge_match_team(w.results),
-    "bridge_player_match_team": lambda w: marts.bridge_player_match_team(w.docs),
+    "bridge_player_match_team": lambda w: marts.bridge_player_match_team(stg.current_rosters(w.raw.matches)),
 }
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from crease import jobs
 from crease.functions.schemas import ENVELOPE
+from crease.plans import dashboard as dash
+from crease.plans import measures as ms
 from crease.plans.warehouse import MART_TABLES, Warehouse
 from crease.sources.raw import RawZone
 from crease.streaming import current_matches as current
@@ -105,6 +107,13 @@ def test_refresh_warehouse_writes_every_mart(spark, folder):
     assert again == counts
     back = Warehouse.from_marts(spark, out)
     assert back.fact_matches.count() == counts["fact_matches"]
+    pages = [
+        dash.filter_options, dash.overview_counts, dash.team_standings, dash.head_to_head, dash.player_stats, dash.match_results,
+        dash.top_scoring_matches, dash.season_trends, dash.season_champions, ms.scoring_measures, ms.leaders, ms.player_measures,
+        ms.data_coverage, ms.team_profile, lambda w: ms.match_detail(w, dash.top_scoring_matches(w, n=1)),
+    ]
+    for page in pages:
+        assert page(back).collect() == page(w).collect()
 
 
 def test_approx_counts_within_five_percent(spark, folder):

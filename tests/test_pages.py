@@ -67,6 +67,41 @@ def test_leaders_of_a_season(w):
     assert best["2025"] == (11, "Noor", 1, "Oki")
 
 
+def test_measures_on_other_axes(w):
+    total = ms.scoring_measures(w, by=()).first()
+    assert (total.matches, total.total_runs, total.total_wickets, total.deliveries) == (4, 14, 1, 6)
+    assert total.runs_per_match == 3.5
+    per_team = {r.team_name: (r.matches, r.total_runs, r.runs_per_match) for r in ms.scoring_measures(w, by=["team_name"]).collect()}
+    assert per_team == {C: (3, 11, 11 / 3), D: (3, 8, 8 / 3), E: (2, 9, 4.5)}
+    best = ms.leaders(w, by=()).first()
+    assert (best.top_runs, best.run_leaders, best.top_wickets, best.wicket_leaders) == (11, "Noor", 1, "Oki")
+    assert {r.team_name: r.run_leaders for r in ms.leaders(w, by=["team_name"]).collect()} == {C: "Noor", D: "Quin", E: "Rui"}
+    rivals = {(r.team_name, r.opponent): r.team_wins for r in ms.team_measures(w, by=["team_name", "opponent"]).collect()}
+    assert rivals == {(C, D): 1, (D, C): 0, (D, E): 0, (E, D): 1, (E, C): 0, (C, E): 1}
+    runs = {(r.player_name, r.season): r.runs_scored for r in ms.player_measures(w, by=["player_name", "season"]).collect()}
+    assert runs[("Noor", "2025")] == 11
+    margins = ms.average_margins(w, by=()).first()
+    assert (margins.avg_win_by_runs, margins.avg_win_by_wickets) == (8.0, 5.0)
+    assert {r.venue: r.toss_advantage for r in ms.toss_advantage(w, by=["venue"]).collect()} == {"Lake": 0.5, "Hill": 0.0}
+
+
+@pytest.mark.parametrize("chosen, left", [
+    ({"season_from": "2026"}, {"g4"}),
+    ({"season_to": "2025"}, {"g1", "g2", "g3"}),
+    ({"winner": C}, {"g1", "g3"}),
+    ({"winner": C, "venue": "Hill"}, set()),
+    ({"toss_decision": "field"}, set()),
+    ({"result_type": "no result"}, {"g4"}),
+])
+def test_slicers(w, chosen, left):
+    assert {r.match_id for r in dash.match_results(w, Filters(**chosen)).collect()} == left
+
+
+def test_player_comparison_applies_minimums_to_sums(w):
+    assert [r.player_name for r in ms.player_comparison(w, Filters(winner=C), min_balls_faced=3).collect()] == ["Noor"]
+    assert {r.player_name for r in ms.player_comparison(w, min_balls_bowled=2).collect()} == {"Pim", "Rui"}
+
+
 def _with(w: Warehouse, **tables) -> Warehouse:
     out = Warehouse(w.raw)
     for name, df in tables.items():

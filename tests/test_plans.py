@@ -65,6 +65,16 @@ def test_scans_touch_only_the_tables_they_need(spark, folder):
     assert "raw_teams" in plan and "raw_matches" not in plan
 
 
+@pytest.mark.parametrize("job", [jobs.toss_decisions, jobs.team_standings, jobs.dim_match, jobs.bridge_player_match_team])
+def test_match_queries_read_once_and_shuffle_no_documents(spark, folder, job, capsys):
+    df = job(spark, folder)
+    assert _plan(df).count("FileScan") == 1
+    df.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    exchanges = [n for n in nodes if ") Exchange\n" in n]
+    assert exchanges and not [n for n in exchanges if "raw_payload" in n]
+
+
 @pytest.mark.parametrize("job", [jobs.match_revisions, jobs.revision_impact])
 def test_revision_history_shuffles_no_documents(spark, folder, job):
     lines = _plan(job(spark, folder)).splitlines()
