@@ -31,8 +31,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their target weights."""
-    return mixture.mixed_documents(docs, weights=(5, 2, 1), share=1.5, most=2.0)
+    """Documents repeated, left out or cut so that sources reach their target weights, in mixed order."""
+    mixed = mixture.mixed_documents(docs, weights=(5, 2, 1), share=1.5, most=2.0)
+    return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -8,12 +8,13 @@ it has starts over. Everything is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 #: 2**32 over the golden ratio: its multiples modulo 2**32 are the sequence's points.
 GOLDEN = 2654435769
 CELLS = 1024
@@ -39,6 +40,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return sizes.withColumn("level", level).select("source", "source_no", "source_size", F.least(cap, F.max("level").over(every) * F.col("weight")).alias("target"))
 
 
+def _block_count(targets: DataFrame, block_words: int) -> int:
+    return targets.agg(F.coalesce(F.sum(F.ceil(F.round("target").cast("long") / block_words)), F.lit(0))).first()[0]
+
+
 def _slots(targets: DataFrame, count: int) -> DataFrame:
     """Schedule positions: ``source_no``, ``block`` (the source's how-manieth) and ``slot``."""
     to = F.sum("target").over(Window.orderBy("source_no")) / F.sum("target").over(Window.partitionBy())
@@ -54,14 +59,28 @@ def _slots(targets: DataFrame, count: int) -> DataFrame:
     return slots.withColumn("rank", rank).join(runs, ["source_no", "run"]).select("source_no", (F.col("before") + F.col("rank") - 1).alias("block"), "slot")
 
 
-def _stream_positions(rows: DataFrame) -> DataFrame:
-    """Adds ``start``: words of the same source that come before the document in shuffled order."""
-    rows = rows.withColumn("draw", F.xxhash64("doc_id", F.lit("mixture"))).withColumn("part", F.shiftrightunsigned("draw", 52))
+def _sized(documents: DataFrame, id_column: str, text_column: str, source_column: str, *others: Column) -> DataFrame:
+    """``doc_id``, ``source`` and ``size``, the ``draw`` that shuffles documents and the ``part`` of all draws that it is in."""
+    size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), size.alias("size"), *others)
+    return rows.withColumn("draw", F.xxhash64("doc_id", F.lit("mixture"))).withColumn("part", F.shiftrightunsigned("draw", 52))
+
+
+def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    return rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+
+
+def _parts(rows: DataFrame) -> DataFrame:
+    """Words ``held`` by each part of a source, and by the parts before it (``offset``)."""
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("source_no", "part").agg(F.sum("size").alias("held")).withColumn("offset", F.coalesce(F.sum("held").over(before), F.lit(0)))
-    inside = Window.partitionBy("source_no", "part").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy("source_no", "part").agg(F.sum("size").alias("held")).withColumn("offset", F.coalesce(F.sum("held").over(before), F.lit(0)))
+
+
+def _stream_positions(rows: DataFrame, parts: DataFrame, *ties: str) -> DataFrame:
+    """Adds ``start``: words of the same source that come before the document in shuffled order."""
+    inside = Window.partitionBy("source_no", "part").orderBy("draw", "doc_id", "size", *ties).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    return rows.join(parts, ["source_no", "part"]).withColumn("start", F.col("offset") + F.col("inside")).drop("draw", "part", "held", "offset", "inside")
+    return rows.join(parts, ["source_no", "part"]).withColumn("start", F.col("offset") + F.col("inside")).drop("part", "held", "offset", "inside")
 
 
 def mix_sources(
@@ -85,11 +104,10 @@ def mix_sources(
     own. Repeated rows count each. Other columns are ignored; an empty table gives an
     empty result. The same table gives the same mix on every run.
     """
-    own = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    own = saved(own.withColumn("row", F.monotonically_increasing_id()), "sizes")
+    own = saved(_sized(documents, id_column, text_column, source_column, F.monotonically_increasing_id().alias("row")), "sizes")
     targets = saved(source_targets(own.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
-    rows = own.join(targets, own["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    rows = saved(_stream_positions(rows), "positions")
+    rows = _with_targets(own, targets)
+    rows = saved(_stream_positions(rows, _parts(rows)), "positions")
 
     target = F.round("target").cast("long")
     begin = F.col("start") + F.col("pass") * F.col("source_size")
@@ -99,7 +117,7 @@ def mix_sources(
     parts = passes.select("row", "source_no", "begin", "end", F.explode(F.sequence(block_of(F.col("begin")), block_of(F.col("end") - 1))).alias("block"))
     words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
 
-    count = targets.agg(F.coalesce(F.sum(F.ceil(target / block_words)), F.lit(0))).first()[0]
+    count = _block_count(targets, block_words)
     slots = saved(_slots(targets, count), "slots")
     # The sequence may give a source a few slots less than it has blocks; those close the schedule.
     slot = F.coalesce("slot", F.lit(count) + F.col("block"))
@@ -108,12 +126,46 @@ def mix_sources(
     return rows.join(taken, "row", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), copies.alias("copies"), "first_slot")
 
 
-def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **mix) -> DataFrame:
-    """``documents`` as often as each starts in the mix of ``mix_sources``: not at all, once or twice.
+def mixed_documents(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most: float = 2.0,
+    block_words: int = 8192,
+) -> DataFrame:
+    """The mix of ``mix_sources`` itself: its documents in the order of the schedule.
 
-    Rows with one id appear as often as the one that the mix takes most.
+    A document has a row for each time that it starts in the mix, at the slot of the block
+    in which it starts, so a repeated document comes again where its source starts over.
+    Texts stay whole, but the one in which a source reaches its target ends there, after
+    a word. Repeated rows count each. All columns are kept.
     """
-    taken = mix_sources(documents, id_column, text_column, source_column, **mix).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    taken = saved(taken.where("mixed_copies > 0"), "copies")
-    rows = documents.join(taken, documents[id_column].eqNullSafe(taken["mixed_id"]))
-    return rows.select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), "mixed_copies")).alias("mixed_copy")).drop("mixed_copy")
+    own = saved(_sized(documents, id_column, text_column, source_column), "sizes")
+    targets = saved(source_targets(own.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
+    count = _block_count(targets, block_words)
+    block_of = lambda at: F.floor(at / block_words)
+
+    # Each part of a source brings the slots of its blocks along. Texts meet them where they
+    # are put in shuffled order, and move only once more, to their place in the schedule.
+    parts = saved(_parts(_with_targets(own, targets)), "parts")
+    sizes = targets.select("source_no", "source_size", F.explode(F.array(F.lit(0), F.lit(1))).alias("pass"))
+    first = F.col("offset") + F.col("pass") * F.col("source_size")
+    blocks = parts.join(sizes, "source_no").select("source_no", "part", F.explode(F.sequence(block_of(first), block_of(first + F.col("held")))).alias("block")).distinct()
+    slots = blocks.join(_slots(targets, count), ["source_no", "block"]).groupBy("source_no", "part").agg(F.map_from_entries(F.collect_list(F.struct("block", "slot"))).alias("slots"))
+    parts = saved(parts.join(slots, ["source_no", "part"], "left"), "slots")
+
+    rows = _sized(documents, id_column, text_column, source_column, F.struct("*").alias("document"), F.xxhash64(text_column).alias("text_hash"))
+    rows = _stream_positions(_with_targets(rows, targets), parts, "text_hash")
+    target = F.round("target").cast("long")
+    begin = F.col("start") + F.col("pass") * F.col("source_size")
+    rows = rows.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("pass")).withColumn("begin", begin).where(F.col("begin") < target)
+    slot = F.coalesce(F.col("slots")[block_of(F.col("begin"))], F.lit(count) + block_of(F.col("begin")))
+
+    text, left = F.col("document")[text_column], target - F.col("begin")
+    words = F.slice(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)), F.lit(1), left.cast("int"))
+    text = F.when(left < F.col("size"), F.array_join(words, "")).otherwise(text)
+    rows = rows.select(F.col("document").withField(text_column, text).alias("document"), slot.alias("slot"), "source_no", "begin", "draw")
+    return rows.orderBy("slot", "source_no", "begin", "draw").select("document.*")

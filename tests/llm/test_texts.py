@@ -115,6 +115,40 @@ def test_mixture_reaches_its_targets(documents):
     assert max(free.values()) == pytest.approx(min(free.values()))
 
 
+def test_mixed_documents_follow_the_schedule(documents):
+    plan = mixture.mix_sources(documents, block_words=100).collect()
+    rows = mixture.mixed_documents(documents, block_words=100).collect()
+    taken, copies, whole = Counter(), Counter(), {(r.doc_id, r.text) for r in documents.collect()}
+    for r in plan:
+        taken[r.doc_id] += r.taken
+        copies[r.doc_id] += r.copies
+    words = Counter()
+    for r in rows:
+        words[r.doc_id] += len(words_of(r.text))
+    assert +words == +taken and Counter(r.doc_id for r in rows) == +copies
+    assert sum((r.doc_id, r.text) not in whole for r in rows) <= len({r.source for r in plan})
+    ids = Counter(r.doc_id for r in plan)
+    slot = {r.doc_id: r.first_slot for r in plan if ids[r.doc_id] == 1 and r.size}
+    order = [slot[i] for i in dict.fromkeys(r.doc_id for r in rows) if i in slot]
+    assert order == sorted(order)
+
+
+def test_mixture_cuts_a_long_document_and_parts_its_copies(spark):
+    long = [(0, "a", " ".join(f"w{k}" for k in range(90_000)))] + [(k, "a", "\tone  two" * 500) for k in range(1, 11)]
+    rows = mixture.mixed_documents(spark.createDataFrame(long, "doc_id long, source string, text string"), share=0.5).collect()
+    texts = {i: text for i, _, text in long}
+    assert sum(len(words_of(r.text)) for r in rows) == 50_000
+    assert all(texts[r.doc_id].startswith(r.text) for r in rows)
+
+    short = spark.createDataFrame([(k, "ab"[k % 2], "word " * 50) for k in range(400)], "doc_id long, source string, text string")
+    rows = mixture.mixed_documents(short, weights=(1, 1), share=2.0, block_words=100).collect()
+    places = {}
+    for k, r in enumerate(rows):
+        places.setdefault(r.doc_id, []).append(k)
+    assert len(rows) == 800 and all(b - a > 300 for a, b in places.values())
+    assert all(40 < sum(r.source == "a" for r in rows[k : k + 100]) < 60 for k in range(0, 800, 100))
+
+
 def test_packing_is_a_round_trip(documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack_documents(documents).collect()
@@ -178,4 +212,5 @@ def test_empty_tables(documents):
     assert overlap_join.overlap_groups(none).count() == 0
     assert substring_dedup.remove_repeated(none).count() == 0
     assert mixture.mix_sources(none).count() == 0
+    assert mixture.mixed_documents(none).count() == 0
     assert packing.pack_documents(none).count() == 0
