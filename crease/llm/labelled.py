@@ -11,7 +11,7 @@ SAMPLE = 8000
 
 
 def held_out(doc_id: Column) -> Column:
-    """One document in five, by a checksum of its id; never learnt from."""
+    """One document in five, by a checksum of its id; its label is never learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 

@@ -1,7 +1,7 @@
 """Document quality from random-indexing word vectors and a small neural network.
 
 Every word has a fixed random index vector. A word's own vector adds up the index
-vectors of its neighbours in the training texts; words that those hardly hold share the
+vectors of its neighbours in all documents; words that those hardly hold share the
 vector of their form (ending, case, length). A document is the mean of its word vectors,
 with the mean of its neighbouring index vectors multiplied, which shows repetition. A
 two-layer network turns that into a probability, whose temperature is set on texts that
@@ -25,6 +25,8 @@ SIZE = 32
 #: Rows for known words and for word forms, and how often a known word occurs at least.
 KNOWN, FORMS, OFTEN = 1 << 16, 1 << 12, 20
 HIDDEN, ROUNDS, BATCH = 24, 60, 256
+#: Slices in which tasks pass on their sums.
+SLICES = 64
 
 _index = np.random.default_rng(11).choice(np.array([-1, 0, 1], np.float32), (1 << 12, SIZE), p=[0.25, 0.5, 0.25])
 
@@ -39,6 +41,11 @@ def _form(words: WordSlice) -> np.ndarray:
     return (mix(last * np.uint64(64) + (capitals * 8 + length).astype(np.uint64)) % np.uint64(FORMS)).astype(np.int64)
 
 
+def _rows(words: WordSlice, known: np.ndarray) -> np.ndarray:
+    own = (words.hashes % np.uint64(KNOWN)).astype(np.int64)
+    return np.where(known[own], own, KNOWN + _form(words))
+
+
 def _means(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Mean of each text's rows; zero for a text without words."""
     out = np.zeros((len(starts) - 1, values.shape[1]), np.float32)
@@ -57,16 +64,12 @@ class QualityModel:
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, float]
     temperature: float
 
-    def rows(self, words: WordSlice) -> np.ndarray:
-        own = (words.hashes % np.uint64(KNOWN)).astype(np.int64)
-        return np.where(self.known[own], own, KNOWN + _form(words))
-
     def features(self, words: WordSlice) -> np.ndarray:
         index = _index[(words.hashes >> np.uint64(52)).astype(np.int64)]
         pairs = np.zeros_like(index)
         pairs[:-1] = index[:-1] * index[1:]
         size = np.log1p(np.diff(words.starts)).astype(np.float32)[:, None]
-        return np.concatenate([_means(self.vectors[self.rows(words)], words.starts), _means(pairs, words.starts), size], axis=1)
+        return np.concatenate([_means(self.vectors[_rows(words, self.known)], words.starts), _means(pairs, words.starts), size], axis=1)
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
@@ -76,24 +79,63 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(self.features(words)) / self.temperature, -30, 30)))
 
 
-def _word_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.zeros(KNOWN, np.int64)
-    for words in word_slices(texts):
-        counts += np.bincount((words.hashes % np.uint64(KNOWN)).astype(np.int64), minlength=KNOWN)
-    model = QualityModel(counts >= OFTEN, np.zeros((0, SIZE)), np.zeros(0), np.ones(0), (), 1.0)
-    vectors = np.zeros((KNOWN + FORMS, SIZE), np.float32)
-    for words in word_slices(texts):
-        rows, text = model.rows(words), words.row_of_word()
-        index = _index[rows % len(_index)]
-        near = np.zeros_like(index)
-        same = (text[1:] == text[:-1])[:, None]
-        near[:-1] += index[1:] * same
-        near[1:] += index[:-1] * same
-        order = np.argsort(rows, kind="stable")
-        heads = np.flatnonzero(np.diff(rows[order], prepend=-1))
+def _add_counts(total: np.ndarray, words: WordSlice) -> None:
+    total += np.bincount((words.hashes % np.uint64(KNOWN)).astype(np.int64), minlength=KNOWN)
+
+
+def _add_neighbours(known: np.ndarray):
+    def add(total: np.ndarray, words: WordSlice) -> None:
+        """Adds each word's neighbours to its row, every distinct pair once with its count."""
+        rows, text = _rows(words, known), words.row_of_word()
+        same = text[1:] == text[:-1]
+        left, right = rows[:-1][same], rows[1:][same]
+        pairs, counts = np.unique(np.concatenate([left * len(_index) + right % len(_index), right * len(_index) + left % len(_index)]), return_counts=True)
+        row = pairs // len(_index)
+        heads = np.flatnonzero(np.diff(row, prepend=-1))
         if len(heads):
-            vectors[rows[order][heads]] += np.add.reduceat(near[order], heads, axis=0)
-    return model.known, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+            near = _index[pairs % len(_index)] * counts[:, None].astype(np.float32)
+            total.reshape(-1, SIZE)[row[heads]] += np.add.reduceat(near, heads, axis=0).astype(np.int64)
+
+    return add
+
+
+def _sum_over(texts: DataFrame, add, size: int) -> np.ndarray:
+    """What ``add`` adds to ``size`` whole numbers for the words of all texts.
+
+    Each task sums up its own texts; the sums are then added slice by slice, also in tasks.
+    """
+    bounds = np.linspace(0, size, SLICES + 1).astype(int).tolist()
+
+    def batch_of(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slice", "sums"])
+
+    def own(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for words in word_slices(batch.column(0)):
+                add(total, words)
+        yield batch_of({k: total[a:b] for k, (a, b) in enumerate(zip(bounds, bounds[1:]))})
+
+    def together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(part.as_buffer(), np.int64)
+        yield batch_of(sums)
+
+    schema = "slice int, sums binary"
+    found = texts.mapInArrow(own, schema).repartition("slice").mapInArrow(together, schema).toArrow()
+    total = np.zeros(size, np.int64)
+    for k, part in zip(found.column(0).to_pylist(), found.column(1)):
+        total[bounds[k] : bounds[k + 1]] += np.frombuffer(part.as_buffer(), np.int64)
+    return total
+
+
+def word_vectors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """From all rows of a single text column: which words have a vector of their own, and all vectors."""
+    known = _sum_over(texts, _add_counts, KNOWN) >= OFTEN
+    vectors = _sum_over(texts, _add_neighbours(known), (KNOWN + FORMS) * SIZE).reshape(-1, SIZE).astype(np.float32)
+    return known, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
 
 def _train(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -114,12 +156,11 @@ def _train(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return params[0], params[1], params[2], float(params[3][0])
 
 
-def fit_quality(texts: pa.Array, labels: np.ndarray) -> QualityModel:
+def fit_quality(texts: pa.Array, labels: np.ndarray, known: np.ndarray, vectors: np.ndarray) -> QualityModel:
     """Fits on four texts in five and sets the temperature on the others.
 
     Without texts of both labels, every score is the share of label 1 (a half if there is none).
     """
-    known, vectors = _word_vectors(texts)
     model = QualityModel(known, vectors, np.zeros(2 * SIZE + 1), np.ones(2 * SIZE + 1), (), 1.0)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(labels) < 10 or labels.min() == labels.max():
@@ -149,13 +190,14 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     """One row per document: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
 
     ``score`` is the probability that a document is labelled 1, from its whole text alone;
-    ``predicted`` is 1 from ``threshold`` on. The model is fitted on up to ``sample``
-    labelled documents, without those held out. Null and empty texts are scored as texts
+    ``predicted`` is 1 from ``threshold`` on. Word vectors come from all documents, without
+    labels; the model is fitted on up to ``sample`` labelled ones, without those held out. Null and empty texts are scored as texts
     without words. Repeated rows stay repeated; other columns are ignored; null labels and
     labels other than 0 and 1 are skipped.
     """
     data = training_sample(documents, labels, label_column, id_column, text_column, sample)
-    model = fit_quality(data.column("text").combine_chunks(), data.column("label").to_numpy())
+    known, vectors = word_vectors(documents.select(F.col(text_column).cast("string").alias("text")))
+    model = fit_quality(data.column("text").combine_chunks(), data.column("label").to_numpy(), known, vectors)
     model = documents.sparkSession.sparkContext.broadcast(model)
     own = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     scored = own.mapInArrow(_score(model), "doc_id long, score double")
