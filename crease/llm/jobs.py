@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import archive, mixture, nearest, overlap_join, packing, quality, substring_dedup, toxicity, url_filter, vector_dedup
+from crease.llm import archive, infill, language, mixture, nearest, overlap_join, packing, quality, substring_dedup, toxicity, url_filter, vector_dedup
 from crease.llm.storage import table
 from crease.session import scratch_folder
 
@@ -70,3 +70,13 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score and toxic spans of every document."""
     return toxicity.score_toxicity(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language that every document's n-grams are ranked like."""
+    return language.identify_languages(table(spark, tables, "documents"))
+
+
+def infilled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the output and of the restored text."""
+    return infill.infill_report(infill.infill_pieces(table(spark, tables, "documents")))
