@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.labelled import SAMPLE, held_out, training_sample
+from crease.llm.labelled import SAMPLE, fitted, held_out, training_sample
 from crease.llm.words import WordSlice, mix, word_slices
 
 SIZE = 32
@@ -191,13 +192,14 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
 
     ``score`` is the probability that a document is labelled 1, from its whole text alone;
     ``predicted`` is 1 from ``threshold`` on. Word vectors come from all documents, without
-    labels; the model is fitted on up to ``sample`` labelled ones, without those held out. Null and empty texts are scored as texts
-    without words. Repeated rows stay repeated; other columns are ignored; null labels and
-    labels other than 0 and 1 are skipped.
+    labels; the model is fitted on up to ``sample`` labelled ones, without those held out, in one
+    task. Null and empty texts are scored as texts without words. Repeated rows stay repeated;
+    other columns are ignored; null labels and labels other than 0 and 1 are skipped. An empty
+    table gives an empty result.
     """
-    data = training_sample(documents, labels, label_column, id_column, text_column, sample)
     known, vectors = word_vectors(documents.select(F.col(text_column).cast("string").alias("text")))
-    model = fit_quality(data.column("text").combine_chunks(), data.column("label").to_numpy(), known, vectors)
+    data = training_sample(documents, labels, label_column, id_column, text_column, sample)
+    model = fitted(data, partial(fit_quality, known=known, vectors=vectors))
     model = documents.sparkSession.sparkContext.broadcast(model)
     own = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     scored = own.mapInArrow(_score(model), "doc_id long, score double")

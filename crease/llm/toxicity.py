@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.labelled import SAMPLE, held_out, training_sample
+from crease.llm.labelled import SAMPLE, fitted, held_out, training_sample
 from crease.llm.words import WordSlice, mix, word_slices
 
 #: Bytes of a word's beginning that are features beside the whole word.
@@ -29,6 +29,8 @@ BEGINNINGS = (4, 5, 6)
 WEIGHTS = 1 << 19
 ROUNDS = 40
 CHUNK = 256
+#: Clean texts that the field learns from, for each toxic one.
+OTHERS = 1
 
 
 def token_features(words: WordSlice) -> list[np.ndarray]:
@@ -171,10 +173,11 @@ def fit_field(model: ToxicityModel, tokens: Tokens, y: np.ndarray) -> None:
             model.weights += 0.5 * g / np.sqrt(squares + 1e-2)
 
 
-def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Labels tokens, fits the field on the toxic texts and as many others, then the document score on all.
+def fit_toxicity(texts: pa.Array, labels: np.ndarray, others: int = OTHERS) -> ToxicityModel:
+    """Labels tokens and fits the field, then the document score on all texts.
 
-    Without texts of both labels, every score is the share of toxic texts.
+    The field learns from the toxic texts and up to ``others`` times as many clean ones, at
+    least 50. Without texts of both labels, every score is the share of toxic texts.
     """
     model = ToxicityModel()
     share = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -187,7 +190,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     y = toxic_tokens(tokens.features, tokens.hashes, np.repeat(labels == 1, np.diff(tokens.starts)))
     clean = np.flatnonzero(labels == 0)
     chosen = labels == 1
-    chosen[clean[: max(50, np.count_nonzero(chosen))]] = True
+    chosen[clean[: max(50, others * np.count_nonzero(chosen))]] = True
     part, rows = tokens.subset(chosen)
     y = y[rows].astype(np.float64)
     del tokens, rows
@@ -223,8 +226,7 @@ def _score(model):
 
 
 def _fitted(documents: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, sample: int):
-    data = training_sample(documents, labels, label_column, id_column, text_column, sample)
-    model = fit_toxicity(data.column("text").combine_chunks(), data.column("label").to_numpy())
+    model = fitted(training_sample(documents, labels, label_column, id_column, text_column, sample), fit_toxicity)
     return documents.sparkSession.sparkContext.broadcast(model)
 
 
@@ -234,9 +236,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     ``score`` is the probability that a document is labelled toxic, from its whole text
     alone; ``predicted`` is 1 from ``threshold`` on. ``spans`` has the UTF-8 byte offsets
     of the words that are likelier toxic than not. The model is fitted on up to ``sample``
-    labelled documents, without those held out. Null and empty texts have no words and no
-    spans. Repeated rows stay repeated; other columns are ignored; null labels and labels
-    other than 0 and 1 are skipped.
+    labelled documents, without those held out, in one task. Null and empty texts have no
+    words and no spans. Repeated rows stay repeated; other columns are ignored; null labels
+    and labels other than 0 and 1 are skipped. An empty table gives an empty result.
     """
     model = _fitted(documents, labels, id_column, text_column, label_column, sample)
     own = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
@@ -245,15 +247,19 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:
-    """The documents that ``score_toxicity`` doesn't predict to be toxic, with all their columns."""
+    """The documents that ``score_toxicity`` doesn't predict to be toxic, with all their columns.
+
+    Texts without words stay, and so does every text if the labels taught no toxic word.
+    """
     model = _fitted(documents, labels, id_column, text_column, label_column, sample)
     at = documents.columns.index(text_column)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [np.zeros(0)]
+            stay = [np.zeros(0, bool)]
             for words in word_slices(batch.column(at), fold=True, punctuation=False):
-                scores.append(model.value.scores(model.value.summed(model.value.tokens(words), words.starts)))
-            yield batch.filter(pa.array(np.concatenate(scores) < threshold))
+                scores = model.value.scores(model.value.summed(model.value.tokens(words), words.starts))
+                stay.append((scores < threshold) | (np.diff(words.starts) == 0) | ~model.value.weights.any())
+            yield batch.filter(pa.array(np.concatenate(stay)))
 
     return documents.mapInArrow(keep, documents.schema)

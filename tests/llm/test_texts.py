@@ -6,11 +6,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crease.llm import mixture, overlap_join, packing, quality, substring_dedup, toxicity
 from crease.llm.fm_index import FMIndex
 from crease.llm.graph import components
+from crease.llm.labelled import fitted, training_sample
 from crease.llm.words import word_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -219,11 +221,36 @@ def test_word_vectors_come_from_all_documents(spark, monkeypatch):
     assert np.allclose(vectors[row["common"]], near / np.linalg.norm(near), atol=1e-5)
 
     used = []
-    fit = quality.fit_quality
-    monkeypatch.setattr(quality, "fit_quality", lambda *given: used.append(given[2]) or fit(*given))
+    fitted = quality.fitted
+    monkeypatch.setattr(quality, "fitted", lambda *given: used.append(fitted(*given)) or used[-1])
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
     assert quality.score_quality(rows, labels).count() == len(texts)
-    assert used[0][row["common"]]
+    assert used[0].known[row["common"]]
+
+
+def test_a_sample_is_bounded_in_rows_and_bytes(spark):
+    texts = spark.createDataFrame([(k, "x" * 90) for k in range(60)] + [(60, "y" * 5000), (61, None), (0, "x" * 90)], "doc_id long, text string")
+    labels = texts.select("doc_id", F.lit(1).alias("toxic"))
+    sample = lambda **bounds: [r.text for r in training_sample(texts, labels, "toxic", **bounds).collect()]
+    assert 40 < len(sample()) < 62 and len(sample(most=7)) == 7
+    some = sample(most_bytes=9000)
+    assert set(some) - {None} == {"x" * 90} and 40 < len(some) < 62
+    assert fitted(training_sample(texts, labels, "toxic"), lambda texts, y: (len(texts), int(y.sum()))) == (len(sample()),) * 2
+
+
+def test_toxic_documents_go_and_others_stay_as_they_are(spark):
+    """Made-up texts: rude ones hold a word of one stem."""
+    rng = np.random.default_rng(5)
+    plain = lambda: " ".join(f"{a}{b}" for a, b in zip(rng.choice(["ba", "ke", "lo", "mi", "nu"], 40), rng.choice(["ra", "se", "ti", "vo"], 40)))
+    rows = [(k, plain() + (" grubbish " if k % 3 == 0 else " ") + plain(), "x") for k in range(300)] + [(900, None, None), (901, "", "y")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, score string").repartition(2)
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    left = toxicity.without_toxic(texts, labels)
+    assert left.columns == texts.columns
+    assert sorted(map(tuple, left.collect())) == sorted(r for r in rows if r[0] >= 900 or r[0] % 3)
+    # Labels that teach nothing drop nothing.
+    assert toxicity.without_toxic(texts, labels.where("toxic = 1")).count() == len(rows)
+    assert toxicity.without_toxic(texts.limit(0), labels).count() == 0
 
 
 def test_empty_tables(documents):
