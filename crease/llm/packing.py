@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +35,20 @@ WORDS_KEPT = 400_000
 class Words:
     """Token ids of texts, tokenized word by word.
 
-    No token spans a space, so a text's ids are those of its space-separated parts. The
-    ids of up to ``WORDS_KEPT`` parts are remembered.
+    No token spans a space, so a text's ids are those of its space-separated parts. Letters
+    and marks never share a token either, so a word's ids are those of its letters and of
+    the marks behind them. The ids of up to ``WORDS_KEPT`` parts are remembered.
     """
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        self.marks = {"": b""} | {mark: self._alone(mark) for mark in ".,!?"}
-        self.known: dict[str, bytes] = dict(self.marks)
+        self.known: dict[str, bytes] = {"": b""}
+        self.normalize, self.split, self.merge = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        self.lower_case = self.normalize("A") == "a"
         ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>") and token[:-4] and not token[:-4].strip(".!?")]
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_sentence[ends] = True
 
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         parts = text.replace("\n", " ").split(" ")
@@ -56,25 +56,33 @@ class Words:
             return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
             if len(self.known) > WORDS_KEPT:
-                self.known = dict(self.marks)
-            self._learn({p for p in parts if p not in self.known})
+                self.known = {"": b""}
+            for part in parts:
+                if part not in self.known:
+                    self._learn(part)
             return b"".join(map(self.known.__getitem__, parts))
 
-    def _learn(self, parts: set[str]) -> None:
-        """Words of letters only, with one mark behind them at most, are tokenized together."""
-        stems = {p: p[:-1] if p[-1] in ".,!?" else p for p in parts}
-        plain = list(dict.fromkeys(s for s in stems.values() if s.isalpha() and s not in self.known))
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(plain):  # each word of letters ends in one token that closes a word
-            raw, start = ids.tobytes(), 0
-            for stem, end in zip(plain, (4 * ends).tolist()):
-                self.known[stem] = raw[start:end]
-                start = end
-        for part, stem in stems.items():
-            if part not in self.known:
-                together = stem.isalpha() and stem in self.known and part[-1] in self.known
-                self.known[part] = self.known[stem] + self.known[part[-1]] if together else self._alone(part)
+    def _learn(self, part: str) -> None:
+        stem = part.rstrip(punctuation)
+        # In lower case, the dotted capital I is a letter and a mark.
+        if not stem.isalpha() or not (stem.isascii() or stem.lower().isalpha()):
+            self.known[part] = self._alone(part)
+            return
+        if stem not in self.known:
+            self.known[stem] = self._letters(stem)
+        if part != stem:
+            marks = part[len(stem) :]
+            if marks not in self.known:
+                self.known[marks] = self._alone(marks)
+            self.known[part] = self.known[stem] + self.known[marks]
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of letters, which goes to the tokenizer's merges directly."""
+        if word.isascii():
+            piece = word.lower() if self.lower_case else word
+        else:
+            ((piece, _),) = self.split(self.normalize(word))
+        return np.array([token.id for token in self.merge(piece)], "<u4").tobytes()
 
     def _alone(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()

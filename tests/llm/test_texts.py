@@ -158,12 +158,25 @@ def test_packing_is_a_round_trip(documents):
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == lengths[p.sequence_id] and len(p.ids) == 4 * p.length
         lengths[p.sequence_id] += p.length
-        by_document.setdefault(p.doc_id, []).append((p.start, p.ids))
+        copies = by_document.setdefault(p.doc_id, [])  # the pieces of a row follow each other
+        if p.start == 0:
+            copies.append(b"")
+        assert len(copies[-1]) == 4 * p.start
+        copies[-1] += p.ids
     assert max(lengths.values()) <= 4096
+    want = {}
     for r in documents.collect():
         ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2]
-        found = b"".join(x for _, x in sorted(set(by_document[r.doc_id])))
-        assert np.frombuffer(found, "<u4").tolist() == ids
+        want.setdefault(r.doc_id, []).append(ids)
+    assert {i: [np.frombuffer(x, "<u4").tolist() for x in found] for i, found in by_document.items()} == want
+
+
+def test_ids_are_the_tokenizers_whatever_came_before():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = packing.Words(f.read())
+    texts = ["GELDİ ve", "GELDİ. ve", "ΟΔΟΣ ΟΔΟΣ. 漢字!? हिन्दी,", "it's a 'dog's' e\u0301te\u0301 été", "a<|endoftext|>b. c", "one## 2nd, -- x2!"]
+    for text in [*texts, *texts[::-1]]:
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_cuts_cost_as_little_as_the_best_of_all():
