@@ -18,13 +18,14 @@ from crease.operators import quality as q
 from crease.operators import revisions as rev
 from crease.operators import staging as stg
 from crease.operators.marts import FACT_MATCH_PUBLISHED, FACT_DELIVERY_COLUMNS
-from crease.plans import approx, dashboard as dash, measures as ms
+from crease.plans import approx, dashboard as dash, innings, measures as ms, selections
 from crease.plans.filters import Filters
 from crease.plans.quality_report import run_quality_checks
+from crease.plans.scheduled import scheduled_refresh as _scheduled
 from crease.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from crease.session import scratch_folder
 from crease.functions.schemas import LANDING
-from crease.sources import landing
+from crease.sources import audit, landing
 from crease.streaming import current_matches as current
 from crease.streaming import ledger_intake as intake
 from crease.streaming import season_trends as trends
@@ -62,6 +63,10 @@ def stg_deliveries(spark, tables):
     return _w(spark, tables).stg_deliveries
 
 
+def stg_deliveries_repeated_overs(spark, tables):
+    return stg.deliveries_with_repeated_overs(_w(spark, tables).docs)
+
+
 def stg_players(spark, tables):
     return _w(spark, tables).stg_players
 
@@ -278,6 +283,38 @@ def player_comparison(spark, tables, min_balls_faced=0, min_balls_bowled=0, **fi
     return ms.player_comparison(_w(spark, tables), Filters(**filters), min_balls_faced, min_balls_bowled)
 
 
+# ---- innings analysis and whole pages -------------------------------------------------
+
+def innings_progression(spark, tables):
+    return innings.innings_progression(_w(spark, tables))
+
+
+def batter_bowler_matchups(spark, tables):
+    return innings.batter_bowler_matchups(_w(spark, tables))
+
+
+def batting_partnerships(spark, tables):
+    return innings.batting_partnerships(_w(spark, tables))
+
+
+def match_page_slicers(spark, tables):
+    return selections.match_page_slicers(_w(spark, tables))
+
+
+def filtered_dashboard_pages(spark, tables, out: str | None = None):
+    """Publishes the warehouse under ``out`` (default: a new folder below the shared one) and reads all pages from it."""
+    built = _w(spark, tables).materialize(spark, out or scratch_folder(spark, "warehouse"))
+    return selections.filtered_dashboard_pages(built)
+
+
+def team_page_season_ranges(spark, tables):
+    return selections.team_page_season_ranges(_w(spark, tables))
+
+
+def report_measures_by_axis(spark, tables):
+    return selections.report_measures_by_axis(_w(spark, tables))
+
+
 # ---- data checks ----------------------------------------------------------------
 
 def not_null_violations(spark, tables):
@@ -341,6 +378,10 @@ def match_revisions(spark, tables):
     return rev.match_revisions(RawZone.from_folder(spark, tables).matches)
 
 
+def match_version_history(spark, tables):
+    return rev.match_version_history(RawZone.from_folder(spark, tables).matches)
+
+
 def revision_impact(spark, tables):
     return rev.revision_impact(RawZone.from_folder(spark, tables).matches)
 
@@ -403,6 +444,19 @@ def land_raw_files(spark, tables, zone: str | None = None, loaded_at: dt.datetim
     return landing.land_raw_files(spark, raw.landing, raw.ledger, zone or scratch_folder(spark, "zone"), loaded_at)
 
 
+def scheduled_refresh(spark, tables, home: str | None = None):
+    """The whole scheduled run, which keeps its state in ``home`` (default: a new folder below the shared one)."""
+    return _scheduled(spark, _listing(spark, tables), home or scratch_folder(spark, "scheduled"))
+
+
+def load_audit(spark, tables):
+    return audit.load_audit(RawZone.from_folder(spark, tables))
+
+
+def delivery_feed_reconciliation(spark, tables):
+    return audit.delivery_feed_reconciliation(RawZone.from_folder(spark, tables))
+
+
 def raw_delivery_feed(spark, tables):
     return stg.raw_delivery_feed(RawZone.from_folder(spark, tables).deliveries)
 

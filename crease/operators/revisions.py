@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import blank_null, count_or_zero, counted_balls, std_team
@@ -97,3 +97,35 @@ def revision_impact(raw_matches: DataFrame) -> DataFrame:
         (~new["venue"].eqNullSafe(old["venue"])).alias("venue_changed"),
         (~new["winner"].eqNullSafe(old["winner"])).alias("winner_changed"),
     )
+
+
+def match_version_history(raw_matches: DataFrame) -> DataFrame:
+    """What the warehouse showed for each match, and from when to when.
+
+    At any time the current row is the best of those loaded so far, under the order of
+    :func:`crease.functions.ranking.revision_order`. One row per unbroken period in which
+    its content, the payload as parsed JSON, stays the same. The last has a null ``valid_to``.
+
+    Rows are reduced to hashes as they are read, and to one per match and load time ahead
+    of the shuffle. A later load replaces the current row unless its revision is lower, so
+    a running maximum of revisions finds every row that was ever current.
+    """
+    rows = raw_matches.where("record_id is not null").select(
+        F.col("record_id").alias("match_id"), "loaded_at", "file_hash",
+        revision_number("raw_payload").alias("source_revision"),
+        F.md5("raw_payload").alias("payload_md5"),
+        canonical_payload_hash().alias("content"),
+    )
+    version = F.struct("source_revision", "file_hash", "content")
+    loads = rows.groupBy("match_id", "loaded_at").agg(F.min(F.struct(_newest_first().alias("place"), version.alias("version")))["version"].alias("v"))
+    in_time = Window.partitionBy("match_id").orderBy("loaded_at")
+    highest = F.max("v.source_revision").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    shown = loads.withColumn("highest", highest).where("highest is null or v.source_revision >= highest")
+    changes = shown.withColumn("before", F.lag("v.content").over(in_time)).where("before is null or before <> v.content")
+    return changes.select(
+        "match_id",
+        F.row_number().over(in_time).cast("bigint").alias("version"),
+        "v.source_revision", "v.file_hash",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_time).alias("valid_to"),
+    )

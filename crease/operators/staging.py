@@ -8,7 +8,7 @@ revision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import (
@@ -126,12 +126,13 @@ def flatten_balls(docs: DataFrame, keep: list[str]) -> DataFrame:
         "innings_number",
         std_team(F.col("inn.team")).alias("batting_team"),
         flag(F.col("inn.super_over")).alias("is_super_over"),
-        F.explode_outer("inn.overs").alias("ov"),
+        F.posexplode_outer("inn.overs").alias("over_position", "ov"),
     ).where(whole_number(F.col("ov.over")).isNotNull())
     balls = overs.select(
         *keep,
         "innings_number",
         whole_number(F.col("ov.over")).cast("int").alias("over_number"),
+        "over_position",
         "batting_team",
         "is_super_over",
         F.posexplode_outer("ov.deliveries").alias("ball_number", "d"),
@@ -142,6 +143,7 @@ def flatten_balls(docs: DataFrame, keep: list[str]) -> DataFrame:
         *keep,
         F.col("innings_number").cast("int").alias("innings_number"),
         "over_number",
+        F.col("over_position").cast("int").alias("over_position"),
         F.col("ball_number").cast("int").alias("ball_number"),
         "batting_team",
         "is_super_over",
@@ -173,12 +175,35 @@ STG_DELIVERY_COLUMNS = [
 
 
 def stg_deliveries(docs: DataFrame) -> DataFrame:
-    """One typed row per ball of every current match document."""
+    """One typed row per ball of every current match document.
+
+    ``over_position``, the place of the ball's over in its innings, tells overs with the same number apart.
+    """
     balls = flatten_balls(parse_documents(docs, MATCH_INNINGS_ONLY), ["match_id", "source_file", "file_hash", "loaded_at"])
     return balls.withColumn(
         "delivery_id",
         F.concat_ws("-", "match_id", "innings_number", "over_number", "ball_number"),
-    ).select(*STG_DELIVERY_COLUMNS)
+    ).select(*STG_DELIVERY_COLUMNS, "over_position")
+
+
+REPEATED_OVER_COLUMNS = [
+    "match_id", "innings_number", "over_position", "ball_number", "over_number", "delivery_id", "delivery_id_rows",
+    "batting_team", "is_super_over", "batter", "bowler", "non_striker", "batter_runs", "extra_runs", "total_runs",
+    "team_wickets", "bowler_wickets", "player_out", "dismissal_kind",
+]
+
+
+def deliveries_with_repeated_overs(docs: DataFrame) -> DataFrame:
+    """All balls of matches in which some innings has two overs with one number.
+
+    Their delivery ids repeat; ``delivery_id_rows`` says how often, and ``over_position``
+    tells the rows apart.
+    """
+    numbers = lambda i: F.filter(F.transform(i["overs"], lambda o: whole_number(o["over"])), lambda n: n.isNotNull())
+    repeats = F.exists("doc.innings", lambda i: F.size(F.array_distinct(numbers(i))) < F.size(numbers(i)))
+    matches = parse_documents(docs, MATCH_INNINGS_ONLY).where(repeats).drop("doc")
+    rows = F.count(F.lit(1)).over(Window.partitionBy("delivery_id"))
+    return stg_deliveries(matches).withColumn("delivery_id_rows", rows).select(*REPEATED_OVER_COLUMNS)
 
 
 def stg_players(raw_players: DataFrame, raw_matches: DataFrame) -> DataFrame:

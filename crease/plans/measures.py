@@ -90,19 +90,22 @@ def _tied_leaders(totals: DataFrame, by: Sequence[str], value: str, top: str, na
     )
 
 
+def tied_leaders(performances: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Most runs and most wickets of a player in each group, with everyone who has them."""
+    totals = performances.groupBy(*by, "player_name").agg(F.sum("runs_scored").alias("runs"), F.sum("wickets").alias("wickets"))
+    runs = _tied_leaders(totals, by, "runs", "top_runs", "run_leaders")
+    wkts = _tied_leaders(totals, by, "wickets", "top_wickets", "wicket_leaders")
+    wkts = wkts.select(*_copies(by), "top_wickets", "wicket_leaders")
+    both = runs.join(wkts, _same(by)) if by else runs.crossJoin(wkts)  # one row each
+    return both.select(*by, "top_runs", "run_leaders", "top_wickets", "wicket_leaders")
+
+
 def leaders(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = SEASON) -> DataFrame:
     """Highest run scorer(s) and wicket taker(s) per group; ties are listed together.
 
     ``by`` works as in :func:`scoring_measures`; a player counts for the own team only.
     """
-    totals = _performances(w, f, by).groupBy(*by, "player_name").agg(
-        F.sum("runs_scored").alias("runs"), F.sum("wickets").alias("wickets")
-    )
-    runs = _tied_leaders(totals, by, "runs", "top_runs", "run_leaders")
-    wkts = _tied_leaders(totals, by, "wickets", "top_wickets", "wicket_leaders")
-    wkts = wkts.select(*_copies(by), "top_wickets", "wicket_leaders")
-    both = runs.join(wkts, _same(by)) if by else runs.crossJoin(wkts)  # one row each
-    return _in_order(both.select(*by, "top_runs", "run_leaders", "top_wickets", "wicket_leaders"), by)
+    return _in_order(tied_leaders(_performances(w, f, by), by), by)
 
 
 def team_measures(w: Warehouse, f: Filters = NO_FILTERS, by: Sequence[str] = ("team_name", "season")) -> DataFrame:
@@ -240,21 +243,23 @@ def head_to_head_matrix(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     return agg.select("*", safe_ratio("wins", "matches").alias("win_fraction"))
 
 
-def team_profile(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
-    """Per team: matches, wins, losses, own regular-innings runs per match, latest season."""
-    sides = filtered_sides(w, f)
+def team_matches(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
+    """Every team's matches: ``season``, whether ``won`` or ``lost`` (1 or 0), and ``own_runs`` in regular innings."""
     own = (
         w.fact_deliveries.where(~F.col("is_super_over"))
         .groupBy("match_id", F.col("batting_team").alias("team_name"))
         .agg(F.sum("total_runs").alias("own_runs"))
     )
-    per_match = sides.groupBy("team_name", "match_id").agg(
-        F.max("is_win").alias("won"),
-        F.max(F.when(F.col("match_winner").isNotNull() & (F.col("match_winner") != F.col("team_name")), 1)
-              .otherwise(0)).alias("lost"),
-        F.first("season").alias("season"),
-    ).join(own, ["match_id", "team_name"], "left")
-    agg = per_match.groupBy("team_name").agg(
+    lost = F.col("match_winner").isNotNull() & (F.col("match_winner") != F.col("team_name"))
+    sides = filtered_sides(w, f).groupBy("team_name", "match_id").agg(
+        F.max("is_win").alias("won"), F.max(F.when(lost, 1).otherwise(0)).alias("lost"), F.first("season").alias("season")
+    )
+    return sides.join(own, ["match_id", "team_name"], "left")
+
+
+def team_profile(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
+    """Per team: matches, wins, losses, own regular-innings runs per match, latest season."""
+    agg = team_matches(w, f).groupBy("team_name").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("won").cast("bigint").alias("wins"),
         F.sum("lost").cast("bigint").alias("losses"),

@@ -65,9 +65,12 @@ def _count_row(df: DataFrame, name: str, severity: str) -> DataFrame:
 
 
 def run_quality_checks(
-    w: Warehouse, spark: SparkSession, store: str, now: dt.datetime | None = None
+    w: Warehouse, spark: SparkSession, store: str, now: dt.datetime | None = None, built: Warehouse | None = None
 ) -> QualityRun:
-    """Runs all checks; failing rows go to ``store``, which must be outside the raw zone."""
+    """Runs all checks; failing rows go to ``store``, which must be outside the raw zone.
+
+    ``built`` is the warehouse as :meth:`Warehouse.materialize` wrote it; by default one is written below ``store``.
+    """
     store = store.rstrip("/")
     fresh = q.source_freshness(w.raw.matches, now)
     fresh.write.mode("overwrite").parquet(f"{store}/source_freshness")
@@ -82,7 +85,7 @@ def run_quality_checks(
         )
     ]
     if status != "error":
-        built = w.materialize(spark, f"{store}/warehouse")
+        built = built or w.materialize(spark, f"{store}/warehouse")
 
         def run(name: str, check) -> None:
             check(built).write.mode("overwrite").parquet(f"{store}/{name}")

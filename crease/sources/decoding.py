@@ -88,8 +88,8 @@ def count(name: str, content: bytes) -> int | None:
         found = list(parts(name, content))
     except FAULTS:
         return None
-    only = found[0].value if len(found) == 1 and name.lower().endswith(".json") else None
-    if isinstance(only, dict) and not content.lstrip().startswith(b"["):
+    only = found[0].value if _is_object(name, content) else None
+    if isinstance(only, dict):
         return next((len(only[k]) for k in LIST_KEYS if isinstance(only.get(k), list)), 1)
     return len(found)
 
@@ -102,15 +102,20 @@ def _leaves(value: Any, path: tuple[str, ...] = ()) -> Iterator[str]:
         yield ".".join(path)
 
 
-def _rows(name: str, found: Iterable[Part]) -> Iterator[tuple[Any, Iterable[str]]]:
+def _is_object(name: str, content: bytes) -> bool:
+    """Whether a file is one JSON object, which may hold its records in a list."""
+    return name.lower().endswith(".json") and not content.lstrip().startswith(b"[")
+
+
+def _rows(name: str, content: bytes, found: Iterable[Part]) -> Iterator[tuple[Any, Iterable[str]]]:
     """What a check compares: every row with its column names."""
-    archive = name.lower().endswith(".zip")
+    archive, is_object = name.lower().endswith(".zip"), _is_object(name, content)
     for part in found:
         if part.fault or archive and not isinstance(part.value, dict):
             raise ValueError(part.fault or f"{part.record_id} is no JSON object")
         if archive:
             yield [part.record_id, part.value], ("file_name", *part.value)
-        elif isinstance(part.value, dict) and isinstance(part.value.get("data"), list):
+        elif is_object and isinstance(part.value, dict) and isinstance(part.value.get("data"), list):
             yield from ((row, _leaves(row)) for row in part.value["data"])
         else:
             yield part.value, part.value if name.lower().endswith(".csv") else _leaves(part.value)
@@ -124,7 +129,7 @@ def errors(name: str, content: bytes, required: list[str]) -> list[str]:
     seen: set[bytes] = set()
     n = 0
     try:
-        for n, (row, names) in enumerate(_rows(name, parts(name, content)), 1):
+        for n, (row, names) in enumerate(_rows(name, content, parts(name, content)), 1):
             columns.update(names)
             seen.add(hashlib.blake2b(as_json(row, canonical=True).encode(), digest_size=16).digest())
         if not n and name.lower().endswith(".zip"):

@@ -17,6 +17,7 @@ rewrites the same partitions and lands every file exactly once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crease.functions.schemas import ENVELOPE, LEDGER
-from crease.session import path_exists
+from crease.session import path_exists, remove_own
 from crease.sources import decoding
 from crease.sources.raw import RAW_TABLES, RawZone
 
@@ -222,42 +223,44 @@ def land_raw_files(
 ) -> DataFrame:
     """Lands every loadable file into ``zone`` and returns this run's new ledger rows.
 
-    Raw rows go to ``zone/raw/dataset=<d>/file_hash=<h>`` (dynamic partition
+    Each file has its own ``loaded_at``, in path order from ``loaded_at`` on. Raw rows go to ``zone/raw/dataset=<d>/file_hash=<h>`` (dynamic partition
     overwrite, so a repeated landing of a file replaces its rows), then the
     ledger rows are appended to ``zone/ingestion_metadata``.
     """
     zone = zone.rstrip("/")
     at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    at_col = F.lit(at).cast("timestamp")
-    # The loadable set is validated once and written, so the decode, the
-    # ledger counts and the returned rows all read the same fixed file list.
-    staging = f"{zone}/_staging/{at.strftime('%Y%m%dT%H%M%S%f')}"
+    # The loadable set is settled once and written, so the decode, the ledger
+    # counts and the returned rows all read the same fixed file list.
+    staging = f"{zone}/_staging/{at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     loadable_files(listing, _known(spark, ledger, zone), required, arrival_order).select(
         "path", "file_name", "file_hash", "dataset", "content"
-    ).write.mode("overwrite").parquet(staging)
+    ).write.parquet(staging)
     files = spark.read.parquet(staging)
+    # Files load in path order, a microsecond apart; only their paths are sorted.
+    place = F.row_number().over(Window.orderBy("path")) - 1
+    times = files.select("file_hash", F.timestamp_micros(F.unix_micros(F.lit(at).cast("timestamp")) + place).alias("loaded_at"))
     records = files.select("file_name", "file_hash", "dataset", "content").mapInPandas(
         _decoded(decoding.records, ["record_id", "payload"]),
         "file_name string, file_hash string, dataset string, record_id string, payload string",
     )
-    envelope = records.select(
+    envelope = records.join(times, "file_hash").select(
         "record_id", F.col("file_name").alias("source_file"), "file_hash",
-        F.col("payload").alias("raw_payload"), at_col.alias("loaded_at"), "dataset",
+        F.col("payload").alias("raw_payload"), "loaded_at", "dataset",
     )
     (envelope.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset", "file_hash").parquet(f"{zone}/raw"))
-    landed = spark.read.schema(LANDED).parquet(f"{zone}/raw").join(files.select("file_hash"), "file_hash", "left_semi")
-    counts = landed.where(F.col("loaded_at") == at_col).groupBy("file_hash", "dataset").agg(
-        F.count(F.lit(1)).alias("record_count")
-    )
+    landed = spark.read.schema(LANDED).parquet(f"{zone}/raw").join(times, ["file_hash", "loaded_at"], "left_semi")
+    counts = landed.groupBy("file_hash", "dataset", "loaded_at").agg(F.count(F.lit(1)).alias("record_count"))
     ledger_rows = files.select("file_hash", F.col("file_name").alias("source_file")).join(counts, "file_hash").select(
         "file_hash", F.col("dataset").alias("dataset_name"), "source_file",
         F.lit(None).cast("string").alias("source_url"), "record_count",
-        at_col.alias("loaded_at"), F.lit("LOADED").alias("load_status"),
+        "loaded_at", F.lit("LOADED").alias("load_status"),
     )
     ledger_rows.write.mode("append").parquet(f"{zone}/ingestion_metadata")
+    until = at + dt.timedelta(microseconds=files.count())
+    remove_own(spark, staging)
     written = spark.read.schema(LEDGER).parquet(f"{zone}/ingestion_metadata")
-    return written.where(F.col("loaded_at") == at_col).select(
+    return written.where((F.col("loaded_at") >= F.lit(at)) & (F.col("loaded_at") < F.lit(until))).select(
         "file_hash", "dataset_name", "source_file", "record_count", "load_status"
     )
 
