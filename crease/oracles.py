@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from crease.operators import quality_sql
 from crease.operators import staging_sql as stg_sql
-from crease.plans import pages_sql, warehouse_sql
+from crease.plans import pages_sql, selections_sql, warehouse_sql
 from crease.sources import landing_sql, raw_sql
 from crease.streaming import streaming_sql
 
@@ -80,6 +80,13 @@ ORACLE_SQL: dict[str, str] = {
     "participation_integrity": quality_sql.PARTICIPATION_INTEGRITY_SQL,
     "performance_reconciliation": quality_sql.PERFORMANCE_RECONCILIATION_SQL,
     "performance_values": quality_sql.PERFORMANCE_VALUES_SQL,
+    "match_page_slicers": selections_sql.MATCH_PAGE_SLICERS_SQL,
+    "filtered_dashboard_pages": selections_sql.FILTERED_DASHBOARD_PAGES_SQL,
+    "team_page_season_ranges": selections_sql.TEAM_PAGE_SEASON_RANGES_SQL,
+    "report_measures_by_axis": selections_sql.REPORT_MEASURES_BY_AXIS_SQL,
+    "innings_progression": selections_sql.INNINGS_PROGRESSION_SQL,
+    "batter_bowler_matchups": selections_sql.BATTER_BOWLER_MATCHUPS_SQL,
+    "load_audit": selections_sql.LOAD_AUDIT_SQL,
     "team_name_standardization": stg_sql.TEAM_NAME_STANDARDIZATION_SQL,
     "raw_delivery_feed": stg_sql.RAW_DELIVERY_FEED_SQL,
     "committed_raw_records": raw_sql.COMMITTED_RAW_RECORDS_SQL,

@@ -10,7 +10,7 @@ from crease import jobs
 # Jobs that write or stream run actions while they are built; their plans are checked elsewhere.
 ACTING = {
     "land_raw_files", "refresh_warehouse", "quality_report", "upsert_current_matches", "stream_latest_matches",
-    "stream_season_trends", "stream_ledger_intake",
+    "stream_season_trends", "stream_ledger_intake", "scheduled_refresh", "filtered_dashboard_pages",
 }
 
 # Jobs whose only Python is the per-file decoding of downloaded files.
@@ -18,7 +18,7 @@ DECODING = {"file_catalog", "validate_raw_zone", "read_zip_records"}
 
 # Headline and overview rows combine one-row aggregates.
 ONE_ROW_PRODUCTS = {"overview_counts", "season_kpis", "data_coverage", "approx_overview_counts", "player_kpis",
-                    "team_kpis"}
+                    "team_kpis", "team_page_season_ranges"}
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
 PRODUCT_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
