@@ -36,6 +36,11 @@ def _w(spark: SparkSession, tables: str) -> Warehouse:
     return Warehouse.from_folder(spark, tables)
 
 
+def _staged(spark: SparkSession, tables: str) -> Warehouse:
+    """A warehouse whose staged tables are written once, for checks that read many tables."""
+    return _w(spark, tables).stage(spark, scratch_folder(spark, "staged"))
+
+
 def _f(season=None, team=None, player=None, venue=None) -> Filters:
     return Filters(season=season, team=team, player=player, venue=venue)
 
@@ -318,11 +323,11 @@ def report_measures_by_axis(spark, tables):
 # ---- data checks ----------------------------------------------------------------
 
 def not_null_violations(spark, tables):
-    return q.not_null_violations(_w(spark, tables))
+    return q.not_null_violations(_staged(spark, tables))
 
 
 def unique_violations(spark, tables):
-    return q.unique_violations(_w(spark, tables))
+    return q.unique_violations(_staged(spark, tables))
 
 
 def accepted_value_violations(spark, tables):
@@ -330,7 +335,7 @@ def accepted_value_violations(spark, tables):
 
 
 def orphan_key_violations(spark, tables):
-    return q.orphan_key_violations(_w(spark, tables))
+    return q.orphan_key_violations(_staged(spark, tables))
 
 
 def expression_violations(spark, tables):

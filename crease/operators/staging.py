@@ -82,8 +82,23 @@ def current_rosters(raw_matches: DataFrame) -> DataFrame:
 
 def stg_matches(raw_matches: DataFrame) -> DataFrame:
     """One typed row per match, from its current revision."""
+    return _current(_typed_matches(_document_parts(raw_matches, MATCH_INFO_ONLY)))
+
+
+def matches_of(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`stg_matches` from documents that are current already."""
+    raw = docs.withColumnRenamed("match_id", "record_id")
+    return _typed_matches(_document_parts(raw, MATCH_INFO_ONLY)).drop("payload_hash")
+
+
+def rosters_of(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`current_rosters` from documents that are current already."""
+    return parse_documents(docs, ROSTER_ONLY).select("match_id", F.col("doc.info.players").alias("players"))
+
+
+def _typed_matches(parts: DataFrame) -> DataFrame:
     info = F.col("doc.info")
-    typed = _document_parts(raw_matches, MATCH_INFO_ONLY).select(
+    return parts.select(
         "match_id",
         "source_revision",
         blank_null(info["season"]).alias("season"),
@@ -105,7 +120,6 @@ def stg_matches(raw_matches: DataFrame) -> DataFrame:
         "loaded_at",
         "payload_hash",
     )
-    return _current(typed)
 
 
 def flatten_balls(docs: DataFrame, keep: list[str]) -> DataFrame:

@@ -29,7 +29,8 @@ MART_TABLES = [
 # Tables written before the marts when a build is materialized, in dependency
 # levels: each level is computed from the written copies of the level before,
 # so no document is parsed twice, and the marts come from the written copies.
-STAGE_LEVELS = [["stg_matches", "balls", "stg_players", "stg_teams"], ["results", "performance"]]
+# The current documents come first: revisions are ranked once per build.
+STAGE_LEVELS = [["documents", "stg_players", "stg_teams"], ["stg_matches", "balls", "rosters"], ["results", "performance"]]
 STAGE_TABLES = [t for level in STAGE_LEVELS for t in level]
 
 # Independent tables of one level are written by concurrent Spark jobs.
@@ -41,11 +42,13 @@ WRITERS = 4
 BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "docs": lambda w: stg.current_documents(w.raw.matches),
     "latest_match_revisions": lambda w: stg.latest_match_revisions(w.raw.matches),
-    "stg_matches": lambda w: stg.stg_matches(w.raw.matches),
+    "documents": lambda w: stg.current_documents(w.raw.matches),
+    "rosters": lambda w: stg.rosters_of(w.documents) if w.staged else stg.current_rosters(w.raw.matches),
+    "stg_matches": lambda w: stg.matches_of(w.documents) if w.staged else stg.stg_matches(w.raw.matches),
     "stg_deliveries": lambda w: w.balls.select(*stg.STG_DELIVERY_COLUMNS),
     "stg_players": lambda w: stg.stg_players(w.raw.players, w.raw.matches),
     "stg_teams": lambda w: stg.stg_teams(w.raw.teams),
-    "balls": lambda w: inter.ball_flags(stg.stg_deliveries(w.docs)),
+    "balls": lambda w: inter.ball_flags(stg.stg_deliveries(w.documents if w.staged else w.docs)),
     "int_match_deliveries": lambda w: inter.int_match_deliveries(w.balls),
     "results": lambda w: inter.match_results(w.stg_matches),
     "int_match_results": lambda w: inter.int_match_results(w.results),
@@ -60,7 +63,7 @@ BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "fact_player_performance": lambda w: marts.fact_player_performance(w.performance),
     "fact_season_results": lambda w: marts.fact_season_results(w.results, w.dim_season),
     "bridge_match_team": lambda w: marts.bridge_match_team(w.results),
-    "bridge_player_match_team": lambda w: marts.bridge_player_match_team(stg.current_rosters(w.raw.matches)),
+    "bridge_player_match_team": lambda w: marts.bridge_player_match_team(w.rosters),
 }
 
 
@@ -70,6 +73,8 @@ class Warehouse:
     def __init__(self, raw: RawZone | None = None, tables: dict[str, DataFrame] | None = None):
         self.raw = raw
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        # Whether the current documents are written, so that no table need rank revisions again.
+        self.staged = "documents" in self._tables
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -85,7 +90,7 @@ class Warehouse:
         if name not in self._tables:
             if name not in BUILDERS:
                 raise KeyError(name)
-            if self.raw is None and name in ("docs", "latest_match_revisions"):
+            if self.raw is None and name in ("docs", "documents", "latest_match_revisions"):
                 raise KeyError(f"{name} needs the raw zone")
             self._tables[name] = BUILDERS[name](self)
         return self._tables[name]

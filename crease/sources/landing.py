@@ -172,17 +172,21 @@ def loadable_files(
     known_hashes: DataFrame,
     required: dict[str, list[str]] | None = None,
     arrival_order: bool = False,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
     """Files a landing run would load, with the run gate applied.
 
-    A run (folder) lands nothing if any of its files fails validation or if a
-    file it would load maps to no dataset. Of the remaining files, those whose
+    A run (folder) lands nothing if any of its files fails validation, if a file of
+    ``expected`` is absent from it, or if a file it would load maps to no dataset. Of the remaining files, those whose
     hash is unknown and not seen earlier load; "earlier" is path order for a
     batch run and arrival order (``modified_at``, then path) for a stream.
     """
     order = [F.col("modified_at").asc_nulls_last(), F.col("path")] if arrival_order else [F.col("path")]
     files = data_files(listing)
-    faulty = validate_raw_zone(listing, required).select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
+    errors = validate_raw_zone(listing, required)
+    if expected is not None:
+        errors = errors.unionByName(check_presence(expected, listing))
+    faulty = errors.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
     sound = files.join(faulty, "folder", "left_anti").join(known_hashes, "file_hash", "left_anti")
     # A nameless file doesn't block its run if an earlier run lands the same bytes. Whether
     # that run lands depends on still earlier ones only, so the set of landing runs grows
@@ -220,6 +224,7 @@ def land_raw_files(
     loaded_at: dt.datetime | None = None,
     required: dict[str, list[str]] | None = None,
     arrival_order: bool = False,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
     """Lands every loadable file into ``zone`` and returns this run's new ledger rows.
 
@@ -232,7 +237,7 @@ def land_raw_files(
     # The loadable set is settled once and written, so the decode, the ledger
     # counts and the returned rows all read the same fixed file list.
     staging = f"{zone}/_staging/{at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-    loadable_files(listing, _known(spark, ledger, zone), required, arrival_order).select(
+    loadable_files(listing, _known(spark, ledger, zone), required, arrival_order, expected).select(
         "path", "file_name", "file_hash", "dataset", "content"
     ).write.parquet(staging)
     files = spark.read.parquet(staging)

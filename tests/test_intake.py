@@ -186,3 +186,20 @@ def test_bytes_landed_by_an_earlier_run_need_no_dataset(spark):
     listing = _listing(spark, {"in/r1/players.csv": same, "in/r2/unknown.csv": same, "in/r2/teams.csv": b"name\nGulls\n", "in/r3/unknown.csv": b"name\nTerns\n"})
     got = landing.loadable_files(listing, _empty_ledger(spark).select("file_hash"))
     assert {r.path for r in got.collect()} == {"in/r1/players.csv", "in/r2/teams.csv"}
+
+
+def test_only_a_whole_object_holds_its_records_in_a_list(spark):
+    """Two made-up players that each carry a list of their own are two records, not its elements."""
+    players = [{"id": k, "name": f"P{k}", "data": [1, 1]} for k in (1, 2)]
+    files = {"in/r1/players.json": players, "in/r2/players.json": {"data": players}, "in/r3/players.json": {"data": [players[0]] * 2}}
+    listing = _listing(spark, {path: json.dumps(value).encode() for path, value in files.items()})
+    assert [(r.path, r.error) for r in landing.validate_raw_zone(listing).collect()] == [("in/r3/players.json", "completely duplicate records found")]
+
+
+def test_a_run_without_an_expected_file_lands_nothing(spark, clean_run):
+    known = _empty_ledger(spark).select("file_hash")
+    expected = lambda *paths: spark.createDataFrame([(p,) for p in paths], "path string")
+    assert landing.loadable_files(clean_run, known, expected=expected("in/r1/teams.csv")).count() == 3
+    assert landing.loadable_files(clean_run, known, expected=expected("in/r1/teams.csv", "in/r1/venues.csv")).count() == 0
+    found = landing.check_presence(expected("in/r1/teams.csv", "in/r1/venues.csv"), clean_run)
+    assert [tuple(r) for r in found.collect()] == [("in/r1/venues.csv", "file does not exist")]

@@ -11,6 +11,7 @@ from crease import jobs
 ACTING = {
     "land_raw_files", "refresh_warehouse", "quality_report", "upsert_current_matches", "stream_latest_matches",
     "stream_season_trends", "stream_ledger_intake", "scheduled_refresh", "filtered_dashboard_pages",
+    "not_null_violations", "unique_violations", "orphan_key_violations",
 }
 
 # Jobs whose only Python is the per-file decoding of downloaded files.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,19 +130,17 @@ def test_a_season_has_a_champion_only_with_one_decided_final(spark):
     assert got == wanted
 
 
-def test_bridge_wins_and_winner_key(spark):
-    docs = dict([
-        _result("win", winner="Alpha Aces"),
-        _result("tie_decided", result="tie", eliminator="Beta Bulls"),
-        _result("no_result", result="no result"),
-        _result("tie_open", result="tie"),
-    ])
+def test_each_side_of_a_match_wins_at_most_once(spark):
+    """Made-up outcomes in every combination: who won in play, who won the super over, and what the result says."""
+    sides, outsider = ("Coast Comets", "Delta Dunes"), "Estuary Eels"
+    grid = list(product((None, *sides, outsider), (None, *sides), (None, "tie", "no result")))
+    docs = dict(_result(f"o{k}", winner=won, eliminator=after, result=said, teams=sides) for k, (won, after, said) in enumerate(grid))
     w = warehouse(spark, docs)
-    wins = {r.match_id: r.w for r in w.bridge_match_team.groupBy("match_id").agg(F.sum("is_win").alias("w")).collect()}
-    rows = {r.match_id: r.n for r in w.bridge_match_team.groupBy("match_id").count().withColumnRenamed("count", "n").collect()}
-    assert wins == {"win": 1, "tie_decided": 1, "no_result": 0, "tie_open": 0}
-    assert set(rows.values()) == {2}
-    nulls = {r.match_id for r in w.fact_matches.where("winner_key IS NULL").collect()}
-    assert nulls == {"no_result", "tie_open"}
-    results = {r.match_id: r.result_type for r in w.int_match_results.collect()}
-    assert results["win"] == "win" and results["tie_open"] == "tie"
+    flags = {(r.match_id, r.team_name): (r.opponent, r.is_win) for r in w.bridge_match_team.collect()}
+    facts = {r.match_id: r for r in w.fact_matches.collect()}
+    assert len(flags) == 2 * len(grid)
+    for k, (won, after, said) in enumerate(grid):
+        best, one = won or after, f"o{k}"
+        assert [flags[one, side] for side in sides] == [(other, int(side == best)) for side, other in zip(sides, sides[::-1])]
+        assert (facts[one].winner_key is None) == facts[one].winner_is_null == (best is None)
+        assert facts[one].result_type == (said or ("win" if won else "unknown"))
