@@ -23,8 +23,10 @@ from crease.llm.labelled import SAMPLE, fitted, held_out, training_sample
 from crease.llm.words import WordSlice, mix, word_slices
 
 SIZE = 32
-#: Rows for known words and for word forms, and how often a known word occurs at least.
+#: Most words with a vector of their own, vectors for word forms, and how often a known word occurs at least.
 KNOWN, FORMS, OFTEN = 1 << 16, 1 << 12, 20
+#: Rows in which words are counted by hash, to find those that may be frequent.
+COUNTERS = 1 << 18
 HIDDEN, ROUNDS, BATCH = 24, 60, 256
 #: Slices in which tasks pass on their sums.
 SLICES = 64
@@ -43,8 +45,11 @@ def _form(words: WordSlice) -> np.ndarray:
 
 
 def _rows(words: WordSlice, known: np.ndarray) -> np.ndarray:
-    own = (words.hashes % np.uint64(KNOWN)).astype(np.int64)
-    return np.where(known[own], own, KNOWN + _form(words))
+    """The vector of each word: its own if it is among the sorted hashes ``known``, else that of its form."""
+    if not len(known):
+        return KNOWN + _form(words)
+    own = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+    return np.where(known[own] == words.hashes, own, KNOWN + _form(words))
 
 
 def _means(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -58,7 +63,7 @@ def _means(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    known: np.ndarray  # by hash: whether the word has a vector of its own
+    known: np.ndarray  # sorted hashes of the words with a vector of their own
     vectors: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
@@ -81,7 +86,7 @@ class QualityModel:
 
 
 def _add_counts(total: np.ndarray, words: WordSlice) -> None:
-    total += np.bincount((words.hashes % np.uint64(KNOWN)).astype(np.int64), minlength=KNOWN)
+    total += np.bincount((words.hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
 
 
 def _add_neighbours(known: np.ndarray):
@@ -132,9 +137,30 @@ def _sum_over(texts: DataFrame, add, size: int) -> np.ndarray:
     return total
 
 
+def _frequent_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that occur ``OFTEN`` times and make up a ``KNOWN``-th of all words.
+
+    So there are ``KNOWN`` of them at most, in a corpus of any size. Words are first counted
+    together by hash; only those in a row that reaches the bound are then counted by themselves.
+    """
+    together = _sum_over(texts, _add_counts, COUNTERS)
+    least = max(OFTEN, -(-int(together.sum()) // KNOWN))
+    maybe = together >= least
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_slices(batch.column(0)):
+                found = words.hashes[maybe[(words.hashes % np.uint64(COUNTERS)).astype(np.int64)]]
+                own, uses = np.unique(found, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(uses)], ["word", "uses"])
+
+    uses = texts.mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    return np.sort(uses.where(F.col("uses") >= least).select("word").toArrow().column("word").to_numpy().view(np.uint64))
+
+
 def word_vectors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """From all rows of a single text column: which words have a vector of their own, and all vectors."""
-    known = _sum_over(texts, _add_counts, KNOWN) >= OFTEN
+    known = _frequent_words(texts)
     vectors = _sum_over(texts, _add_neighbours(known), (KNOWN + FORMS) * SIZE).reshape(-1, SIZE).astype(np.float32)
     return known, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 

@@ -227,18 +227,18 @@ def test_word_vectors_come_from_all_documents(spark, monkeypatch):
     texts = [f"rare{k} common next{k % 3}" for k in range(quality.OFTEN)] + [None, "", "common"]
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
     known, vectors = quality.word_vectors(rows.select("text"))
-    row = {w: int(s.hashes[0] % np.uint64(quality.KNOWN)) for w in {w for t in texts for w in words_of(t)} for s in word_slices(pa.array([w]))}
-    assert [w for w in row if known[row[w]]] == ["common"]
-    place = lambda w: row[w] if known[row[w]] else quality.KNOWN + int(quality._form(next(word_slices(pa.array([w]))))[0])
+    own = {w: int(s.hashes[0]) for w in {w for t in texts for w in words_of(t)} for s in word_slices(pa.array([w]))}
+    assert known.tolist() == [own["common"]]
+    place = lambda w: 0 if w == "common" else quality.KNOWN + int(quality._form(next(word_slices(pa.array([w]))))[0])
     near = sum(quality._index[place(w) % len(quality._index)] for t in texts for w in words_of(t) if w != "common")
-    assert np.allclose(vectors[row["common"]], near / np.linalg.norm(near), atol=1e-5)
+    assert np.allclose(vectors[0], near / np.linalg.norm(near), atol=1e-5)
 
     used = []
     fitted = quality.fitted
     monkeypatch.setattr(quality, "fitted", lambda *given: used.append(fitted(*given)) or used[-1])
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
     assert quality.score_quality(rows, labels).count() == len(texts)
-    assert used[0].known[row["common"]]
+    assert used[0].known.tolist() == [own["common"]]
 
 
 def test_a_sample_is_bounded_in_rows_and_bytes(spark):
