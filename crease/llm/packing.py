@@ -12,9 +12,11 @@ Each task packs its own documents in runs of bounded size, without a shuffle.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,7 @@ class Words:
         self.known: dict[str, bytes] = {"": b""}
         self.normalize, self.split, self.merge = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self.lower_case = self.normalize("A") == "a"
+        self.letters = Letters(self)
         ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>") and token[:-4] and not token[:-4].strip(".!?")]
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_sentence[ends] = True
@@ -80,14 +83,27 @@ class Words:
         """Ids of a word of letters, which goes to the tokenizer's merges directly."""
         if word.isascii():
             piece = word.lower() if self.lower_case else word
+        elif is_normalized("NFC", word):
+            piece = word.translate(self.letters)
         else:
             ((piece, _),) = self.split(self.normalize(word))
-        return np.array([token.id for token in self.merge(piece)], "<u4").tobytes()
+        return array("I", [token.id for token in self.merge(piece)]).tobytes()
 
     def _alone(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+class Letters(dict):
+    """The form in which the tokenizer merges each letter, looked up once."""
+
+    def __init__(self, words: Words) -> None:
+        self.words = words
+
+    def __missing__(self, point: int) -> str:
+        found = self[point] = "".join(piece for piece, _ in self.words.split(self.words.normalize(chr(point))))
+        return found
+
+
 _loaded: dict[str, Words] = {}
 
 
