@@ -74,6 +74,39 @@ def test_upsert_equals_latest_and_reapplying_changes_nothing(spark, folder):
     assert _rows(again, cols) == want
 
 
+def test_upsert_goes_on_after_the_last_load_and_rewrites_only_touched_buckets(spark):
+    """Made-up match rows; the second run brings a newer revision of one match, a stale copy and a row without a load time."""
+    at = lambda day: dt.datetime(2026, 5, day, tzinfo=dt.timezone.utc)
+    row = lambda match, revision, load, day: (match, "f.zip", load, json.dumps({"meta": {"revision": revision}}), day and at(day))
+    first = [row(f"m{k}", 2, f"h{k % 3}", 1 + k % 3) for k in range(30)]
+    later = [row("m1", 3, "h9", 9), row("m2", 1, "h9", 9), row("m3", None, "h8", None)]
+    store = tempfile.mkdtemp(prefix="current-")
+    frame = lambda rows: spark.createDataFrame(rows, ENVELOPE)
+    assert current.upsert_in_batches(spark, frame(first), store, files_per_batch=1).count() == 30
+    before = current.CurrentMatches(spark, store)
+    after_rows = {r.record_id: (r.source_revision, r.file_hash) for r in current.upsert_in_batches(spark, frame(first + later), store).collect()}
+    assert after_rows == {f"m{k}": (2, f"h{k % 3}") for k in range(30)} | {"m1": (3, "h9")}
+    after = current.CurrentMatches(spark, store)
+    changed = [b for b in after.folders if after.folders[b] != before.folders.get(b)]
+    assert after.version == before.version + 1 and 1 <= len(changed) <= 3
+    assert current.upsert_in_batches(spark, frame(first + later), store).count() == 30
+    assert current.CurrentMatches(spark, store).version == after.version
+
+
+def test_current_matches_of_an_empty_table_are_empty(spark):
+    store = tempfile.mkdtemp(prefix="current-")
+    assert current.upsert_in_batches(spark, spark.createDataFrame([], ENVELOPE), store).count() == 0
+
+
+def test_logged_updates_are_folded_into_snapshots(spark):
+    log = tempfile.mkdtemp(prefix="log-")
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)]]):
+        spark.createDataFrame(rows, "record_id string, n int").write.parquet(f"{log}/batch={batch}")
+        got = {r.record_id: r.n for r in current.current_from_log(spark, log, fold_after=2).collect()}
+    assert got == {"a": 2, "b": 4, "c": 3}
+    assert current._versions(spark, f"{log}-snapshots", "upto") == [1, 3]
+
+
 def test_stream_ledger_intake_lands_each_hash_once(spark, folder):
     zone = tempfile.mkdtemp(prefix="zone-")
     got = jobs.stream_ledger_intake(spark, folder, zone)
