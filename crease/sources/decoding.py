@@ -1,9 +1,9 @@
-"""Decoding of one downloaded file in one pass: its records, or its verdict.
+"""Decoding of one downloaded file into rows, in one pass.
 
 A file is a stream of parts: the members of an archive, the elements of a JSON array, the
-rows of a table. Loading takes the parts as they come. Checking folds them into one
-verdict. A part that can't be decoded carries its fault, so damage in one archive member
-neither hides the others nor ends the job.
+rows of a table. Each becomes a row with the record to load and what a check compares;
+judging a file is left to Spark, which groups these rows. A part that can't be decoded carries
+its fault, so damage in one archive member neither hides the others nor ends the job.
 """
 
 from __future__ import annotations
@@ -74,14 +74,6 @@ def as_json(value: Any, canonical: bool = False) -> str:
     return json.dumps(value, default=lambda v: v.item())
 
 
-def records(name: str, content: bytes) -> Iterator[tuple[str, str]]:
-    """Record id and JSON text of every record to load."""
-    for part in parts(name, content):
-        if part.fault:
-            raise ValueError(part.fault)
-        yield part.record_id, as_json(part.value)
-
-
 def count(name: str, content: bytes) -> int | None:
     """Number of records a file lists; null for one that can't be decoded."""
     try:
@@ -107,37 +99,48 @@ def _is_object(name: str, content: bytes) -> bool:
     return name.lower().endswith(".json") and not content.lstrip().startswith(b"[")
 
 
-def _rows(name: str, content: bytes, found: Iterable[Part]) -> Iterator[tuple[Any, Iterable[str]]]:
-    """What a check compares: every row with its column names."""
-    archive, is_object = name.lower().endswith(".zip"), _is_object(name, content)
-    for part in found:
-        if part.fault or archive and not isinstance(part.value, dict):
+class Row(NamedTuple):
+    """A record to load (with a payload), a row to check (with a digest), or mostly both."""
+
+    record_id: str | None = None
+    payload: str | None = None
+    columns: list[str] = []
+    digest: bytes | None = None
+    error: str | None = None
+
+
+def _row(value: Any, columns: Iterable[str], record_id: str | None = None, payload: str | None = None) -> Row:
+    digest = hashlib.blake2b(as_json(value, canonical=True).encode(), digest_size=16).digest()
+    return Row(record_id, payload, list(dict.fromkeys(columns)), digest)
+
+
+def _rows(name: str, content: bytes) -> Iterator[Row]:
+    kind, found = PurePosixPath(name).suffix.lower(), False
+    for part in parts(name, content):
+        found, value = True, part.value
+        if part.fault or kind == ".zip" and not isinstance(value, dict):
             raise ValueError(part.fault or f"{part.record_id} is no JSON object")
-        if archive:
-            yield [part.record_id, part.value], ("file_name", *part.value)
-        elif is_object and isinstance(part.value, dict) and isinstance(part.value.get("data"), list):
-            yield from ((row, _leaves(row)) for row in part.value["data"])
+        if kind == ".zip":
+            yield _row([part.record_id, value], ("file_name", *value), part.record_id, as_json(value))
+        elif isinstance(value, dict) and isinstance(value.get("data"), list) and _is_object(name, content):
+            yield Row(part.record_id, as_json(value))
+            yield from (_row(inner, _leaves(inner)) for inner in value["data"])
         else:
-            yield part.value, part.value if name.lower().endswith(".csv") else _leaves(part.value)
+            yield _row(value, value if kind == ".csv" else _leaves(value), part.record_id, as_json(value))
+    if not found and kind == ".zip":
+        raise ValueError("the archive has no JSON member")
+    if not found and kind == ".csv":
+        yield Row(columns=list(pd.read_csv(io.BytesIO(content), nrows=0).columns))
+
 
+def rows(name: str, content: bytes) -> Iterator[Row]:
+    """Everything that loading and checking need of a file; the last row tells why the rest can't be read.
 
-def errors(name: str, content: bytes, required: list[str]) -> list[str]:
-    """All that is wrong with a file, in one pass over its parts."""
-    if not content:
-        return ["file is empty"]
-    columns: set[str] = set()
-    seen: set[bytes] = set()
-    n = 0
+    One JSON object with a ``data`` list loads as one record and is checked by the list's elements.
+    """
     try:
-        for n, (row, names) in enumerate(_rows(name, content, parts(name, content)), 1):
-            columns.update(names)
-            seen.add(hashlib.blake2b(as_json(row, canonical=True).encode(), digest_size=16).digest())
-        if not n and name.lower().endswith(".zip"):
-            raise ValueError("the archive has no JSON member")
-        if not n and name.lower().endswith(".csv"):
-            columns.update(pd.read_csv(io.BytesIO(content), nrows=0).columns)
+        if content:
+            yield from _rows(name, content)
+        yield Row(error=None if content else "file is empty")
     except FAULTS as fault:
-        return [f"unable to read data: {fault}"]
-    missing = sorted(set(required) - columns)
-    found = [(not n, "data is empty"), (missing, f"missing required columns: {missing}"), (len(seen) < n, "completely duplicate records found")]
-    return [text for wrong, text in found if wrong]
+        yield Row(error=f"unable to read data: {fault}")

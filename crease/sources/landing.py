@@ -4,7 +4,7 @@ Input is a listing of incoming files with columns ``path``,
 ``modified_at``, ``length`` and ``content`` (the shape of Spark's
 ``binaryFile`` source). Each download run is one folder. Hashing, routing,
 deduplication, validation verdicts and the ledger are Spark expressions and
-joins; only the decoding of a file runs as Python, in one pass
+joins; only the decoding of a file into rows runs as Python, once a landing
 (:mod:`crease.sources.decoding`).
 
 Loads are all-or-nothing per run and crash-safe: raw rows are written with
@@ -17,6 +17,7 @@ rewrites the same partitions and lands every file exactly once.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crease.functions.ranking import keep_first
 from crease.functions.schemas import ENVELOPE, LEDGER
 from crease.session import path_exists, remove_own
 from crease.sources import decoding
@@ -149,6 +151,45 @@ def check_presence(expected: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def decoded_files(listing: DataFrame) -> DataFrame:
+    """The rows of every data file (:class:`crease.sources.decoding.Row`), each file decoded once.
+
+    Files are dealt to tasks by path, however the listing is stored.
+    """
+    files = data_files(listing).select("path", "file_hash", "file_name", "content", F.coalesce("dataset", "stem").alias("subject"))
+    return keep_first(files, ["path", "file_hash"], [F.col("subject")]).mapInPandas(
+        _decoded(decoding.rows, list(decoding.Row._fields)),
+        "path string, file_hash string, file_name string, subject string, "
+        "record_id string, payload string, columns array<string>, digest binary, error string",
+    )
+
+
+def file_errors(decoded: DataFrame, required: dict[str, list[str]] | None = None) -> DataFrame:
+    """Every (path, error) of decoded files.
+
+    Rows are first grouped by content, so even one huge file is judged by many tasks.
+    """
+    needed = F.from_json(F.lit(json.dumps(DEFAULT_REQUIRED if required is None else required)), "map<string,array<string>>")
+    wanted = F.coalesce(needed[F.col("subject")], F.array().cast("array<string>"))
+    file = ["path", "file_hash", "subject"]
+    contents = decoded.groupBy(*file, "digest").agg(
+        F.count("digest").alias("copies"),
+        F.array_distinct(F.flatten(F.collect_set(F.array_intersect(wanted, F.col("columns"))))).alias("present"),
+        F.min("error").alias("error"),
+    )
+    judged = contents.groupBy(*file).agg(
+        F.max("copies").alias("copies"), F.flatten(F.collect_set("present")).alias("present"), F.min("error").alias("error")
+    )
+    missing = F.array_sort(F.array_except(wanted, F.col("present")))
+    quoted = F.array_join(F.transform(missing, lambda c: F.concat(F.lit("'"), c, F.lit("'"))), ", ")
+    faults = F.array_compact(F.array(
+        F.when(F.col("copies") == 0, "data is empty"),
+        F.when(F.size(missing) > 0, F.concat(F.lit("missing required columns: ["), quoted, F.lit("]"))),
+        F.when(F.col("copies") > 1, "completely duplicate records found"),
+    ))
+    return judged.select("path", F.explode(F.when(F.col("error").isNull(), faults).otherwise(F.array("error"))).alias("error"))
+
+
 def validate_raw_zone(listing: DataFrame, required: dict[str, list[str]] | None = None) -> DataFrame:
     """Every (path, error) of the incoming files; valid files give no row.
 
@@ -156,15 +197,7 @@ def validate_raw_zone(listing: DataFrame, required: dict[str, list[str]] | None
     missing required columns (looked up by dataset, else by stem), and two
     identical rows in one file.
     """
-    needed = DEFAULT_REQUIRED if required is None else required
-    files = data_files(listing).select("path", "file_name", "content", F.coalesce("dataset", "stem").alias("subject"))
-
-    def judge(batches):
-        for batch in batches:
-            found = [decoding.errors(n, bytes(c), needed.get(s, [])) for n, c, s in zip(batch["file_name"], batch["content"], batch["subject"])]
-            yield pd.DataFrame({"path": batch["path"], "errors": found})
-
-    return files.mapInPandas(judge, "path string, errors array<string>").select("path", F.explode("errors").alias("error"))
+    return file_errors(decoded_files(listing).drop("payload"), required)
 
 
 def loadable_files(
@@ -173,17 +206,19 @@ def loadable_files(
     required: dict[str, list[str]] | None = None,
     arrival_order: bool = False,
     expected: DataFrame | None = None,
+    decoded: DataFrame | None = None,
 ) -> DataFrame:
-    """Files a landing run would load, with the run gate applied.
+    """Files a landing run would load, without their content, with the run gate applied.
 
     A run (folder) lands nothing if any of its files fails validation, if a file of
     ``expected`` is absent from it, or if a file it would load maps to no dataset. Of the remaining files, those whose
     hash is unknown and not seen earlier load; "earlier" is path order for a
     batch run and arrival order (``modified_at``, then path) for a stream.
+    ``decoded`` are the listing's :func:`decoded_files`, if they have been written already.
     """
     order = [F.col("modified_at").asc_nulls_last(), F.col("path")] if arrival_order else [F.col("path")]
-    files = data_files(listing)
-    errors = validate_raw_zone(listing, required)
+    files = data_files(listing).drop("content")
+    errors = validate_raw_zone(listing, required) if decoded is None else file_errors(decoded, required)
     if expected is not None:
         errors = errors.unionByName(check_presence(expected, listing))
     faulty = errors.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
@@ -234,20 +269,19 @@ def land_raw_files(
     """
     zone = zone.rstrip("/")
     at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    # The loadable set is settled once and written, so the decode, the ledger
-    # counts and the returned rows all read the same fixed file list.
+    # Files are decoded once, and the loadable set is settled once: the gate, the raw rows, the
+    # ledger counts and the returned rows all read these two written tables.
     staging = f"{zone}/_staging/{at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-    loadable_files(listing, _known(spark, ledger, zone), required, arrival_order, expected).select(
-        "path", "file_name", "file_hash", "dataset", "content"
-    ).write.parquet(staging)
-    files = spark.read.parquet(staging)
+    decoded_files(listing).write.parquet(f"{staging}/rows")
+    decoded = spark.read.parquet(f"{staging}/rows")
+    loadable_files(listing, _known(spark, ledger, zone), required, arrival_order, expected, decoded).select(
+        "path", "file_name", "file_hash", "dataset"
+    ).write.parquet(f"{staging}/files")
+    files = spark.read.parquet(f"{staging}/files")
     # Files load in path order, a microsecond apart; only their paths are sorted.
     place = F.row_number().over(Window.orderBy("path")) - 1
     times = files.select("file_hash", F.timestamp_micros(F.unix_micros(F.lit(at).cast("timestamp")) + place).alias("loaded_at"))
-    records = files.select("file_name", "file_hash", "dataset", "content").mapInPandas(
-        _decoded(decoding.records, ["record_id", "payload"]),
-        "file_name string, file_hash string, dataset string, record_id string, payload string",
-    )
+    records = decoded.where(F.col("payload").isNotNull()).select("path", "file_hash", "record_id", "payload").join(files, ["path", "file_hash"])
     envelope = records.join(times, "file_hash").select(
         "record_id", F.col("file_name").alias("source_file"), "file_hash",
         F.col("payload").alias("raw_payload"), "loaded_at", "dataset",
