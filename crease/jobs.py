@@ -25,7 +25,7 @@ from crease.plans.scheduled import scheduled_refresh as _scheduled
 from crease.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from crease.session import scratch_folder
 from crease.functions.schemas import LANDING
-from crease.sources import audit, landing
+from crease.sources import audit, fields, landing
 from crease.streaming import current_matches as current
 from crease.streaming import ledger_intake as intake
 from crease.streaming import season_trends as trends
@@ -294,6 +294,10 @@ def innings_progression(spark, tables):
     return innings.innings_progression(_w(spark, tables))
 
 
+def win_probability(spark, tables):
+    return innings.win_probability(_w(spark, tables))
+
+
 def batter_bowler_matchups(spark, tables):
     return innings.batter_bowler_matchups(_w(spark, tables))
 
@@ -458,6 +462,14 @@ def load_audit(spark, tables):
     return audit.load_audit(RawZone.from_folder(spark, tables))
 
 
+def load_health_by_day(spark, tables):
+    return audit.load_health_by_day(RawZone.from_folder(spark, tables))
+
+
+def raw_schema_drift(spark, tables):
+    return fields.raw_schema_drift(RawZone.from_folder(spark, tables))
+
+
 def delivery_feed_reconciliation(spark, tables):
     return audit.delivery_feed_reconciliation(RawZone.from_folder(spark, tables))
 

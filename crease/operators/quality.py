@@ -243,15 +243,20 @@ def _now_column(now: dt.datetime | Column | None) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def freshness_status(age_us: Column) -> Column:
+    """``pass`` up to 24 h, ``warn`` up to 72 h, else ``error``; null for an unknown age in microseconds."""
+    hour = 3600 * 1_000_000
+    return F.when(age_us > 72 * hour, "error").when(age_us > 24 * hour, "warn").when(age_us.isNotNull(), "pass")
+
+
 def source_freshness(raw_matches: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
     """Age of the newest raw match load: ``pass`` up to 24 h, ``warn`` up to 72 h, else ``error``, also for an empty table."""
     newest = raw_matches.agg(F.max("loaded_at").alias("newest_loaded_at"))
     age_us = F.unix_micros(_now_column(now)) - F.unix_micros(F.col("newest_loaded_at"))
-    hour = 3600 * 1_000_000
     return newest.select(
         "newest_loaded_at",
         F.floor(age_us / F.lit(1_000_000)).cast("bigint").alias("age_seconds"),
-        F.when(F.col("newest_loaded_at").isNull() | (age_us > 72 * hour), "error").when(age_us > 24 * hour, "warn").otherwise("pass").alias("status"),
+        F.coalesce(freshness_status(age_us), F.lit("error")).alias("status"),
     )
 
 

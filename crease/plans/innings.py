@@ -1,8 +1,8 @@
-"""Ball-by-ball analysis: the score after every over, partnerships, and duels of batter and bowler."""
+"""Ball-by-ball analysis: the score after every over, chances in a chase, partnerships, and duels of batter and bowler."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import ratio_half_up, safe_ratio
@@ -29,6 +29,39 @@ def innings_progression(w: Warehouse) -> DataFrame:
     return totals.withColumn("run_rate", safe_ratio(F.col("runs_so_far") * 6, "legal_balls_so_far"))
 
 
+def _chase_state(balls: int) -> Column:
+    """How hard a chase stands, from 0 to 12: runs needed per ball left, where lost wickets make a ball worth less; -1 once won."""
+    balls_left = F.greatest(F.lit(balls) - F.col("legal_balls_so_far"), F.lit(0))
+    wickets_left = F.greatest(F.lit(10) - F.col("wickets_so_far"), F.lit(0))
+    worth = F.greatest(balls_left * F.pow(wickets_left / 10, F.lit(0.3)), F.lit(0.5))
+    return F.when(F.col("runs_needed") <= 0, -1).otherwise(F.least(F.floor(F.col("runs_needed") / worth * 4), F.lit(12)).cast("int"))
+
+
+def win_probability(w: Warehouse, balls: int = 120) -> DataFrame:
+    """Chance of the side batting second to win, after every over of its innings.
+
+    It is the share of wins among the overs of all other decided matches that stood as hard,
+    with ten more overs counted as half won, so that rare states stay near one half. A match
+    never counts for itself. ``balls`` is the length of an innings. ``won`` is null without a
+    winner; a super over doesn't make one.
+    """
+    overs = innings_progression(w)
+    targets = overs.where("innings_number = 0").groupBy("match_id").agg((F.sum("runs") + 1).alias("target"))
+    winners = w.fact_matches.select("match_id", "winner")
+    chases = overs.where("innings_number = 1 and not is_super_over").join(targets, "match_id", "left").join(winners, "match_id", "left")
+    won = F.when(F.col("winner").isNotNull(), F.coalesce(F.col("winner") == F.col("batting_team"), F.lit(False)))
+    stands = chases.select(
+        "match_id", "over_number", "batting_team", (F.coalesce("target", F.lit(1)) - F.col("runs_so_far")).alias("runs_needed"),
+        "legal_balls_so_far", "wickets_so_far", won.alias("won"),
+    ).withColumn("state", _chase_state(balls))
+    known = [F.count("won"), F.count_if("won")]
+    learned = stands.groupBy("state").agg(*[c.alias(name) for c, name in zip(known, ("overs", "wins"))])
+    own = Window.partitionBy("match_id", "state")
+    others = stands.withColumns({f"own_{name}": c.over(own) for c, name in zip(known, ("overs", "wins"))}).join(F.broadcast(learned), "state")  # at most 14 states
+    chance = (F.col("wins") - F.col("own_wins") + 5) / (F.col("overs") - F.col("own_overs") + 10)
+    return others.select("match_id", "over_number", "batting_team", "runs_needed", "legal_balls_so_far", "wickets_so_far", "won", chance.alias("win_probability"))
+
+
 def batter_bowler_matchups(w: Warehouse) -> DataFrame:
     """How each batter fared against each bowler in regular innings.
 

@@ -1,12 +1,14 @@
-"""Checks of what was landed: the ledger against the raw rows, and the flat ball feed against the documents."""
+"""Checks of what was landed: the ledger against the raw rows, load health by day, and the flat ball feed against the documents."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.quality import freshness_status
+from crease.operators.revisions import canonical_payload_hash
 from crease.operators.staging import current_documents, raw_delivery_feed, stg_deliveries
 from crease.sources.raw import RAW_TABLES, RawZone
 
@@ -45,6 +47,54 @@ def load_audit(raw: RawZone) -> DataFrame:
     return both.select(*keys, "ledger_records", "load_attempts", "raw_rows", status.alias("status"))
 
 
+DAY = 86_400_000_000  # microseconds
+
+
+def _day(at: str) -> Column:
+    """Number of the UTC day, whatever the session's time zone."""
+    return F.floor(F.unix_micros(at) / F.lit(DAY)).cast("int")
+
+
+def _first_days(rows: DataFrame) -> DataFrame:
+    """Per day, how many payloads came that had never come before. A bare ``NaN`` is a value like any other."""
+    marked = F.regexp_replace("raw_payload", r"(?<=[:,\[\s])NaN(?=\s*[,}\]])", '{"":"NaN"}')
+    text = F.when(F.try_parse_json("raw_payload").isNull(), marked).otherwise(F.col("raw_payload"))
+    hashed = rows.select(_day("loaded_at").alias("day"), text.alias("text")).select("day", canonical_payload_hash("text").alias("payload"))
+    return hashed.where("day is not null").groupBy("payload").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_payloads"))
+
+
+def load_health_by_day(raw: RawZone) -> DataFrame:
+    """Per dataset and UTC day: loads, their rows and new payloads, how long they took, and how fresh the data was at midnight.
+
+    Every day from the first to the last load of any dataset has a row. A ledger row
+    completes the last load of its file that isn't later; a load without one is unfinished.
+    """
+    keys = ["dataset_name", "file_hash"]
+    loads = raw_loads(raw).where("loaded_at is not null")
+    ledger = raw.ledger.where("load_status = 'LOADED'").select(*keys, F.col("loaded_at").alias("finished_at")).distinct()
+    completed = loads.join(ledger, keys).where("loaded_at <= finished_at").groupBy(*keys, "finished_at").agg(F.max("loaded_at").alias("loaded_at"))
+    took = completed.groupBy(*keys, "loaded_at").agg((F.unix_micros(F.min("finished_at")) - F.unix_micros("loaded_at")).alias("micros"))
+    daily = loads.join(took, [*keys, "loaded_at"], "left").groupBy("dataset_name", _day("loaded_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("loads"), F.sum("rows").alias("raw_rows"), F.count_if(F.col("micros").isNull()).alias("unfinished_loads"),
+        F.sum("micros").alias("load_micros"), F.max(F.unix_micros("loaded_at")).alias("newest"),
+    )
+    names = [name for name in RAW_TABLES if raw.table(name) is not None]
+    new = reduce(DataFrame.unionByName, [_first_days(raw.table(name)).withColumn("dataset_name", F.lit(name)) for name in names])
+    span = loads.agg(F.min(_day("loaded_at")).alias("first"), F.max(_day("loaded_at")).alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")).select("day", F.explode(F.array(*map(F.lit, names))).alias("dataset_name"))
+
+    so_far = Window.partitionBy("dataset_name").orderBy("day")  # one row a day
+    age = (F.col("day") + 1).cast("bigint") * DAY - F.max("newest").over(so_far)
+    found = days.join(daily, ["dataset_name", "day"], "left").join(new, ["dataset_name", "day"], "left").withColumn("age", age)
+    count = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+    return found.select(
+        "dataset_name", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("day"),
+        count("loads"), count("raw_rows"), count("new_payloads"), count("unfinished_loads"), "load_micros",
+        F.floor(F.col("age") / F.lit(1_000_000)).cast("bigint").alias("age_seconds"),
+        F.when(F.col("dataset_name") == "matches", freshness_status(F.col("age"))).alias("freshness"),
+    )
+
+
 def delivery_feed_reconciliation(raw: RawZone) -> DataFrame:
     """Balls, runs off the bat and extras of each innings in the flat ball feed and in the match documents.
 
