@@ -99,6 +99,8 @@ def run_quality_checks(
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    report = report.cache()
+    # Written, not cached: a cached report would be read again while a later run replaces its files.
+    report.coalesce(1).write.mode("overwrite").parquet(f"{store}/report")
+    report = read_table(spark, store, "report")
     failed = report.where((F.col("severity") == "error") & ~F.col("passed")).limit(1).count() > 0
     return QualityRun(report=report, failed=failed, store=store)
