@@ -20,6 +20,7 @@ from crease.operators import staging as stg
 from crease.operators.marts import FACT_MATCH_PUBLISHED, FACT_DELIVERY_COLUMNS
 from crease.plans import approx, dashboard as dash, innings, measures as ms, selections
 from crease.plans.filters import Filters
+from crease.plans.incremental import apply_loads
 from crease.plans.quality_report import run_quality_checks
 from crease.plans.scheduled import scheduled_refresh as _scheduled
 from crease.plans.warehouse import Warehouse, refresh_warehouse as _refresh
@@ -458,6 +459,11 @@ def scheduled_refresh(spark, tables, home: str | None = None):
     return _scheduled(spark, _listing(spark, tables), home or scratch_folder(spark, "scheduled"))
 
 
+def incremental_refresh(spark, tables, home: str | None = None):
+    """Applies the loads of raw_matches to the marts kept in ``home`` (default: a new folder below the shared one)."""
+    return apply_loads(spark, RawZone.from_folder(spark, tables).matches, home or scratch_folder(spark, "marts"))
+
+
 def load_audit(spark, tables):
     return audit.load_audit(RawZone.from_folder(spark, tables))
 

@@ -44,7 +44,7 @@ def match_revisions(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def _newest_first() -> Column:
+def newest_first() -> Column:
     """The order of :func:`crease.functions.ranking.revision_order` as one sortable value."""
     return F.struct(
         F.col("source_revision").isNull(), -F.col("source_revision"),
@@ -74,7 +74,7 @@ def revision_impact(raw_matches: DataFrame) -> DataFrame:
     runs = F.aggregate(balls, F.lit(0).cast("bigint"), lambda total, ball: total + count_or_zero(ball["runs"]["total"]))
     versions = docs.select(
         "record_id", "payload_hash",
-        _newest_first().alias("place"),
+        newest_first().alias("place"),
         F.struct(
             "source_revision",
             runs.alias("runs"),
@@ -117,7 +117,7 @@ def match_version_history(raw_matches: DataFrame) -> DataFrame:
         canonical_payload_hash().alias("content"),
     )
     version = F.struct("source_revision", "file_hash", "content")
-    loads = rows.groupBy("match_id", "loaded_at").agg(F.min(F.struct(_newest_first().alias("place"), version.alias("version")))["version"].alias("v"))
+    loads = rows.groupBy("match_id", "loaded_at").agg(F.min(F.struct(newest_first().alias("place"), version.alias("version")))["version"].alias("v"))
     in_time = Window.partitionBy("match_id").orderBy("loaded_at")
     highest = F.max("v.source_revision").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     shown = loads.withColumn("highest", highest).where("highest is null or v.source_revision >= highest")
