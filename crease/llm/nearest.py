@@ -1,18 +1,23 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing.
 
-A table hashes a vector by a few Gaussian projections, each cut into cells; the cells
-together name a bucket. A neighbour's projections scatter normally around the query's,
-so the chance that it lies in a bucket is a product of normal probabilities. A query
-visits buckets from the likeliest down, until they hold a neighbour with the wanted
-chance. Candidates of all tables merge and are ranked by their exact cosine.
-
-Vectors are dealt into blocks by id, so neither a frequent bucket nor a group of copies
-fills a task. Every block of queries meets every block of vectors once.
+A table hashes a vector by a few Gaussian projections, each cut into wide cells; the cells
+together name a bucket. A neighbour's projections scatter normally around the query's, so
+the chance that it lies in a bucket is a product of normal probabilities. A query visits
+buckets from the likeliest down, until they hold a neighbour with the wanted chance. Only
+rows in visited buckets are scored; those of all tables merge and rank by exact cosine.
+
+How far neighbours lie is judged query by query: the k-th best cosine in a sample is never
+above the k-th best of all rows. A query amid near copies so visits a few buckets, one with
+only distant neighbours very many.
+
+Buckets that share their first cells form a shelf. Shelves are cut into slices of bounded
+size, so neither a frequent bucket nor a group of copies fills a task.
 """
 
 from __future__ import annotations
 
-from math import ceil, erf
+from collections.abc import Iterable, Iterator
+from math import ceil, erf, log2
 
 import numpy as np
 import pandas as pd
@@ -22,55 +27,103 @@ from pyspark.sql import functions as F
 from crease.llm.storage import saved
 from crease.llm.vectors import exact_cosines, matrix, unit, usable
 
+#: Queries, and rows of one slice, that one task compares at a time.
 BLOCK = 4096
-TABLES, PROJECTIONS = 2, 8
-#: Cell borders in standard deviations of a projection: width and random offset.
-WIDTH = 6.0
-#: Cosine of the farthest neighbour to be found, and the chance of finding it in one table.
-LEAST_COSINE, CHANCE = 0.4, 0.8
+TABLES = 2
+#: Rows that a bucket holds on average; from ``MOST_LINES`` projections on, buckets grow instead.
+ROWS_IN_A_BUCKET, MOST_LINES = 48, 14
+#: Chance of finding a query's farthest wanted neighbour in one table.
+CHANCE = 0.76
+#: Rows by which the distance of neighbours is judged, and the range of cosines it may give.
+SAMPLE, NEARNESS = 2048, (0.05, 0.999)
 
-_normal = np.vectorize(lambda z: 0.5 * (1 + erf(z / 2**0.5)), otypes=[float])
+_POINTS = np.linspace(-9, 9, 20_001)
+_NORMAL = np.array([0.5 * (1 + erf(z / 2**0.5)) for z in _POINTS])
 
 
 class HashTable:
-    """One table's projections and cells for vectors of ``size`` components."""
+    """One table's projections for vectors of ``size`` components.
 
-    def __init__(self, size: int, number: int) -> None:
+    Unit vectors are scaled so that a projection has a standard deviation of one. Cells are
+    so wide that two of them, on either side of a random border, cover the whole line.
+    """
+
+    def __init__(self, size: int, number: int, lines: int) -> None:
         rng = np.random.default_rng([size, number])
-        self.lines = rng.standard_normal((size, PROJECTIONS))
-        if size >= PROJECTIONS:
-            self.lines = np.linalg.qr(self.lines)[0]
-        self.lines *= np.sqrt(size) / np.linalg.norm(self.lines, axis=0)
-        self.offset = rng.uniform(-0.25, 0.25, PROJECTIONS)
-
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        return np.floor((vectors @ self.lines + self.offset) / WIDTH).astype(np.int64)
-
-    def probes(self, query: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        """Rows of ``buckets`` to visit, likeliest first, up to the wanted chance."""
-        centre = LEAST_COSINE * (query @ self.lines)
-        spread = np.sqrt(1 - LEAST_COSINE**2)
-        low = (buckets * WIDTH - self.offset - centre) / spread
-        chance = (_normal(low + WIDTH / spread) - _normal(low)).prod(axis=1)
+        self.lines = np.linalg.qr(rng.standard_normal((size, min(size, lines))))[0] * np.sqrt(size)
+        self.border = rng.uniform(-0.25, 0.25, self.lines.shape[1])
+        self.upper = (np.arange(2 ** len(self.border))[:, None] >> np.arange(len(self.border)) & 1).astype(bool)
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """The bucket of each unit vector: bit ``k`` tells the cell on line ``k``."""
+        return (vectors @ self.lines >= self.border) @ (1 << np.arange(len(self.border)))
+
+    def probes(self, query: np.ndarray, cosine: float) -> np.ndarray:
+        """Buckets to visit for neighbours at ``cosine``, likeliest first, up to the wanted chance."""
+        away = (cosine * (query @ self.lines) - self.border) / np.sqrt(1 - cosine**2)
+        above = np.interp(away, _POINTS, _NORMAL)
+        chance = np.where(self.upper, above, 1 - above).prod(axis=1)
         order = np.argsort(-chance, kind="stable")
         return order[: int(np.searchsorted(np.cumsum(chance[order]), CHANCE)) + 1]
 
 
+def _by_size(frame: pd.DataFrame, lines: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, list[HashTable]]]:
+    for size, part in frame.groupby("size"):
+        yield part, unit(matrix(part["vector"])), [HashTable(size, t, lines) for t in range(TABLES)]
+
+
+def _with_buckets(lines: int):
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for part, vectors, tables in _by_size(frame, lines):
+                yield part.assign(buckets=list(np.stack([t.buckets(vectors) for t in tables], axis=1)))
+
+    return run
+
+
+def _with_probes(lines: int, shelf: int, best: int, sample):
+    """One row per query, table and shelf, with the buckets to visit there."""
+
+    def nearness(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        known, points = sample.value.get(vectors.shape[1], ((), ()))
+        if len(known) <= best:
+            return np.full(len(ids), NEARNESS[0])
+        scores = np.where(ids[:, None] == known, -1.0, vectors @ points.T)
+        return np.clip(np.partition(scores, -best, axis=1)[:, -best], *NEARNESS)
+
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for part, vectors, tables in _by_size(frame, lines):
+                near = nearness(part["id"].to_numpy(), vectors)
+                for row, query, cosine in zip(part.itertuples(), vectors, near):
+                    found = []
+                    for number, table in enumerate(tables):
+                        visited = np.sort(table.probes(query, cosine))
+                        shelves = visited % shelf
+                        found += [(row.id, row.vector, row.size, number, s, visited[shelves == s]) for s in np.unique(shelves)]
+                    yield pd.DataFrame(found, columns=["id", "vector", "size", "table", "shelf", "visited"])
+
+    return run
+
+
 def _search(best: int):
+    """The best rows of one slice for each query, among those in buckets that it visits."""
+
     def run(key: tuple, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(queries) and len(rows):
+            rows = rows.sort_values("bucket")
             ids, vectors = rows["id"].to_numpy(), unit(matrix(rows["vector"]))
             asked, questions = queries["id"].to_numpy(), unit(matrix(queries["vector"]))
-            candidate = np.zeros((len(asked), len(ids)), bool)
-            for number in range(TABLES):
-                table = HashTable(vectors.shape[1], number)
-                buckets, of = np.unique(table.cells(vectors), axis=0, return_inverse=True)
-                visited = np.zeros((len(asked), len(buckets)), bool)
-                for q, question in enumerate(questions):
-                    visited[q, table.probes(question, buckets)] = True
-                candidate |= visited[:, of.ravel()]
-            scores = np.where(candidate & (asked[:, None] != ids), questions @ vectors.T, -2.0)
+            buckets, starts = np.unique(rows["bucket"].to_numpy(), return_index=True)
+            visited = np.concatenate(queries["visited"].to_list())
+            order = np.argsort(visited, kind="stable")
+            visitors = np.repeat(np.arange(len(asked)), queries["visited"].map(len))[order]
+            first, last = (np.searchsorted(visited[order], buckets, side) for side in ("left", "right"))
+            scores = np.full((len(asked), len(ids)), -2.0)
+            for start, end, a, b in zip(starts, [*starts[1:], len(ids)], first, last):
+                scores[visitors[a:b], start:end] = questions[visitors[a:b]] @ vectors[start:end].T
+            scores[asked[:, None] == ids] = -2.0
             for q in range(len(asked)):
                 top = np.partition(scores[q], -best)[-best] if len(ids) > best else -2.0
                 near = np.flatnonzero(scores[q] >= max(top - 1e-9, -1.5))
@@ -91,16 +144,33 @@ def nearest(vectors: DataFrame, is_query: Column, best: int = 5, id_column: str
     non-finite component and rows without an id take no part. Vectors of different sizes
     are not compared. Repeated ids count as one row, so none is its own neighbour. Other
     columns are ignored; an empty table gives an empty result.
+
+    The driver holds ``SAMPLE`` vectors, the first in hash order, to judge how far neighbours lie.
     """
-    own = saved(usable(vectors, id_column, vector_column, is_query.alias("asked")), "vectors")
-    queries = own.where("asked").select("id", "vector", "size")
-    count, asked = own.agg(F.count("*"), F.coalesce(F.sum(F.col("asked").cast("int")), F.lit(0))).first()
-    blocks, rounds = max(1, ceil(count / BLOCK)), max(1, ceil(asked / BLOCK))
-    deal = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.select("id", "vector", "size", deal(rounds, "q").alias("round"), each(blocks).alias("block"))
-    right = own.select("id", "vector", "size", deal(blocks, "v").alias("block"), each(rounds).alias("round"))
-    keys = ["size", "round", "block"]
+    plain = usable(vectors, id_column, vector_column, is_query.alias("asked"))
+    count = max(1, vectors.count())
+    lines = min(MOST_LINES, max(1, round(log2(count / ROWS_IN_A_BUCKET)) if count > ROWS_IN_A_BUCKET else 1))
+    shelf = 2 ** min(lines, ceil(log2(max(1, count / BLOCK))))
+    row = "id long, vector array<double>, size int"
+    own = saved(plain.mapInPandas(_with_buckets(lines), f"{row}, asked boolean, buckets array<int>"), "vectors")
+
+    known: dict[int, list] = {}
+    for r in own.select("id", "vector", "size").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect():
+        known.setdefault(r["size"], []).append((r["id"], r["vector"]))
+    points = {size: (np.array([i for i, _ in rows]), unit(matrix(v for _, v in rows))) for size, rows in known.items()}
+    sample = vectors.sparkSession.sparkContext.broadcast(points)
+
+    rounds = max(1, ceil(own.where("asked").count() / BLOCK))
+    deal = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    place = ["size", "table", "shelf"]
+    placed = own.select("id", "vector", "size", F.posexplode("buckets").alias("table", "bucket")).withColumn("shelf", F.col("bucket") % shelf)
+    slices = saved(placed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("slices")), "shelves")
+    right = placed.join(slices, place).select("id", "vector", *place, "bucket", deal(F.col("slices"), "v").alias("slice"), each(F.lit(rounds)).alias("round"))
+    asked = own.where("asked").select("id", "vector", "size").mapInPandas(_with_probes(lines, shelf, best, sample), f"{row}, table int, shelf int, visited array<int>")
+    left = asked.join(slices.withColumnRenamed("slices", "parts"), place)
+    left = left.select("id", "vector", *place, "visited", each(F.col("parts")).alias("slice"), deal(F.lit(rounds), "q").alias("round"))
+    keys = [*place, "slice", "round"]
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_search(best), "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= best).select("query_id", "rank", "vec_id", "score")
