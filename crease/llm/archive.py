@@ -4,9 +4,10 @@ Records are written by Spark's text writer, whose line separator is the blank li
 that ends a record, so archives go to any file system that Spark reaches. A payload
 that another record holds already is written as a revisit of it.
 
-Reading gives one index run per archive, sorted by URL key and capture time. The runs
-are cut at common key ranges, and each range's runs are merged through a loser tree.
-Together the ranges are one index of all captures in global order.
+Reading gives one index run per archive, sorted by URL key and capture time, and writes
+the runs to the shared folder. They are cut at common key ranges, as many as it takes for a
+range to hold a bounded number of captures, and each range's runs are merged through a
+loser tree. Together the ranges are one index of all captures in global order.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterable, Iterator
+from math import ceil
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -25,7 +27,10 @@ from crease.llm.storage import saved
 
 #: Shorter payloads are written again rather than referred to.
 LEAST_REVISITED = 1000
-RECORDS_PER_FILE = 5000
+#: Bounds of one archive file, which is read back whole. Payloads above their share of its bytes get files of their own.
+RECORDS_PER_FILE, BYTES_PER_FILE = 5000, 1 << 30
+#: Captures that one task merges, about.
+CAPTURES_IN_A_RANGE = 50_000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "url_key string, captured_at string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -39,19 +44,28 @@ def _record_name(page: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
 
 
-def first_holders(pages: DataFrame, least: int) -> DataFrame:
+def payloads(pages: DataFrame, least: int) -> DataFrame:
+    """``page_id``, ``digest`` and ``bytes`` of payloads of at least ``least`` bytes."""
+    return saved(pages.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes")).where(F.col("bytes") >= least), "payloads")
+
+
+def first_holders(own: DataFrame) -> DataFrame:
     """``page_id``, ``digest`` and ``refers_to`` of pages whose payload a later page holds too."""
-    own = saved(pages.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes")).where(F.col("bytes") >= least), "payloads")
     held = own.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("other")).where("other < refers_to")
     held = saved(held.select("digest", "refers_to"), "repeated-payloads")
     return saved(own.join(held, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: str, least: int = LEAST_REVISITED) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``, maybe ``captured_at``) as WARC 1.1 files into ``folder``."""
+    """Write ``pages`` (``page_id``, ``url``, ``html``, maybe ``captured_at``) as WARC 1.1 files into ``folder``.
+
+    Every row becomes a record, repeated rows too; a null payload is an empty one, and a null URL
+    is left out. Other columns are ignored. An empty table gives archives without records.
+    """
     time = F.coalesce("captured_at", F.lit(captured_at)) if "captured_at" in pages.columns else F.lit(captured_at)
     own = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), time.alias("time"))
-    rows = own.withColumn("digest", F.sha1("html")).join(first_holders(own, least), ["page_id", "digest"], "left")
+    long = payloads(own, least)
+    rows = own.withColumn("digest", F.sha1("html")).join(first_holders(long), ["page_id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
     block = F.concat(F.lit(HTTP_HEAD), F.when(again, "").otherwise(F.col("html")))
     record = F.concat(
@@ -67,7 +81,13 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, least: int =
         _header("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block,
     )
-    rows.select(record.alias("value")).write.options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).text(folder)
+    share, size = BYTES_PER_FILE // RECORDS_PER_FILE, F.coalesce(F.octet_length("html"), F.lit(0))
+    longest = long.agg(F.max("bytes")).first()[0] or 0
+    parts = [(rows, RECORDS_PER_FILE)]
+    if longest > share:
+        parts = [(rows.where(size <= share), RECORDS_PER_FILE), (rows.where(size > share), max(1, BYTES_PER_FILE // longest))]
+    for (part, most), mode in zip(parts, ("error", "append")):
+        part.select(record.alias("value")).write.mode(mode).options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=most).text(folder)
 
 
 def url_key(url: str | None) -> str:
@@ -169,7 +189,9 @@ def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
     (hex SHA-1 of the full payload), ``record_type`` (response or revisit) and ``refers_to``
     (the page whose record holds a revisit's payload). Partition by partition the rows are
     in global order. A page without a URL sorts first; one with an empty payload has 0 bytes.
+    Repeated records give a row each; archives without records give none.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     runs = saved(files.mapInArrow(_index_runs, INDEX + ", run string, place long"), "index-runs")
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merge_range, INDEX)
+    ranges = max(1, ceil(runs.count() / CAPTURES_IN_A_RANGE))
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(_merge_range, INDEX)

@@ -42,6 +42,23 @@ def test_archives_round_trip(spark):
     assert [r.url_key for r in got] == sorted(r.url_key for r in got) and len(got) == len(rows)
 
 
+def test_long_payloads_and_many_ranges(spark, monkeypatch):
+    """Files and ranges are bounded: small bounds give several of each and the same captures in order."""
+    monkeypatch.setattr(archive, "BYTES_PER_FILE", 20_000_000)
+    monkeypatch.setattr(archive, "CAPTURES_IN_A_RANGE", 20)
+    rows = [(k, f"http://h{k % 7}.test/{k}", str(k) * (4_000_000 if k in (3, 5, 8) else 5)) for k in range(90)] + [(4, "http://h4.test/4", "4" * 5)]
+    folder = scratch_folder(spark, "archives")
+    archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder, "2024-01-01T00:00:00Z")
+    files = spark.read.format("binaryFile").load(folder).count()
+    got = archive.capture_histories(spark, folder)
+    ordered = [(r.url_key, r.page_id) for r in got.collect()]
+    assert files >= 2 and got.rdd.getNumPartitions() > 1 and ordered == sorted(ordered)
+    assert sorted((r.page_id, r.payload_bytes) for r in got.collect()) == sorted((k, len(h)) for k, _, h in rows)
+    empty = scratch_folder(spark, "archives")
+    archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty, "2024-01-01T00:00:00Z")
+    assert archive.capture_histories(spark, empty).count() == 0
+
+
 def test_loser_tree_merges_like_a_sort():
     rng = random.Random(1)
     for k in range(9):
