@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import json
 import math
+import pathlib
 import tempfile
 
 import pytest
@@ -93,6 +94,27 @@ def test_upsert_goes_on_after_the_last_load_and_rewrites_only_touched_buckets(sp
     assert current.CurrentMatches(spark, store).version == after.version
 
 
+def test_merges_keep_each_bucket_once_and_stale_rows_write_nothing(spark, monkeypatch):
+    """Made-up match rows: every load corrects all matches, and some rows come twice or without an id."""
+    at = lambda day: dt.datetime(2026, 5, day, tzinfo=dt.timezone.utc)
+    row = lambda match, revision, day: (match, "f.zip", f"h{day}", json.dumps({"meta": {"revision": revision}}), at(day))
+    loads = [row(match, day, day) for day in range(1, 5) for match in ("m1", "m2", "m2", None)]
+    store = tempfile.mkdtemp(prefix="current-")
+    stored, merge = [], current.CurrentMatches.merge
+
+    def watched(self, batch):
+        stored.append(sorted(p.name for p in pathlib.Path(store).glob("v=*/bucket=*")))
+        merge(self, batch)
+
+    monkeypatch.setattr(current.CurrentMatches, "merge", watched)
+    got = current.upsert_in_batches(spark, spark.createDataFrame(loads, ENVELOPE), store, files_per_batch=1)
+    assert {(r.record_id, r.source_revision) for r in got.collect()} == {("m1", 4), ("m2", 4), (None, 4)} and got.count() == 3
+    assert len(stored) == 4 and all(len(names) == len(set(names)) for names in stored)
+    version = current.CurrentMatches(spark, store).version
+    current.merge_current_matches(spark, store, spark.createDataFrame([row("m1", 1, 9)], ENVELOPE))
+    assert current.CurrentMatches(spark, store).version == version
+
+
 def test_current_matches_of_an_empty_table_are_empty(spark):
     store = tempfile.mkdtemp(prefix="current-")
     assert current.upsert_in_batches(spark, spark.createDataFrame([], ENVELOPE), store).count() == 0
