@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.columns import ratio_half_up, safe_ratio
+from crease.functions.columns import blank_null, count_or_zero, flag, innings_balls, ratio_half_up, safe_ratio, std_team, team_wickets
+from crease.operators import staging as stg
 from crease.plans.warehouse import Warehouse
 
 INNINGS = ["match_id", "innings_number"]
@@ -76,27 +77,56 @@ def batter_bowler_matchups(w: Warehouse) -> DataFrame:
     return pairs.withColumn("strike_rate", F.coalesce(ratio_half_up(F.col("runs") * 100, "balls_faced", 2), F.lit(0.0)))
 
 
+PARTNERSHIP = (
+    "struct<batter_1: string, batter_2: string, runs: bigint, legal_balls: bigint, batter_1_runs: bigint, "
+    "batter_2_runs: bigint, wickets_before: bigint>"
+)
+
+
+def _partnerships(innings: Column) -> Column:
+    """The partnerships of one innings in order, from a single walk over its balls."""
+    zero = F.lit(0).cast("bigint")
+    balls = F.transform(innings_balls(innings), lambda d: F.struct(
+        blank_null(d["batter"]).alias("batter"), blank_null(d["non_striker"]).alias("partner"),
+        count_or_zero(d["runs"]["batter"]).alias("batter_runs"), count_or_zero(d["runs"]["total"]).alias("runs"),
+        team_wickets(d["wickets"]).alias("wickets"),
+        F.when((count_or_zero(d["extras"]["wides"]) > 0) | (count_or_zero(d["extras"]["noballs"]) > 0), 0).otherwise(1).cast("bigint").alias("legal"),
+    ))
+    # ``least`` and ``greatest`` skip nulls: a missing partner comes last.
+    balls = F.transform(balls, lambda b: b.withField("batter_1", F.least(b["batter"], b["partner"])).withField(
+        "batter_2", F.when(b["partner"].isNotNull(), F.greatest(b["batter"], b["partner"]))
+    ))
+
+    def step(so_far: Column, b: Column) -> Column:
+        last = so_far["last"]
+        goes_on = b["batter_1"].eqNullSafe(last["batter_1"]) & b["batter_2"].eqNullSafe(last["batter_2"])
+        plus = lambda name, more: (F.when(goes_on, last[name]).otherwise(zero) + more).alias(name)
+        runs_of = lambda player: plus(f"{player}_runs", F.when(b["batter"] == b[player], b["batter_runs"]).otherwise(zero))
+        return F.struct(
+            F.when(goes_on | last.isNull(), so_far["ended"]).otherwise(F.concat(so_far["ended"], F.array(last))).alias("ended"),
+            F.struct(
+                b["batter_1"].alias("batter_1"), b["batter_2"].alias("batter_2"), plus("runs", b["runs"]), plus("legal_balls", b["legal"]),
+                runs_of("batter_1"), runs_of("batter_2"), F.when(goes_on, last["wickets_before"]).otherwise(so_far["fallen"]).alias("wickets_before"),
+            ).alias("last"),
+            (so_far["fallen"] + b["wickets"]).alias("fallen"),
+        )
+
+    start = F.struct(F.array().cast(f"array<{PARTNERSHIP}>").alias("ended"), F.lit(None).cast(PARTNERSHIP).alias("last"), zero.alias("fallen"))
+    return F.aggregate(balls, start, step, lambda end: F.when(end["last"].isNotNull(), F.concat(end["ended"], F.array(end["last"]))))
+
+
 def batting_partnerships(w: Warehouse) -> DataFrame:
     """Runs that each pair of batters added while together, numbered within the innings.
 
     A partnership lasts as long as the same two players bat, in either role; a pair that
     comes together again starts a new one. A missing partner counts as a player and comes last.
+    Documents are reduced to partnerships as they are read, so neither they nor balls are sorted.
     """
-    first = F.when(F.col("non_striker").isNull() | (F.col("batter") <= F.col("non_striker")), F.col("batter")).otherwise(F.col("non_striker"))
-    second = F.when(F.col("non_striker").isNull() | (F.col("batter") <= F.col("non_striker")), F.col("non_striker")).otherwise(F.col("batter"))
-    balls = w.balls.select(
-        *INNINGS, "batting_team", "is_super_over", "batter", "batter_runs", "total_runs", "is_wicket", "is_illegal_delivery", "over_position", "ball_number",
-        first.alias("batter_1"), second.alias("batter_2"),
+    summary = lambda i: F.struct(std_team(i["team"]).alias("batting_team"), flag(i["super_over"]).alias("is_super_over"), _partnerships(i).alias("partnerships"))
+    matches = stg.innings_of(w.documents, summary) if w.staged else stg.current_innings(w.raw.matches, summary)
+    innings = matches.select("match_id", F.posexplode_outer("innings").alias("innings_number", "i")).where("i is not null")
+    pairs = innings.select(*INNINGS, "i.batting_team", "i.is_super_over", F.posexplode_outer("i.partnerships").alias("place", "p")).where("p is not null")
+    return pairs.select(
+        *INNINGS, (F.col("place") + 1).alias("partnership_number"), "batting_team", "is_super_over",
+        "p.batter_1", "p.batter_2", "p.runs", "p.legal_balls", "p.batter_1_runs", "p.batter_2_runs", "p.wickets_before",
     )
-    in_order = Window.partitionBy(*INNINGS).orderBy("over_position", "ball_number")
-    pair = F.struct("batter_1", "batter_2")
-    changed = (~pair.eqNullSafe(F.lag(pair).over(in_order))).cast("bigint")
-    marked = balls.withColumn("changed", changed)
-    up_to = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = marked.select("*", F.sum("changed").over(up_to).alias("partnership_number"), (F.sum("is_wicket").over(up_to) - F.col("is_wicket")).alias("fallen"))
-    runs_of = lambda player: F.sum(F.when(F.col("batter") == F.col(player), F.col("batter_runs")).otherwise(0)).alias(f"{player}_runs")
-    return numbered.groupBy(*INNINGS, "partnership_number", "batter_1", "batter_2").agg(
-        F.max("batting_team").alias("batting_team"), F.max("is_super_over").alias("is_super_over"),
-        F.sum("total_runs").alias("runs"), F.sum(1 - F.col("is_illegal_delivery")).alias("legal_balls"),
-        runs_of("batter_1"), runs_of("batter_2"), F.min("fallen").alias("wickets_before"),
-    ).select(*INNINGS, "partnership_number", "batting_team", "is_super_over", "batter_1", "batter_2", "runs", "legal_balls", "batter_1_runs", "batter_2_runs", "wickets_before")

@@ -81,3 +81,10 @@ def test_revision_history_shuffles_no_documents(spark, folder, job):
     lines = _plan(job(spark, folder)).splitlines()
     assert not [line for line in lines if "Join" in line]
     assert not [line for line in lines if "Exchange" in line and "raw_payload" in line]
+
+
+def test_partnerships_sort_no_balls(spark, folder):
+    plan = _plan(jobs.batting_partnerships(spark, folder))
+    assert "SortAggregate" not in plan and "lag(" not in plan
+    sorts = [line for line in plan.splitlines() if " Sort " in line]
+    assert sorts and all("match_id" in line and "over_position" not in line for line in sorts)
