@@ -20,7 +20,7 @@ from crease.functions.schemas import ENVELOPE
 from crease.operators import intermediate as inter
 from crease.operators import marts
 from crease.operators import staging as stg
-from crease.operators.revisions import canonical_payload_hash, newest_first
+from crease.operators.revisions import canonical_payload_hash, newest_first, reworded
 from crease.plans.warehouse import WRITERS, Warehouse
 from crease.session import list_names, path_exists, remove_own, scratch_folder
 
@@ -103,21 +103,23 @@ class MatchMarts:
 
 
 def shown_versions(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """The raw rows that became current at their load, with ``content`` and ``valid_to``, the load that replaced them.
+    """The raw rows that became current at their load, with ``valid_to``, the load that replaced them.
 
     Only hashes are ranked. A later load replaces the current document unless its revision is lower.
+    ``last_copy`` tells the last of a match's rows with the same text.
     """
     rows = rows.withColumns({"source_revision": revision_number("raw_payload"), "payload_md5": F.md5("raw_payload")})
     rows = rows.withColumnRenamed("record_id", "match_id")
-    version = F.struct("source_revision", "file_hash", "payload_md5", "content")
-    best = rows.withColumn("content", canonical_payload_hash()).groupBy("match_id", "loaded_at").agg(F.min_by(version, newest_first()).alias("v"))
+    version = F.struct("source_revision", "file_hash", "payload_md5")
+    best = rows.groupBy("match_id", "loaded_at").agg(F.min_by(version, newest_first()).alias("v"))
     best = best.select("match_id", "loaded_at", "v.*").join(state.select("match_id", F.col("source_revision").alias("earlier")), "match_id", "left")
     in_time = Window.partitionBy("match_id").orderBy("loaded_at")
     highest = F.greatest("earlier", F.max("source_revision").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
     shown = best.withColumn("highest", highest).where("highest is null or source_revision >= highest")
-    shown = shown.select("match_id", "loaded_at", "file_hash", "payload_md5", "content", F.lead("loaded_at").over(in_time).alias("valid_to"))
+    last_copy = F.max("loaded_at").over(Window.partitionBy("match_id", "payload_md5")) == F.col("loaded_at")
+    shown = shown.select("match_id", "loaded_at", "file_hash", "payload_md5", F.lead("loaded_at").over(in_time).alias("valid_to"), last_copy.alias("last_copy"))
     found = rows.join(shown.withColumnRenamed("file_hash", "hash"), ["match_id", "loaded_at", "payload_md5"]).where(F.col("file_hash").eqNullSafe(F.col("hash")))
-    return keep_first(found, ["match_id", "loaded_at"], [F.col("source_file")]).drop("payload_md5", "hash")
+    return keep_first(found, ["match_id", "loaded_at"], [F.col("source_file")]).drop("hash")
 
 
 def champion_changes(versions: DataFrame) -> DataFrame:
@@ -143,6 +145,9 @@ def apply_loads(spark: SparkSession, raw_matches: DataFrame, home: str) -> DataF
     document has other content, their balls before and after, seasons with another champion, and
     the sizes of the marts after it. An identical copy may renew where a match comes from; it is no
     change. Rows without a record id or a load time take no part. Read the marts by :class:`MatchMarts`.
+
+    ``raw_matches`` keeps its earlier loads: a document whose text differs from the published one's is
+    compared with that as parsed JSON. Documents with the same text are parsed once.
     """
     published = MatchMarts(spark, home)
     state, log = published.table("state"), published.log()
@@ -159,13 +164,27 @@ def apply_loads(spark: SparkSession, raw_matches: DataFrame, home: str) -> DataF
         return spark.read.schema(df.schema).parquet(f"{own}/{name}")
 
     version = ["match_id", "loaded_at"]
+    text = ["match_id", "payload_md5"]
     shown = written(shown_versions(rows, state), "versions")
-    every_ball = written(inter.ball_flags(stg.stg_deliveries(shown)), "balls")
+    every_ball = written(inter.ball_flags(stg.stg_deliveries(shown.where("last_copy"))), "balls")
     results = written(inter.match_results(stg.matches_of(shown)), "results")
+
+    known = state.select("match_id", F.col("content").alias("payload_md5"))
+    several = written(reworded(shown.select(*text).unionByName(known), "match_id"), "reworded")
+    texts = shown.where("last_copy").select(*text, "raw_payload")
+    if last is not None:
+        published_texts = raw_matches.where(~is_new).withColumnRenamed("record_id", "match_id").join(state.join(several, "match_id").select(*version), version, "left_semi")
+        texts = texts.unionByName(published_texts.select("match_id", F.md5("raw_payload").alias("payload_md5"), "raw_payload"))
+    contents = texts.join(several, "match_id", "left_semi").select(*text, canonical_payload_hash().alias("parsed"))
+    contents = written(contents.groupBy(*text).agg(F.max("parsed").alias("parsed")), "contents")
+    # The hash of the text stands for the content of a match that has only one text.
+    with_content = lambda df: df.join(contents, text, "left").withColumn("content", F.coalesce("parsed", "payload_md5")).drop("parsed", "payload_md5")
+
+    balls_of = every_ball.groupBy(*version).agg(F.count("*").alias("balls")).join(shown.select(*version, "payload_md5"), version).drop("loaded_at")
     facts = results.select(*version, "source_revision", "season", "venue", "event_stage", "match_winner")
-    facts = facts.join(shown.select(*version, "content", "valid_to"), version)
-    facts = facts.join(every_ball.groupBy(*version).agg(F.count("*").alias("balls")), version, "left").fillna(0, ["balls"])
-    facts = written(facts, "facts")
+    facts = facts.join(shown.select(*version, "payload_md5", "valid_to"), version).join(balls_of, text, "left").fillna(0, ["balls"])
+    facts = written(with_content(facts), "facts")
+    state = with_content(state.withColumnRenamed("content", "payload_md5"))
 
     replaced = facts.groupBy("match_id").agg(F.min("loaded_at").alias("valid_to"))
     versions = facts.unionByName(state.join(replaced, "match_id", "left"))

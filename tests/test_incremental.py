@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import T0, ball, empty_raw, innings, match, raw_frame
 from compare import normalized
+from crease.plans import incremental
 from crease.plans.incremental import MATCH_MARTS, SEASON_MARTS, MatchMarts, apply_loads
 from crease.plans.warehouse import Warehouse
 from crease.session import scratch_folder
@@ -69,6 +70,19 @@ def test_every_load_is_judged_singly_and_the_marts_equal_a_rebuild(spark):
     assert_marts(spark, in_steps, raw)
 
 
+def test_only_differing_texts_are_compared_as_json(spark, monkeypatch):
+    """Made-up loads: copies of one text, then the same match with its keys in another order."""
+    home, one = scratch_folder(spark, "marts"), doc(3)
+    loads = [[("a", one), ("b", doc(2))], [("a", one)], [("a", dict(reversed(one.items())))]]
+    raw = rows_of(spark, loads)
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "canonical_payload_hash", lambda: F.raise_error(F.col("raw_payload")).cast("string"))
+        apply_loads(spark, raw.where(F.col("loaded_at") < F.lit(T0 + 2 * HOUR)), home)
+    log = apply_loads(spark, raw, home).orderBy("loaded_at").collect()
+    assert [tuple(r)[1:] for r in log] == [(2, 0, 0, 5, 0, 2, 5), (0, 0, 0, 0, 0, 2, 5), (0, 0, 0, 0, 0, 2, 5)]
+    assert_marts(spark, home, raw)
+
+
 def test_a_run_that_broke_off_is_done_again(spark):
     """Tables without a log, as an ended run leaves them, are neither read nor overwritten."""
     home = scratch_folder(spark, "marts")
