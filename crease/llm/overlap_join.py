@@ -116,7 +116,7 @@ def _full_sets(size: int, percent: int):
                 sets.append(s)
                 held += len(s)
                 at += 1
-                if held > 2_000_000 or at == batch.num_rows:
+                if held > 500_000 or at == batch.num_rows:
                     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(low, pa.int32()), _lists(sets)], ["set_id", "n", "n_low", "shingles"])
                     ids, n, low, sets, held = [], [], [], [], 0
 

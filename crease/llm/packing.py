@@ -30,8 +30,10 @@ LENGTH = 4096
 SENTENCE_CUT, OTHER_CUT = 4, 48
 #: Where no sentence ends for this many tokens, cuts are allowed as often.
 LONGEST_UNCUT = 512
-TOKENS_IN_RUN = 4_000_000
+TOKENS_IN_RUN = 1_000_000
 WORDS_KEPT = 400_000
+#: Token ids looked up together, as the lookup takes several times their memory.
+IDS_AT_ONCE = 1 << 18
 
 
 class Words:
@@ -167,7 +169,9 @@ def plan_cuts(at: np.ndarray, penalty: np.ndarray, most: int = LENGTH, other: in
 def possible_cuts(ids: np.ndarray, document_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Allowed cuts of a run of documents and their penalties."""
     cost = np.full(len(ids) + 1, OTHER_CUT, np.int16)
-    cost[1:][ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]] = SENTENCE_CUT
+    for a in range(0, len(ids), IDS_AT_ONCE):
+        part = ids[a : a + IDS_AT_ONCE]
+        cost[a + 1 : a + 1 + len(part)][ends_sentence[np.minimum(part, len(ends_sentence) - 1)]] = SENTENCE_CUT
     cost[document_ends] = 0
     cost[0] = 0
     at = np.flatnonzero(cost < OTHER_CUT)
@@ -181,42 +185,41 @@ SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 def _pack(model, end_id: int):
-    def pieces(documents: list[tuple], first_sequence: int, words: Words) -> tuple[pa.RecordBatch, int]:
-        ids = np.frombuffer(b"".join(x for _, x in documents), "<u4")
-        sizes = np.array([len(x) // 4 for _, x in documents])
-        ends = np.cumsum(sizes)
+    def pieces(documents: list[int | None], ends: list[int], held: bytearray, first_sequence: int, words: Words) -> tuple[pa.RecordBatch, int]:
+        ids, ends = np.frombuffer(held, "<u4"), np.array(ends)
+        sizes = np.diff(ends, prepend=0)
         cuts = np.array(plan_cuts(*possible_cuts(ids, ends, words.ends_sentence)))
         bounds = np.unique(np.concatenate([[0], ends, cuts]))
         begin, length = bounds[:-1], np.diff(bounds)
         of = np.searchsorted(ends, begin, "right")
         sequence = np.searchsorted(cuts, begin, "right")
-        raw = ids.tobytes()
         columns = [
-            pa.array([documents[k][0] for k in of.tolist()], pa.int64()),
+            pa.array([documents[k] for k in of.tolist()], pa.int64()),
             pa.array(begin - (ends - sizes)[of]),
             pa.array(length),
             pa.array(sizes[of]),
             pa.array(sequence + first_sequence),
             pa.array(begin - np.concatenate([[0], cuts])[sequence]),
-            pa.array([raw[4 * a : 4 * (a + n)] for a, n in zip(begin.tolist(), length.tolist())], pa.binary()),
+            pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(held)]),  # the pieces are all ids in order
         ]
         return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SCHEMA.split(", ")]), first_sequence + len(cuts)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = _words(model.value), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
-        held, tokens = [], 0
+        documents, ends, held = [], [], bytearray()
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.ids(text.as_py() or "") + end
-                held.append((doc, ids))
-                tokens += len(ids) // 4
-                if tokens >= TOKENS_IN_RUN:
-                    found, sequence = pieces(held, sequence, words)
+                held += words.ids(text.as_py() or "")
+                held += end
+                documents.append(doc)
+                ends.append(len(held) // 4)
+                if ends[-1] >= TOKENS_IN_RUN:
+                    found, sequence = pieces(documents, ends, held, sequence, words)
+                    documents, ends, held = [], [], bytearray()
                     yield found
-                    held, tokens = [], 0
-        if held:
-            yield pieces(held, sequence, words)[0]
+        if documents:
+            yield pieces(documents, ends, held, sequence, words)[0]
 
     return run
 

@@ -37,7 +37,7 @@ ANCHOR_WORDS = 5
 MOST_BITS = 1 << 28
 #: An anchor is frequent with more than this share of all anchors, so at most 50,000 are.
 FREQUENT = 1 / 50_000
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 750_000
 
 
 def _anchors(words: WordSlice, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,9 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,29 @@ def test_words_of_arrow_buffers():
     assert sum(small, []) == sum(hashes, [])
 
 
+def _peak_mb(run):
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_a_batch_stays_a_small_multiple_of_a_slice():
+    texts = pa.array(["seven letters a word " * 100] * 3000)  # 6.3 MB
+    assert _peak_mb(lambda: [w.rows for w in word_slices(texts)]) < 32
+
+
+def test_memory_of_packing_does_not_grow_with_a_tasks_texts(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        pack = packing._pack(SimpleNamespace(value=f.read()), 2)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(["some words and an end. " * 350] * 2000)], ["doc_id", "text"])
+    sum(x.num_rows for x in pack(iter([batch.slice(0, 1)])))  # loads the tokenizer
+    assert _peak_mb(lambda: [x.num_rows for x in pack(iter([batch]))]) < 64
+
+
 @pytest.mark.parametrize("in_one_task", [0, 1000])
 def test_components(spark, in_one_task):
     links = [(k, k + 1) for k in range(0, 30) if k % 7] + [(50, 3), (50, 40), (60, 60), (9, 61)]
